@@ -57,3 +57,28 @@ def rank_desc(df: DataFrame, keys: list[str], value_col: str, out: str = "Rank")
         out, (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int")
     ).drop("_n")
     return df.join(ranks, on=[*keys, value_col], how="inner")
+
+
+def global_position(df: DataFrame, order: list, keys: list[str] | None = None,
+                    out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based position of each row within ``keys`` under a total ``order``.
+
+    ``order`` is a list of columns or sort expressions (``F.col(c).desc()``) that
+    orders rows uniquely within a key. Rows are range-partitioned on
+    (keys, order) so each task holds one contiguous slice; each slice numbers
+    its rows locally and adds the counts of the earlier slices, taken from a
+    table with one row per (slice, key). No task ever holds a whole key.
+    """
+    keys = list(keys or [])
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order) \
+        .withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy("_slice", *keys).orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    counts = numbered.groupBy("_slice", *keys).agg(F.max("_local").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = numbered.join(offsets, on=["_slice", *keys], how="inner")
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
+        .drop("_slice", "_local", "_offset")
