@@ -165,3 +165,12 @@ def round_entrants(contests: DataFrame, entries: DataFrame) -> DataFrame:
     """Every entrant of a contest in every round of its list: (RoundID, Event_ID, ParticipantID)."""
     r = rounds(contests).select("Event_ID", "RoundID", "RoundOrder")
     return r.join(entrants(contests, entries), "Event_ID", "inner")
+
+
+def round_owner(contests: DataFrame) -> DataFrame:
+    """RoundID -> one contest and round name (the lowest Event_ID if a RoundID repeats)."""
+    best = F.min(F.struct("Event_ID", "EventName", "RoundName", "RoundOrder")).alias("_o")
+    return rounds(contests).where(F.col("RoundID").isNotNull()).groupBy("RoundID").agg(best).select(
+        "RoundID", F.col("_o.Event_ID").alias("Event_ID"), F.col("_o.EventName").alias("EventName"),
+        F.col("_o.RoundName").alias("RoundName"), F.col("_o.RoundOrder").alias("RoundOrder"),
+    )
