@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from convene.functions import as_date, as_timestamp, is_word, null_safe_bool, ordered_position
 from convene.operators import records as R
+from convene.session import ship_package
 
 
 def open_requests(lodging: DataFrame) -> DataFrame:
@@ -155,6 +156,7 @@ def allocate_rooms(lodging: DataFrame, rooms: DataFrame, pool_col: str | None =
                     F.lit(None).cast("int").alias("NumberOfPeople"), F.lit(None).cast("double").alias("Budget"),
                     "RoomID", "Capacity", F.col("Price").cast("double").alias("Price"))
     )
+    ship_package(both.sparkSession)
     decided = both.groupBy("_pool").applyInPandas(_allocate_pool, ALLOCATION_SCHEMA)
     return decided.select("AccommodationID", "RoomID", "Decision",
                           F.lit(None).cast("date").alias("CheckInDate"),

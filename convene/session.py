@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -33,29 +35,55 @@ def build_session(master: str | None = None, app_name: str = "convene",
     return builder.getOrCreate()
 
 
+def _conf(spark: SparkSession, key: str) -> str | None:
+    value = spark.sparkContext.getConf().get(key, None)
+    if not value:
+        value = spark.conf.get(key, None)
+    return value or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming state only under this folder, which on
-    a cluster must be shared storage visible to every executor.
+    a cluster must be shared storage visible to every executor. Only a
+    local-mode session without the setting (a test or a laptop run) gets a
+    fresh folder of its own; a cluster session without it is refused.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = _conf(spark, "spark.checkpoint.dir")
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="convene-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), *parts])
+_SHIPPED_KEY = "convene.shipped"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set (tests)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Functions that run on executors (grouped-map pandas functions, stateful
+    stream functions) are pickled by reference to their module, so workers
+    must be able to import :mod:`convene`. The package is zipped and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import convene
+
+    pkg_dir = os.path.dirname(os.path.abspath(convene.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="convene-pkg-"), "convene.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED_KEY, "true")
