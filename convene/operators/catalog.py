@@ -340,3 +340,45 @@ def record_owners(entries: DataFrame, lodging: DataFrame, contracts: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def event_reminders(entries: DataFrame, contests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The reminder sent the day before each entry's contest, for every day at once.
+
+    The daily job for day ``d`` is this result filtered on ``NotificationDate = d``
+    (:func:`reminders_for_day`).
+    """
+    owner = R.participant_owner(accounts).select(F.col("Participant_ID").alias("ParticipantID"), "UserID")
+    when = F.date_format("EventDateTime", "yyyy-MM-dd HH:mm")
+    return (
+        entries.select("RegistrationID", "EventID", "ParticipantID")
+        .join(contests.select(F.col("Event_ID").alias("EventID"), "EventName", "EventDateTime"), "EventID", "inner")
+        .join(owner, "ParticipantID", "inner")
+        .select(
+            "RegistrationID", "UserID",
+            F.concat(F.lit('Reminder: Event "'), F.col("EventName"), F.lit('" starts tomorrow at '), when)
+            .alias("Message"),
+            F.date_sub(F.to_date("EventDateTime"), 1).alias("NotificationDate"),
+        )
+    )
+
+
+def reminders_for_day(entries: DataFrame, contests: DataFrame, accounts: DataFrame, day: str) -> DataFrame:
+    """Messages the daily job sends on ``day``: entries whose contest is the next day."""
+    tomorrow = F.date_add(as_date(day), 1)
+    soon = contests.where(F.to_date("EventDateTime") == tomorrow)
+    return event_reminders(entries, soon, accounts)
+
+
+def sponsor_details(contracts: DataFrame, accounts: DataFrame, packages: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` contracts with the lowest ids among those of a known sponsor and package.
+
+    ``orderBy().limit()`` plans as a distributed top-k (each task keeps its
+    own ``n`` best, then one merge of ``n`` rows per task).
+    """
+    return (
+        _contract_with_company(contracts, accounts, packages)
+        .select("ContractID", "CompanyName", "PackageName", F.col("PackageCost").alias("Amount"),
+                "ContractStatus", "PaymentStatus")
+        .orderBy("ContractID").limit(n)
+    )

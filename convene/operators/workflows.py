@@ -155,3 +155,153 @@ def onboard_sponsors(accounts: DataFrame, packages: DataFrame, contracts: DataFr
         F.when(F.col("ContractID").isNotNull(), F.lit("Pending")).alias("ContractStatus"),
         F.when(F.col("ContractID").isNotNull(), F.lit("Pending")).alias("PaymentStatus"),
     )
+
+
+def inactive_sponsors(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Sponsor records holding no contract other than Expired ones: (Sponsor_ID)."""
+    live = contracts.where(~null_safe_bool(is_word("ContractStatus", "Expired"))) \
+        .select(F.col("SponsorID").alias("Sponsor_ID")).distinct()
+    return R.sponsor_records(accounts).select("Sponsor_ID").where(F.col("Sponsor_ID").isNotNull()) \
+        .distinct().join(live, "Sponsor_ID", "left_anti")
+
+
+def remove_sponsors(accounts: DataFrame, contracts: DataFrame, payments: DataFrame,
+                    chosen: DataFrame) -> DataFrame:
+    """Per removed sponsor account: contracts and contract payments removed; the user becomes a Participant.
+
+    ``chosen`` holds the ``Sponsor_ID`` values to remove. Deleting a sponsor
+    cascades to its contracts and from there to their payments.
+    """
+    ids = chosen.select("Sponsor_ID").distinct()
+    owners = R.sponsor_records(accounts).join(ids, "Sponsor_ID", "left_semi").select("UserID", "Sponsor_ID")
+    gone = contracts.join(ids.withColumnRenamed("Sponsor_ID", "SponsorID"), "SponsorID", "left_semi") \
+        .select("ContractID", F.col("SponsorID").alias("Sponsor_ID"))
+    pays = R.distinct_payments(payments).where(F.col("ContractID").isNotNull()).groupBy("ContractID") \
+        .agg(F.count(F.lit(1)).alias("_p"))
+    per_sponsor = gone.join(pays, "ContractID", "left").groupBy("Sponsor_ID").agg(
+        F.count(F.lit(1)).alias("ContractsRemoved"), F.coalesce(F.sum("_p"), F.lit(0)).cast("long").alias("PaymentsRemoved")
+    )
+    zero = F.lit(0).cast("long")
+    return owners.join(per_sponsor, "Sponsor_ID", "left").select(
+        "UserID", F.col("Sponsor_ID").alias("SponsorID"),
+        F.coalesce("ContractsRemoved", zero).alias("ContractsRemoved"),
+        F.coalesce("PaymentsRemoved", zero).alias("PaymentsRemoved"),
+        F.lit(ROLE_ID["Participant"]).cast("long").alias("NewRoleID"),
+    )
+
+
+def apply_remove_sponsors(accounts: DataFrame, contracts: DataFrame, payments: DataFrame,
+                          chosen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New (accounts, contracts, payments) with the chosen sponsors and their cascade removed."""
+    ids = chosen.select(F.col("Sponsor_ID").alias("_gone")).distinct().withColumn("_hit", F.lit(True))
+    acc = accounts.join(ids, F.col("sponsor.Sponsor_ID") == F.col("_gone"), "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    new_accounts = acc.select(*[
+        F.when(hit, F.lit(ROLE_ID["Participant"]).cast("long")).otherwise(F.col("RoleID")).alias("RoleID")
+        if c == "RoleID" else
+        F.when(hit, F.lit(None)).otherwise(F.col("sponsor")).alias("sponsor") if c == "sponsor" else F.col(c)
+        for c in accounts.columns
+    ])
+    kept_contracts = contracts.join(ids, F.col("SponsorID") == F.col("_gone"), "left_anti")
+    gone_contracts = contracts.join(ids, F.col("SponsorID") == F.col("_gone"), "left_semi").select(
+        F.col("ContractID").alias("_cid"))
+    kept_payments = payments.join(gone_contracts, F.col("ContractID") == F.col("_cid"), "left_anti")
+    return new_accounts, kept_contracts, kept_payments
+
+
+SUBTYPE_OF_ROLE = {ROLE_ID["Participant"]: "participant", ROLE_ID["Judge"]: "judge", ROLE_ID["Sponsor"]: "sponsor"}
+DEFAULT_EXPERTISE = "General"
+
+
+def change_roles(accounts: DataFrame, contests: DataFrame, entries: DataFrame, contracts: DataFrame,
+                 changes: DataFrame) -> DataFrame:
+    """Admin role edits: the last change per account wins (by ``seq``).
+
+    On a new role the subtype record of the old role is deleted with its
+    cascade (a participant's entries, a judge's panel seats, a sponsor's
+    contracts) and a record for the new role is added when missing. Returns
+    one row per edited account with what was removed and added; unknown
+    accounts are rejected.
+    """
+    last = changes.groupBy("UserID").agg(F.max(F.struct("seq", "NewRoleID")).alias("_c")) \
+        .select("UserID", F.col("_c.NewRoleID").cast("long").alias("NewRoleID"))
+    acc = accounts.select("UserID", F.col("RoleID").alias("OldRoleID"),
+                          F.col("participant.Participant_ID").alias("_pid"), F.col("judge.JudgeID").alias("_jid"),
+                          F.col("sponsor.Sponsor_ID").alias("_sid"),
+                          F.col("participant").isNotNull().alias("_has_p"), F.col("judge").isNotNull().alias("_has_j"),
+                          F.col("sponsor").isNotNull().alias("_has_s")).dropDuplicates(["UserID"])
+    t = last.join(acc, "UserID", "left")
+    changed = F.coalesce(F.col("OldRoleID") != F.col("NewRoleID"), F.col("OldRoleID").isNull())
+    old = F.col("OldRoleID")
+    removed = (
+        F.when(changed & (old == ROLE_ID["Participant"]) & F.col("_has_p"), "participant")
+        .when(changed & (old == ROLE_ID["Judge"]) & F.col("_has_j"), "judge")
+        .when(changed & (old == ROLE_ID["Sponsor"]) & F.col("_has_s"), "sponsor")
+    )
+    new = F.col("NewRoleID")
+    added = (
+        F.when(changed & (new == ROLE_ID["Participant"]) & ~F.col("_has_p"), "participant")
+        .when(changed & (new == ROLE_ID["Judge"]) & ~F.col("_has_j"), "judge")
+        .when(changed & (new == ROLE_ID["Sponsor"]) & ~F.col("_has_s"), "sponsor")
+    )
+    t = t.withColumn("RemovedRecord", removed).withColumn("AddedRecord", added)
+    e_counts = entries.where(F.col("ParticipantID").isNotNull()).groupBy(F.col("ParticipantID").alias("_pid")) \
+        .agg(F.count(F.lit(1)).alias("_e"))
+    s_counts = R.panel_seats(contests).where(F.col("JudgeID").isNotNull()).groupBy(F.col("JudgeID").alias("_jid")) \
+        .agg(F.count(F.lit(1)).alias("_s"))
+    c_counts = contracts.groupBy(F.col("SponsorID").alias("_sid")).agg(F.count(F.lit(1)).alias("_k"))
+    zero = F.lit(0).cast("long")
+    return (
+        t.join(e_counts, "_pid", "left").join(s_counts, "_jid", "left").join(c_counts, "_sid", "left")
+        .select(
+            "UserID", "OldRoleID", "NewRoleID",
+            F.when(F.col("_has_p").isNull(), "unknown_user")
+            .when(~new.between(1, 5) | new.isNull(), "unknown_role")
+            .when(changed, "changed").otherwise("unchanged").alias("Decision"),
+            F.when(F.col("_has_p").isNotNull(), F.col("RemovedRecord")).alias("RemovedRecord"),
+            F.when(F.col("_has_p").isNotNull(), F.col("AddedRecord")).alias("AddedRecord"),
+            F.when(F.col("RemovedRecord") == "participant", F.coalesce("_e", zero)).otherwise(zero).alias("RemovedEntries"),
+            F.when(F.col("RemovedRecord") == "judge", F.coalesce("_s", zero)).otherwise(zero).alias("RemovedPanelSeats"),
+            F.when(F.col("RemovedRecord") == "sponsor", F.coalesce("_k", zero)).otherwise(zero).alias("RemovedContracts"),
+        )
+    )
+
+
+def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Create accounts with their subtype record from sign-up forms.
+
+    ``forms``: seq, UserName, Email, Phone, RoleID (null means Participant),
+    University, Expertise, CompanyName. A form is rejected when its e-mail
+    (trimmed, case ignored) is taken by a stored account or an earlier form,
+    or when a sponsor form has no company. New UserIDs follow the highest
+    stored id in form order.
+    """
+    email = F.lower(F.trim(F.col("Email")))
+    taken = accounts.select(email.alias("_email")).distinct().withColumn("_taken", F.lit(True))
+    f = forms.withColumn("_email", email).withColumn(
+        "RoleID", F.coalesce(F.col("RoleID").cast("long"), F.lit(ROLE_ID["Participant"]).cast("long"))
+    )
+    first = f.groupBy("_email").agg(F.min("seq").alias("_first"))
+    company = F.coalesce(F.trim(F.col("CompanyName")), F.lit(""))
+    decided = f.join(taken, "_email", "left").join(first, "_email", "left").withColumn(
+        "Decision",
+        F.when(F.col("_email").isNull() | ~F.col("_email").contains("@"), "bad_email")
+        .when(F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first")), "email_taken")
+        .when((F.col("RoleID") == ROLE_ID["Sponsor"]) & (company == ""), "company_required")
+        .when(~F.col("RoleID").between(1, 5), "unknown_role")
+        .otherwise("created"),
+    )
+    ok = F.col("Decision") == "created"
+    top = accounts.agg(F.coalesce(F.max("UserID"), F.lit(0)).cast("long").alias("_top"))
+    numbered = global_position(decided.where(ok), [F.col("seq").asc()], out="_n").crossJoin(F.broadcast(top)) \
+        .withColumn("UserID", F.col("_top") + F.col("_n"))
+    rejected = decided.where(~ok).withColumn("UserID", F.lit(None).cast("long"))
+    cols = ["seq", "UserID", "Email", "RoleID", "Decision"]
+    out = numbered.select(*cols).unionByName(rejected.select(*cols))
+    return out.withColumn(
+        "SubtypeRecord",
+        F.when(F.col("Decision") != "created", F.lit(None))
+        .when(F.col("RoleID") == ROLE_ID["Participant"], "participant")
+        .when(F.col("RoleID") == ROLE_ID["Judge"], "judge")
+        .when(F.col("RoleID") == ROLE_ID["Sponsor"], "sponsor"),
+    )

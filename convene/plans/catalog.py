@@ -116,3 +116,13 @@ def search_events(spark: SparkSession, root: str, term: str = "cup") -> DataFram
 def search_payments(spark: SparkSession, root: str, term: str = "12") -> DataFrame:
     t = Tables(spark, root)
     return S.search_payments(t.payments, t.contracts, t.accounts, t.packages, term)
+
+
+def event_reminders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.event_reminders(t.entries, t.contests, t.accounts)
+
+
+def sponsor_details(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.sponsor_details(t.contracts, t.accounts, t.packages)

@@ -44,3 +44,10 @@ def approve_role_requests(spark: SparkSession, root: str) -> DataFrame:
 def onboard_sponsors(spark: SparkSession, root: str, today: str = TODAY) -> DataFrame:
     t = Tables(spark, root)
     return W.onboard_sponsors(t.accounts, t.packages, t.contracts, today)
+
+
+def remove_sponsors(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every sponsor that holds no live (non-expired) contract."""
+    t = Tables(spark, root)
+    chosen = W.inactive_sponsors(t.accounts, t.contracts)
+    return W.remove_sponsors(t.accounts, t.contracts, t.payments, chosen)
