@@ -382,3 +382,137 @@ def sponsor_details(contracts: DataFrame, accounts: DataFrame, packages: DataFra
                 "ContractStatus", "PaymentStatus")
         .orderBy("ContractID").limit(n)
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each listing returns. Tests compare the DataFrame plans with it.
+
+_OWNER_CTE = """owner AS (
+  SELECT participant.Participant_ID AS Participant_ID, min(UserID) AS UserID
+  FROM accounts WHERE participant IS NOT NULL GROUP BY 1),
+guest AS (SELECT o.Participant_ID, a.UserID, a.UserName FROM owner o JOIN accounts a ON a.UserID = o.UserID)"""
+
+EVENT_PARTICIPANTS_SQL = """
+SELECT e.RegistrationID, c.EventName, a.participant.Participant_ID AS Participant_ID, a.UserName,
+       a.participant.University AS University, e.RegistrationTimestamp
+FROM entries e
+JOIN contests c ON c.Event_ID = e.EventID
+JOIN accounts a ON a.participant.Participant_ID = e.ParticipantID
+"""
+
+REGISTRATIONS_OVERVIEW_SQL = """
+SELECT e.RegistrationID, e.EventID, c.EventName, c.EventDateTime, e.ParticipantID, e.TeamID,
+       e.RegistrationTimestamp, e.PaymentStatus,
+       EXISTS (SELECT 1 FROM lodging l WHERE l.RegistrationID = e.RegistrationID) AS HasAccommodation
+FROM entries e JOIN contests c ON c.Event_ID = e.EventID
+"""
+
+PENDING_ARRIVALS_SQL = """
+WITH """ + _OWNER_CTE + """,
+s AS (SELECT AccommodationID, RegistrationID, UNNEST(stays) AS s FROM lodging)
+SELECT s.s.AllocationID AS AllocationID, s.AccommodationID, g.UserName AS GuestName, c.EventName,
+       s.s.RoomID AS RoomID, r.RoomNumber, s.s.CheckInDate AS CheckInDate, s.s.CheckOutDate AS CheckOutDate
+FROM s
+JOIN rooms r ON r.RoomID = s.s.RoomID
+JOIN entries e ON e.RegistrationID = s.RegistrationID
+JOIN contests c ON c.Event_ID = e.EventID
+JOIN guest g ON g.Participant_ID = e.ParticipantID
+WHERE s.s.checkin IS NULL AND s.s.CheckOutDate >= DATE '2026-01-15'
+"""
+
+CHECKIN_LEDGER_SQL = """
+WITH """ + _OWNER_CTE + """,
+s AS (SELECT AccommodationID, RegistrationID, UNNEST(stays) AS s FROM lodging)
+SELECT s.s.checkin.CheckinID AS CheckinID, s.s.AllocationID AS AllocationID, g.UserName AS GuestName,
+       c.EventName, r.RoomNumber, s.s.CheckInDate AS CheckInDate, s.s.CheckOutDate AS CheckOutDate,
+       s.s.checkin.ActualCheckinDate AS ActualCheckinDate, s.s.checkin.ActualCheckoutDate AS ActualCheckoutDate,
+       s.s.checkin.Status AS Status, s.s.checkin.Notes AS Notes,
+       COALESCE(contains(s.s.checkin.Notes, 'Self check-in') OR contains(s.s.checkin.Notes, 'requested by participant'),
+                false) AS SelfCheckin
+FROM s
+JOIN rooms r ON r.RoomID = s.s.RoomID
+JOIN entries e ON e.RegistrationID = s.RegistrationID
+JOIN contests c ON c.Event_ID = e.EventID
+JOIN guest g ON g.Participant_ID = e.ParticipantID
+WHERE s.s.checkin IS NOT NULL
+"""
+
+SPONSOR_DIRECTORY_SQL = """
+SELECT a.sponsor.Sponsor_ID AS SponsorID, a.UserID, a.sponsor.CompanyName AS CompanyName,
+       a.UserName AS ContactPerson, a.sponsor.Email AS Email, a.sponsor.PhoneNo AS Phone,
+       CASE WHEN EXISTS (SELECT 1 FROM contracts k WHERE k.SponsorID = a.sponsor.Sponsor_ID)
+            THEN 'Active' ELSE 'Inactive' END AS Status
+FROM accounts a WHERE a.sponsor IS NOT NULL
+"""
+
+CONTRACT_LEDGER_SQL = """
+SELECT k.ContractID, k.ContractDate, k.ContractStatus, k.PaymentStatus, a.UserID,
+       a.sponsor.CompanyName AS CompanyName, p.PackageName, p.PackageCost
+FROM contracts k
+JOIN accounts a ON a.sponsor.Sponsor_ID = k.SponsorID
+JOIN packages p ON p.PackageID = k.PackageID
+"""
+
+JUDGE_PANEL_SQL = """
+WITH seats AS (SELECT Event_ID, UNNEST(panel) AS p, generate_subscripts(panel, 1) AS Seat FROM contests),
+owner AS (SELECT judge.JudgeID AS JudgeID, min(UserID) AS UserID FROM accounts WHERE judge IS NOT NULL GROUP BY 1)
+SELECT s.Event_ID, CAST(s.Seat AS INTEGER) AS Seat, s.p.JudgeID AS JudgeID, a.UserName AS JudgeName,
+       a.judge.Expertise AS Expertise, s.p.JudgeRole AS JudgeRole,
+       COALESCE(s.p.JudgeRole = 'Head Judge', false) AS IsHead
+FROM seats s JOIN owner o ON o.JudgeID = s.p.JudgeID JOIN accounts a ON a.UserID = o.UserID
+"""
+
+ROUND_CATALOG_SQL = """
+SELECT Event_ID, CAST(generate_subscripts(rounds, 1) AS INTEGER) AS RoundOrder,
+       UNNEST(rounds).RoundID AS RoundID, UNNEST(rounds).RoundName AS RoundName, EventName
+FROM contests
+"""
+
+VENUE_AGENDA_SQL = """
+WITH r AS (SELECT Event_ID, EventName, UNNEST(rounds) AS r FROM contests)
+SELECT b.ScheduleID, b.VenueID, b.ScheduleDate, b.StartTime, b.EndTime, r.r.RoundID AS RoundID,
+       r.r.RoundName AS RoundName, r.Event_ID, r.EventName
+FROM bookings b JOIN r ON r.r.RoundID = b.Event_RoundID
+"""
+
+USER_PROFILES_SQL = """
+SELECT UserID, UserName, Email, Phone, RoleID,
+       CASE RoleID WHEN 1 THEN 'Admin' WHEN 2 THEN 'Event Organizer' WHEN 3 THEN 'Participant'
+                   WHEN 4 THEN 'Sponsor' WHEN 5 THEN 'Judge' END AS RoleName,
+       RegistrationTimestamp,
+       CASE WHEN RoleID = 3 THEN participant.University END AS University,
+       CASE WHEN RoleID = 3 THEN participant.TeamID END AS TeamID,
+       CASE WHEN RoleID = 5 THEN judge.Expertise END AS Expertise,
+       CASE WHEN RoleID = 4 THEN sponsor.CompanyName END AS CompanyName
+FROM accounts
+"""
+
+PARTICIPANT_DIRECTORY_SQL = """
+SELECT UserID, participant.Participant_ID AS Participant_ID, UserName, Email
+FROM accounts WHERE participant IS NOT NULL
+"""
+
+JUDGE_DIRECTORY_SQL = """
+SELECT UserID, judge.JudgeID AS JudgeID, UserName, Email, judge.Expertise AS Expertise
+FROM accounts WHERE judge IS NOT NULL
+"""
+
+EVENT_REMINDERS_SQL = """
+WITH owner AS (SELECT participant.Participant_ID AS Participant_ID, min(UserID) AS UserID
+               FROM accounts WHERE participant IS NOT NULL GROUP BY 1)
+SELECT e.RegistrationID, o.UserID,
+       'Reminder: Event "' || c.EventName || '" starts tomorrow at ' || strftime(c.EventDateTime, '%Y-%m-%d %H:%M')
+         AS Message,
+       CAST(CAST(c.EventDateTime AS DATE) - INTERVAL 1 DAY AS DATE) AS NotificationDate
+FROM entries e JOIN contests c ON c.Event_ID = e.EventID JOIN owner o ON o.Participant_ID = e.ParticipantID
+"""
+
+SPONSOR_DETAILS_SQL = """
+WITH owner AS (SELECT sponsor.Sponsor_ID AS Sponsor_ID, min(UserID) AS UserID
+               FROM accounts WHERE sponsor IS NOT NULL GROUP BY 1)
+SELECT k.ContractID, a.sponsor.CompanyName AS CompanyName, p.PackageName, p.PackageCost AS Amount,
+       k.ContractStatus, k.PaymentStatus
+FROM contracts k JOIN owner o ON o.Sponsor_ID = k.SponsorID JOIN accounts a ON a.UserID = o.UserID
+JOIN packages p ON p.PackageID = k.PackageID
+ORDER BY k.ContractID LIMIT 10
+"""

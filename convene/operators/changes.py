@@ -117,3 +117,32 @@ def settle_contracts(contracts: DataFrame, packages: DataFrame, accounts: DataFr
         F.lit(None).cast("string").alias("PaymentType"),
         F.lit(PAID).alias("NewPaymentStatus"), F.lit("Signed").alias("NewContractStatus"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+PAYMENT_PROPAGATION_SQL = """
+SELECT DISTINCT 'entries' AS TableName, e.RegistrationID AS RecordID, e.PaymentStatus AS OldStatus, 'Paid' AS NewStatus
+FROM entries e WHERE e.PaymentStatus IS DISTINCT FROM 'Paid'
+  AND e.RegistrationID IN (SELECT RegistrationID FROM payments WHERE Amount > 0)
+UNION ALL
+SELECT DISTINCT 'contracts', k.ContractID, k.PaymentStatus, 'Paid'
+FROM contracts k WHERE k.PaymentStatus IS DISTINCT FROM 'Paid'
+  AND k.ContractID IN (SELECT ContractID FROM payments WHERE Amount > 0)
+"""
+
+PAYMENT_LEDGER_MERGE_SQL = """
+SELECT DISTINCT Payment_ID, Amount, PaymentDate, PaymentType, RegistrationID, ContractID FROM payments
+"""
+
+SYNC_SPONSOR_PHONES_SQL = """
+SELECT UserID, Phone AS OldPhone, sponsor.PhoneNo AS NewPhone FROM accounts
+WHERE sponsor IS NOT NULL AND sponsor.PhoneNo IS NOT NULL AND Phone IS DISTINCT FROM sponsor.PhoneNo
+"""
+
+DEDUPE_LODGING_REQUESTS_SQL = """
+SELECT AccommodationID, RegistrationID,
+       CASE WHEN AccommodationID = min(AccommodationID) OVER (PARTITION BY RegistrationID) THEN 'kept'
+            ELSE 'duplicate' END AS Decision
+FROM lodging
+"""

@@ -208,3 +208,82 @@ def enrol_rounds(contests: DataFrame, entries: DataFrame) -> DataFrame:
     return R.round_entrants(contests, entries).select(
         "RoundID", "ParticipantID", "Event_ID", F.lit("Registered").alias("Status")
     ).distinct()
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_EFFECTIVE_CTE = """r AS (SELECT Event_ID, UNNEST(rounds).RoundID AS RoundID,
+              CAST(generate_subscripts(rounds, 1) AS INTEGER) AS RoundOrder FROM contests),
+ent AS (SELECT DISTINCT r.RoundID, e.ParticipantID FROM r JOIN entries e ON e.EventID = r.Event_ID
+        WHERE e.ParticipantID IS NOT NULL),
+eff AS (SELECT * FROM scores WHERE TechnicalScore BETWEEN 0 AND 100 AND PresentationScore BETWEEN 0 AND 100
+          AND InnovationScore BETWEEN 0 AND 100
+        QUALIFY row_number() OVER (PARTITION BY JudgeID, ParticipantID, RoundID
+                                   ORDER BY EvaluationDate DESC, EvaluationID DESC) = 1)"""
+
+ROUND_SCORES_SQL = """
+WITH """ + _EFFECTIVE_CTE + """,
+owner AS (SELECT participant.Participant_ID AS pid, min(UserID) AS UserID FROM accounts
+          WHERE participant IS NOT NULL GROUP BY 1)
+SELECT ent.RoundID, ent.ParticipantID, a.UserName AS Name, a.participant.University AS University,
+       'Registered' AS Status,
+       CASE WHEN COUNT(eff.Score) > 0 THEN 'Evaluated' ELSE 'Pending' END AS EvaluationStatus,
+       COUNT(eff.Score) AS EvaluationCount, AVG(eff.Score) AS AverageScore
+FROM ent
+LEFT JOIN eff ON eff.RoundID = ent.RoundID AND eff.ParticipantID = ent.ParticipantID
+LEFT JOIN owner o ON o.pid = ent.ParticipantID LEFT JOIN accounts a ON a.UserID = o.UserID
+GROUP BY ent.RoundID, ent.ParticipantID, a.UserName, a.participant.University
+"""
+
+LEADERBOARD_SQL = """
+WITH """ + _EFFECTIVE_CTE + """,
+avgs AS (SELECT ent.RoundID, ent.ParticipantID, round(AVG(eff.Score), 2) AS AverageScore
+         FROM ent JOIN eff ON eff.RoundID = ent.RoundID AND eff.ParticipantID = ent.ParticipantID GROUP BY 1, 2)
+SELECT RoundID, ParticipantID, AverageScore,
+       CAST(rank() OVER (PARTITION BY RoundID ORDER BY AverageScore DESC) AS INTEGER) AS Rank
+FROM avgs
+"""
+
+WINNERS_SQL = """
+WITH """ + _EFFECTIVE_CTE + """,
+avgs AS (SELECT ent.RoundID, ent.ParticipantID, round(AVG(eff.Score), 2) AS AverageScore
+         FROM ent JOIN eff ON eff.RoundID = ent.RoundID AND eff.ParticipantID = ent.ParticipantID GROUP BY 1, 2),
+board AS (SELECT *, rank() OVER (PARTITION BY RoundID ORDER BY AverageScore DESC) AS Rank FROM avgs),
+deciding AS (SELECT r.Event_ID, arg_max(r.RoundID, r.RoundOrder) AS RoundID
+             FROM r WHERE r.RoundID IN (SELECT RoundID FROM board) GROUP BY 1)
+SELECT d.Event_ID, d.RoundID, b.ParticipantID, b.AverageScore
+FROM deciding d JOIN board b ON b.RoundID = d.RoundID AND b.Rank = 1
+"""
+
+ENROL_ROUNDS_SQL = """
+SELECT DISTINCT r.RoundID, e.ParticipantID, c.Event_ID, 'Registered' AS Status
+FROM (SELECT Event_ID, UNNEST(rounds) AS r FROM contests) c
+CROSS JOIN LATERAL (SELECT c.r.RoundID AS RoundID) r
+JOIN entries e ON e.EventID = c.Event_ID
+WHERE e.ParticipantID IS NOT NULL
+"""
+
+RECORD_EVALUATIONS_SQL = """
+SELECT JudgeID, ParticipantID, RoundID, EvaluationID, TechnicalScore, PresentationScore, InnovationScore,
+       (TechnicalScore + PresentationScore + InnovationScore) / 3.0 AS Score, EvaluationDate
+FROM scores
+WHERE TechnicalScore BETWEEN 0 AND 100 AND PresentationScore BETWEEN 0 AND 100 AND InnovationScore BETWEEN 0 AND 100
+  AND JudgeID IN (SELECT judge.JudgeID FROM accounts WHERE judge IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY JudgeID, ParticipantID, RoundID
+                           ORDER BY EvaluationDate DESC, EvaluationID DESC) = 1
+"""
+
+JUDGE_WORKLIST_SQL = """
+WITH """ + _EFFECTIVE_CTE + """,
+seats AS (SELECT DISTINCT Event_ID, UNNEST(panel).JudgeID AS JudgeID FROM contests),
+judged AS (SELECT * FROM seats WHERE JudgeID IN (SELECT judge.JudgeID FROM accounts WHERE judge IS NOT NULL)),
+people AS (SELECT DISTINCT EventID AS Event_ID, ParticipantID FROM entries
+           WHERE ParticipantID IS NOT NULL AND EventID IN (SELECT Event_ID FROM contests)),
+owner AS (SELECT participant.Participant_ID AS pid, min(UserID) AS UserID FROM accounts
+          WHERE participant IS NOT NULL GROUP BY 1)
+SELECT j.JudgeID, j.Event_ID, r.RoundID, p.ParticipantID, a.UserName AS Name, eff.Score,
+       CASE WHEN eff.Score IS NOT NULL THEN 'Evaluated' ELSE 'Pending' END AS Status
+FROM judged j JOIN r ON r.Event_ID = j.Event_ID JOIN people p ON p.Event_ID = j.Event_ID
+LEFT JOIN owner o ON o.pid = p.ParticipantID LEFT JOIN accounts a ON a.UserID = o.UserID
+LEFT JOIN eff ON eff.JudgeID = j.JudgeID AND eff.ParticipantID = p.ParticipantID AND eff.RoundID = r.RoundID
+"""

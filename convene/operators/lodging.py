@@ -201,3 +201,32 @@ def check_out(lodging: DataFrame, as_of: str) -> DataFrame:
         (null_safe_bool(F.col("CheckOutDate") < today) & F.col("RoomID").isNotNull()
          & F.col("_busy_room").isNull()).alias("RoomFreed"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+CHECK_IN_SQL = """
+WITH s AS (SELECT AccommodationStatus, UNNEST(stays) AS s FROM lodging)
+SELECT s.s.AllocationID AS AllocationID,
+       CASE WHEN lower(trim(AccommodationStatus)) IS DISTINCT FROM 'allocated' THEN 'not_allocated'
+            WHEN s.s.checkin IS NULL THEN 'created' ELSE 'updated' END AS Decision,
+       CASE WHEN lower(trim(AccommodationStatus)) = 'allocated' THEN 'Checked In' END AS NewStatus,
+       CASE WHEN lower(trim(AccommodationStatus)) IS DISTINCT FROM 'allocated' THEN NULL
+            WHEN s.s.checkin IS NULL THEN TIMESTAMP '2026-01-15 12:00:00'
+            ELSE s.s.checkin.ActualCheckinDate END AS ActualCheckinDate
+FROM s
+WHERE s.s.CheckInDate <= DATE '2026-01-15'
+  AND (s.s.checkin IS NULL OR s.s.checkin.Status IS NULL OR lower(trim(s.s.checkin.Status)) = 'reserved')
+"""
+
+CHECK_OUT_SQL = """
+WITH s AS (SELECT UNNEST(stays) AS s FROM lodging),
+busy AS (SELECT DISTINCT s.s.RoomID AS RoomID FROM s
+         WHERE lower(trim(s.s.checkin.Status)) = 'checked in' AND s.s.CheckOutDate > DATE '2026-01-15')
+SELECT s.s.AllocationID AS AllocationID, s.s.RoomID AS RoomID, 'Checked Out' AS NewStatus,
+       TIMESTAMP '2026-01-15 12:00:00' AS ActualCheckoutDate,
+       (s.s.CheckOutDate < DATE '2026-01-15' AND s.s.RoomID IS NOT NULL
+        AND s.s.RoomID NOT IN (SELECT RoomID FROM busy WHERE RoomID IS NOT NULL)) AS RoomFreed
+FROM s
+WHERE lower(trim(s.s.checkin.Status)) = 'checked in' AND s.s.CheckOutDate <= DATE '2026-01-15'
+"""

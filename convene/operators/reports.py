@@ -481,3 +481,157 @@ def participant_activity(accounts: DataFrame, entries: DataFrame, lodging: DataF
             "MeanScore",
         )
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each report returns, in the join-then-aggregate shape of the
+# original application. Tests compare the DataFrame plans above with it.
+
+EVENT_REPORT_SQL = """
+SELECT c.Event_ID, c.EventName, c.EventDateTime, cat.CategoryName,
+       COUNT(DISTINCT e.RegistrationID) AS ParticipantCount,
+       CAST(COALESCE(c.RegistrationFee, 0) * GREATEST(COUNT(DISTINCT e.RegistrationID), 1) AS DECIMAL(20,2)) AS Revenue,
+       CAST(COALESCE(c.RegistrationFee, 0) * COUNT(DISTINCT e.RegistrationID) AS DECIMAL(20,2)) AS BilledRevenue,
+       CASE WHEN c.EventDateTime > TIMESTAMP '2026-01-15 12:00:00' THEN 'Upcoming' ELSE 'Completed' END AS Status
+FROM contests c
+LEFT JOIN entries e ON e.EventID = c.Event_ID
+LEFT JOIN categories cat ON cat.CategoryID = c.CategoryID
+GROUP BY c.Event_ID, c.EventName, c.EventDateTime, cat.CategoryName, c.RegistrationFee
+"""
+
+CATEGORY_PARTICIPATION_SQL = """
+SELECT COALESCE(cat.CategoryName, 'Uncategorized') AS CategoryName,
+       COUNT(DISTINCT e.RegistrationID) AS ParticipantCount
+FROM contests c
+LEFT JOIN categories cat ON cat.CategoryID = c.CategoryID
+LEFT JOIN entries e ON e.EventID = c.Event_ID
+GROUP BY 1
+"""
+
+CATEGORY_EVENT_COUNTS_SQL = """
+SELECT cat.CategoryID, cat.CategoryName,
+       (SELECT COUNT(*) FROM contests c WHERE c.CategoryID = cat.CategoryID) AS EventCount
+FROM categories cat
+"""
+
+VENUE_UTILIZATION_SQL = """
+WITH r AS (SELECT c.Event_ID, UNNEST(c.rounds).RoundID AS RoundID FROM contests c)
+SELECT v.Venue_ID, v.VenueName, COALESCE(v.Capacity, 0) AS Capacity,
+       COUNT(b.ScheduleID) AS EventCount,
+       (SELECT COUNT(DISTINCT r.Event_ID) FROM bookings b2 JOIN r ON r.RoundID = b2.Event_RoundID
+        WHERE b2.VenueID = v.Venue_ID) AS UniqueEvents,
+       COALESCE(SUM((b.EndTime - b.StartTime) / 3600.0), 0) AS TotalHoursBooked
+FROM venues v LEFT JOIN bookings b ON b.VenueID = v.Venue_ID
+GROUP BY v.Venue_ID, v.VenueName, v.Capacity
+"""
+
+FINANCIAL_REPORT_SQL = """
+WITH lines AS (
+  SELECT 'Event Registration' AS Category, CAST(COALESCE(SUM(RegistrationFee), 0) AS DECIMAL(20,2)) AS Amount
+  FROM contests
+  UNION ALL
+  SELECT 'Sponsorship', CAST(COALESCE(SUM(p.PackageCost), 0) AS DECIMAL(20,2))
+  FROM contracts k JOIN packages p ON p.PackageID = k.PackageID
+  WHERE lower(trim(k.PaymentStatus)) = 'paid'
+  UNION ALL
+  SELECT 'Accommodation', CAST(COALESCE(SUM(Price), 0) AS DECIMAL(20,2))
+  FROM rooms WHERE lower(trim(AvailabilityStatus)) = 'occupied'
+)
+SELECT Category, Amount,
+       CASE WHEN SUM(Amount) OVER () > 0 THEN CAST(Amount AS DOUBLE) / CAST(SUM(Amount) OVER () AS DOUBLE) * 100
+            ELSE 0.0 END AS Percentage
+FROM lines
+"""
+
+OCCUPANCY_SUMMARY_SQL = """
+SELECT COUNT(*) AS TotalRooms,
+       COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'occupied') AS OccupiedRooms,
+       COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'available') AS AvailableRooms,
+       CASE WHEN COUNT(*) > 0
+            THEN COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'occupied') * 100.0 / COUNT(*)
+            ELSE 0.0 END AS OccupancyRate
+FROM rooms
+"""
+
+UNIVERSITY_DEMOGRAPHICS_SQL = """
+SELECT a.participant.University AS RawUniversity,
+       COALESCE(a.participant.University, 'Unknown') AS University,
+       COUNT(*) AS ParticipantCount,
+       COUNT(DISTINCT e.EventID) AS EventCount,
+       COUNT(DISTINCT a.participant.Participant_ID) AS DistinctParticipants
+FROM accounts a
+LEFT JOIN entries e ON e.ParticipantID = a.participant.Participant_ID
+WHERE a.participant IS NOT NULL
+GROUP BY 1, 2
+"""
+
+EVENT_STATISTICS_SQL = """
+WITH r AS (SELECT c.Event_ID, UNNEST(c.rounds).RoundID AS RoundID FROM contests c),
+pay AS (SELECT DISTINCT Payment_ID, Amount, RegistrationID FROM payments),
+ok AS (SELECT * FROM scores WHERE TechnicalScore BETWEEN 0 AND 100 AND PresentationScore BETWEEN 0 AND 100
+       AND InnovationScore BETWEEN 0 AND 100),
+eff AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY JudgeID, ParticipantID, RoundID
+                                                    ORDER BY EvaluationDate DESC, EvaluationID DESC) = 1)
+SELECT c.Event_ID,
+  (SELECT COUNT(DISTINCT e.ParticipantID) FROM entries e WHERE e.EventID = c.Event_ID) AS TotalParticipants,
+  CAST(COALESCE((SELECT SUM(p.Amount) FROM pay p WHERE p.RegistrationID IN
+      (SELECT e.RegistrationID FROM entries e WHERE e.EventID = c.Event_ID)), 0) AS DECIMAL(20,2)) AS TotalRevenue,
+  COALESCE((SELECT round(AVG(s.Score), 2) FROM eff s JOIN r ON r.RoundID = s.RoundID
+            WHERE r.Event_ID = c.Event_ID), 0.0) AS AverageScore
+FROM contests c
+"""
+
+SPONSORSHIP_PAYMENT_STATS_SQL = """
+WITH pay AS (SELECT DISTINCT p.Payment_ID, p.Amount FROM payments p
+             WHERE p.ContractID IN (SELECT ContractID FROM contracts))
+SELECT (SELECT COUNT(*) FROM pay) AS TotalPayments,
+       (SELECT CAST(SUM(Amount) AS DECIMAL(20,2)) FROM pay) AS TotalAmount,
+       (SELECT COUNT(*) FROM contracts WHERE lower(trim(PaymentStatus)) = 'paid') AS PaidContracts,
+       (SELECT COUNT(*) FROM contracts WHERE lower(trim(PaymentStatus)) = 'pending') AS PendingContracts
+"""
+
+PACKAGE_UPTAKE_SQL = """
+SELECT p.PackageID, p.PackageName, p.PackageCost,
+       COUNT(k.ContractID) FILTER (WHERE lower(trim(k.ContractStatus)) <> 'expired') AS ActiveContracts,
+       COUNT(k.ContractID) AS TotalContracts
+FROM packages p LEFT JOIN contracts k ON k.PackageID = p.PackageID
+GROUP BY p.PackageID, p.PackageName, p.PackageCost
+"""
+
+DAILY_REGISTRATIONS_SQL = """
+SELECT CAST(RegistrationTimestamp AS DATE) AS Day, COUNT(*) AS Registrations
+FROM entries WHERE RegistrationTimestamp IS NOT NULL GROUP BY 1
+"""
+
+DAILY_CHECKINS_SQL = """
+WITH s AS (SELECT UNNEST(stays) AS s FROM lodging)
+SELECT CAST(s.checkin.ActualCheckinDate AS DATE) AS Day, COUNT(*) AS CheckIns
+FROM s WHERE s.checkin IS NOT NULL GROUP BY 1
+"""
+
+CAPACITY_WATCH_SQL = """
+SELECT c.Event_ID, COUNT(e.RegistrationID) AS Entries, c.MaxParticipants,
+       CASE WHEN c.MaxParticipants IS NULL THEN NULL
+            ELSE COUNT(e.RegistrationID) * 100.0 / c.MaxParticipants END AS FillPercent,
+       CASE WHEN c.MaxParticipants IS NULL THEN NULL
+            ELSE GREATEST(COUNT(e.RegistrationID) - c.MaxParticipants, 0) END AS OverLimit,
+       CASE WHEN c.MaxParticipants IS NULL THEN 'unlimited'
+            WHEN COUNT(e.RegistrationID) >= c.MaxParticipants THEN 'full' ELSE 'open' END AS Status
+FROM contests c LEFT JOIN entries e ON e.EventID = c.Event_ID
+GROUP BY c.Event_ID, c.MaxParticipants
+"""
+
+SPONSOR_BALANCES_SQL = """
+WITH s AS (SELECT UserID, sponsor.Sponsor_ID AS SponsorID, sponsor.CompanyName AS CompanyName
+           FROM accounts WHERE sponsor IS NOT NULL),
+due AS (SELECT k.SponsorID, COUNT(*) AS n, SUM(p.PackageCost) AS due
+        FROM contracts k LEFT JOIN packages p ON p.PackageID = k.PackageID GROUP BY 1),
+paid AS (SELECT k.SponsorID, SUM(x.Amount) AS paid
+         FROM (SELECT DISTINCT Payment_ID, Amount, ContractID FROM payments) x
+         JOIN (SELECT DISTINCT ContractID, SponsorID FROM contracts) k ON k.ContractID = x.ContractID GROUP BY 1)
+SELECT s.UserID, s.SponsorID, s.CompanyName, COALESCE(due.n, 0) AS Contracts,
+       CAST(COALESCE(due.due, 0) AS DECIMAL(20,2)) AS AmountDue,
+       CAST(COALESCE(paid.paid, 0) AS DECIMAL(20,2)) AS AmountPaid,
+       CAST(COALESCE(due.due, 0) - COALESCE(paid.paid, 0) AS DECIMAL(21,2)) AS Balance
+FROM s LEFT JOIN due ON due.SponsorID = s.SponsorID LEFT JOIN paid ON paid.SponsorID = s.SponsorID
+"""

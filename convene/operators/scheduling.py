@@ -226,3 +226,78 @@ def venue_bookings(bookings: DataFrame, venues: DataFrame, contests: DataFrame)
                 "ScheduleDate", "StartTime", "EndTime",
                 hours_between("StartTime", "EndTime").alias("HoursBooked"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+SCHEDULE_CONFLICTS_SQL = """
+WITH r AS (SELECT RoundID, min_by(EventName, Event_ID) AS EventName
+           FROM (SELECT Event_ID, EventName, UNNEST(rounds).RoundID AS RoundID FROM contests) GROUP BY 1)
+SELECT b1.ScheduleID, b2.ScheduleID AS OtherScheduleID, b1.ScheduleDate, b1.StartTime, b1.EndTime,
+       r1.EventName AS Event1, r2.EventName AS Event2
+FROM bookings b1
+JOIN bookings b2 ON b1.VenueID = b2.VenueID AND b1.ScheduleDate = b2.ScheduleDate
+ AND b1.ScheduleID < b2.ScheduleID
+ AND (b1.StartTime BETWEEN b2.StartTime AND b2.EndTime OR b1.EndTime BETWEEN b2.StartTime AND b2.EndTime)
+JOIN r r1 ON r1.RoundID = b1.Event_RoundID
+JOIN r r2 ON r2.RoundID = b2.Event_RoundID
+"""
+
+CLASHING_BOOKINGS_SQL = """
+SELECT b1.ScheduleID, b1.VenueID, b1.ScheduleDate, COUNT(*) AS ClashCount
+FROM bookings b1 JOIN bookings b2 ON b1.VenueID = b2.VenueID AND b1.ScheduleDate = b2.ScheduleDate
+ AND b1.ScheduleID <> b2.ScheduleID AND b1.StartTime <= b2.EndTime AND b2.StartTime <= b1.EndTime
+GROUP BY 1, 2, 3
+"""
+
+FREE_SLOTS_SQL = """
+WITH days AS (SELECT DISTINCT b.VenueID, b.ScheduleDate FROM bookings b JOIN venues v ON v.Venue_ID = b.VenueID),
+slots AS (SELECT d.VenueID, d.ScheduleDate, h FROM days d, range(8, 22) t(h))
+SELECT s.VenueID, s.ScheduleDate, CAST(s.h * 3600 AS INTEGER) AS SlotStart, lpad(CAST(s.h AS VARCHAR), 2, '0') || ':00'
+       AS SlotLabel
+FROM slots s
+WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.VenueID = s.VenueID AND b.ScheduleDate = s.ScheduleDate
+                  AND s.h * 3600 < b.EndTime AND b.StartTime < s.h * 3600 + 3600)
+"""
+
+VENUE_DAY_LOAD_SQL = """
+WITH k AS (SELECT b.* FROM bookings b WHERE b.VenueID IN (SELECT Venue_ID FROM venues)),
+days AS (SELECT VenueID, ScheduleDate, COUNT(*) AS Bookings, SUM((EndTime - StartTime) / 3600.0) AS BookedHours
+         FROM k GROUP BY 1, 2)
+SELECT d.VenueID, d.ScheduleDate, d.Bookings, d.BookedHours,
+  (SELECT COUNT(*) FROM k b1 WHERE b1.VenueID = d.VenueID AND b1.ScheduleDate = d.ScheduleDate AND EXISTS (
+     SELECT 1 FROM k b2 WHERE b2.VenueID = b1.VenueID AND b2.ScheduleDate = b1.ScheduleDate
+       AND b2.ScheduleID <> b1.ScheduleID AND b1.StartTime <= b2.EndTime AND b2.StartTime <= b1.EndTime))
+    AS ClashingBookings,
+  CAST((SELECT COUNT(*) FROM range(8, 22) t(h) WHERE NOT EXISTS (
+     SELECT 1 FROM k b WHERE b.VenueID = d.VenueID AND b.ScheduleDate = d.ScheduleDate
+       AND h * 3600 < b.EndTime AND b.StartTime < h * 3600 + 3600)) AS INTEGER) AS FreeSlots
+FROM days d
+"""
+
+REFRESH_VENUE_STATUS_SQL = """
+SELECT v.Venue_ID, v.Status AS OldStatus,
+       CASE WHEN EXISTS (SELECT 1 FROM bookings b WHERE b.VenueID = v.Venue_ID) THEN 'Booked'
+            WHEN lower(trim(v.Status)) = 'booked' THEN 'Available' ELSE v.Status END AS NewStatus
+FROM venues v
+"""
+
+CANCEL_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT UNNEST(rounds).RoundID AS RoundID FROM contests),
+gone AS (SELECT * FROM bookings WHERE Event_RoundID NOT IN (SELECT RoundID FROM r WHERE RoundID IS NOT NULL))
+SELECT g.ScheduleID, g.VenueID,
+       (g.VenueID IN (SELECT Venue_ID FROM venues)
+        AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.VenueID = g.VenueID
+                        AND b.Event_RoundID IN (SELECT RoundID FROM r))) AS VenueFreed
+FROM gone g
+"""
+
+VENUE_BOOKINGS_SQL = """
+WITH r AS (SELECT RoundID, min_by(EventName, Event_ID) AS EventName, min_by(RoundName, Event_ID) AS RoundName
+           FROM (SELECT Event_ID, EventName, UNNEST(rounds).RoundID AS RoundID, UNNEST(rounds).RoundName AS RoundName
+                 FROM contests) GROUP BY 1)
+SELECT b.ScheduleID, v.VenueName, COALESCE(r.EventName, 'Unknown') AS EventName,
+       COALESCE(r.RoundName, 'Unknown') AS RoundName, b.ScheduleDate, b.StartTime, b.EndTime,
+       (b.EndTime - b.StartTime) / 3600.0 AS HoursBooked
+FROM bookings b JOIN venues v ON v.Venue_ID = b.VenueID LEFT JOIN r ON r.RoundID = b.Event_RoundID
+"""

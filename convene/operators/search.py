@@ -53,3 +53,20 @@ def search_payments(payments: DataFrame, contracts: DataFrame, accounts: DataFra
         F.col("Payment_ID").cast("string").contains(t), F.col("ContractID").cast("string").contains(t),
     ])
     return rows.where(hit).select("Payment_ID", "ContractID", "CompanyName", "PackageName", "Amount")
+
+
+# Reference SQL (DuckDB dialect) for the default search terms.
+
+SEARCH_USERS_SQL = """
+SELECT UserID, UserName, Email, Phone,
+       CASE RoleID WHEN 1 THEN 'Admin' WHEN 2 THEN 'Event Organizer' WHEN 3 THEN 'Participant'
+                   WHEN 4 THEN 'Sponsor' WHEN 5 THEN 'Judge' END AS RoleName
+FROM accounts
+WHERE RoleID BETWEEN 1 AND 5
+  AND (lower(UserName) LIKE '%ar%' OR lower(Email) LIKE '%ar%' OR lower(Phone) LIKE '%ar%')
+"""
+
+SEARCH_EVENTS_SQL = """
+SELECT Event_ID, EventName FROM contests
+WHERE contains(lower(EventName), 'cup') OR contains(lower(EventDescription), 'cup')
+"""

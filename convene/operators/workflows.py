@@ -305,3 +305,20 @@ def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
         .when(F.col("RoleID") == ROLE_ID["Judge"], "judge")
         .when(F.col("RoleID") == ROLE_ID["Sponsor"], "sponsor"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+ADMIT_REGISTRATIONS_SQL = """
+WITH t AS (
+  SELECT e.RegistrationID, e.EventID, e.ParticipantID, c.Event_ID IS NOT NULL AS known, c.MaxParticipants,
+         e.ParticipantID IS NOT NULL AND row_number() OVER (PARTITION BY e.EventID, e.ParticipantID
+                                                            ORDER BY e.RegistrationID) > 1 AS dup
+  FROM entries e LEFT JOIN contests c ON c.Event_ID = e.EventID),
+k AS (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY RegistrationID) AS seat
+      FROM t WHERE known AND NOT dup)
+SELECT RegistrationID, EventID, 'unknown_event' AS Decision FROM t WHERE NOT known
+UNION ALL SELECT RegistrationID, EventID, 'duplicate' FROM t WHERE known AND dup
+UNION ALL SELECT RegistrationID, EventID,
+       CASE WHEN MaxParticipants IS NULL OR seat <= MaxParticipants THEN 'admitted' ELSE 'full' END FROM k
+"""
