@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from convene.session import checkpoint_root
+
 
 def ordered_position(
     df: DataFrame,
@@ -68,14 +70,20 @@ def global_position(df: DataFrame, order: list, keys: list[str] | None = None,
     (keys, order) so each task holds one contiguous slice; each slice numbers
     its rows locally and adds the counts of the earlier slices, taken from a
     table with one row per (slice, key). No task ever holds a whole key.
+
+    Range boundaries come from sampling, and the sample differs between two
+    evaluations of the same plan, so the numbered slices are written once
+    with a reliable ``checkpoint()`` (to ``spark.checkpoint.dir``) and both the
+    counts and the rows are read from that one copy.
     """
     keys = list(keys or [])
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order) \
         .withColumn("_slice", F.spark_partition_id())
     local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    numbered = ranged.withColumn("_local", F.row_number().over(local)).checkpoint(eager=True)
     counts = numbered.groupBy("_slice", *keys).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
