@@ -16,10 +16,10 @@ from convene.functions.expressions import (
     strip,
     valid_rubric,
 )
-from convene.functions.ranking import global_position, ordered_position, rank_desc
+from convene.functions.ranking import global_position, ordered_position, rank_desc, running_total
 
 __all__ = [
     "as_date", "as_timestamp", "clock_label", "col", "folded", "hours_between", "is_word",
     "is_word_in", "money_sum", "null_safe_bool", "overlaps", "role_name", "strip",
-    "valid_rubric", "global_position", "ordered_position", "rank_desc",
+    "valid_rubric", "global_position", "ordered_position", "rank_desc", "running_total",
 ]

@@ -90,3 +90,31 @@ def global_position(df: DataFrame, order: list, keys: list[str] | None = None,
     joined = numbered.join(offsets, on=["_slice", *keys], how="inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
         .drop("_slice", "_local", "_offset")
+
+
+def running_total(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    value_col: str,
+    out: str = "running_total",
+    range_width: int = 1 << 16,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over rows of the same key up to and including this one.
+
+    Same range-split scheme as :func:`ordered_position`: sums per (key, range)
+    are accumulated on the small range table, then added to running sums
+    inside each range. ``order_col`` must be an integer column unique within
+    a key.
+    """
+    piece = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
+    staged = df.withColumn("_piece", piece)
+    sums = staged.groupBy(*keys, "_piece").agg(F.sum(value_col).alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
+    inner = Window.partitionBy(*keys, "_piece").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        staged.join(offsets, on=[*keys, "_piece"], how="inner")
+        .withColumn(out, F.col("_offset") + F.sum(value_col).over(inner))
+        .drop("_piece", "_offset")
+    )

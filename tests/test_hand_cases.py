@@ -287,3 +287,24 @@ def test_sponsor_details_takes_lowest_ids(spark):
                                            for i in range(30, 0, -1)])
     got = [r.ContractID for r in catalog.sponsor_details(contracts, accounts, packages).collect()]
     assert sorted(got) == list(range(1, 11))
+
+
+def test_register_parties_all_or_nothing(spark):
+    from convene.operators import parties
+
+    contests = table(spark, "contests", [dict(Event_ID=1, EventName="A", EventDateTime=ts("2026-01-01 09:00"),
+                                              MaxParticipants=3, rounds=[], panel=[])])
+    accounts = table(spark, "accounts", [dict(UserID=i, UserName=f"u{i}", Email=f"u{i}@example.test",
+                                              participant=dict(Participant_ID=i)) for i in range(1, 6)])
+    held = table(spark, "entries", [dict(RegistrationID=1, EventID=1, ParticipantID=5, PaymentStatus="Paid")])
+    reqs = spark.createDataFrame([
+        (1, 1, "Red", "u1@example.test", ["u2@example.test", "new@example.test"], None, "Online"),
+        (2, 1, None, "u3@example.test", [], None, "Online"),
+        (3, 1, None, "u4@example.test", [], None, "Online"),
+        (4, 1, None, "u3@example.test", [], None, "Online"),
+        (5, 1, "Blue", "u5@example.test", ["x"], None, "Online"),
+        (6, 2, None, "u1@example.test", [], None, "Online"),
+    ], parties.PARTY_SCHEMA)
+    got = {r.seq: r.Decision for r in parties.register_parties(reqs, contests, held, accounts).collect()}
+    assert got == {1: "full", 2: "admitted", 3: "admitted", 4: "duplicate", 5: "already_registered",
+                   6: "unknown_event"}
