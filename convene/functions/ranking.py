@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from convene.session import checkpoint_root
 
 
+def _piece(order_col: str, range_width: int):
+    """Fixed-width id range of a row (integer division, exact for any bigint)."""
+    return F.expr(f"CAST(`{order_col}` AS BIGINT) div {int(range_width)}")
+
+
 def ordered_position(
     df: DataFrame,
     keys: list[str],
@@ -28,8 +33,7 @@ def ordered_position(
     The result equals ``row_number() over (partition by keys order by order_col)``
     but no task holds more than one range of one key.
     """
-    piece = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
-    staged = df.withColumn("_piece", piece)
+    staged = df.withColumn("_piece", _piece(order_col, range_width))
     counts = staged.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(
         Window.unboundedPreceding, -1
@@ -107,8 +111,7 @@ def running_total(
     inside each range. ``order_col`` must be an integer column unique within
     a key.
     """
-    piece = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
-    staged = df.withColumn("_piece", piece)
+    staged = df.withColumn("_piece", _piece(order_col, range_width))
     sums = staged.groupBy(*keys, "_piece").agg(F.sum(value_col).alias("_s"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")

@@ -14,7 +14,9 @@ def payment_marks(feed: DataFrame, entries: DataFrame, contracts: DataFrame) ->
     Positive payments point at an entry, a contract or both; records whose
     stored status is not exactly 'Paid' are marked. Deduplicating on the
     record key keeps replays and repeated payments from marking twice; the
-    state holds one key per marked record, spread over the state store.
+    state holds one key per referenced record, spread over the state store.
+    The micro-batch's marks (bounded by the trigger size) are broadcast to
+    the stored tables, so the large entries table is scanned, not shuffled.
     """
     refs = feed.where(F.col("Amount") > 0).select(F.explode(F.array(
         F.struct(F.lit("entries").alias("TableName"), F.col("RegistrationID").alias("RecordID")),
@@ -28,9 +30,9 @@ def payment_marks(feed: DataFrame, entries: DataFrame, contracts: DataFrame) ->
         F.lit("contracts").alias("TableName"), F.col("ContractID").alias("RecordID"),
         F.col("PaymentStatus").alias("OldStatus"),
     ))
+    marks = refs.dropDuplicates(["TableName", "RecordID"])
     return (
-        refs.join(targets, ["TableName", "RecordID"], "inner")
-        .dropDuplicates(["TableName", "RecordID"])
+        F.broadcast(marks).join(targets, ["TableName", "RecordID"], "inner")
         .withColumn("NewStatus", F.lit("Paid"))
     )
 
