@@ -34,11 +34,12 @@ def stream_payment_ledger(spark: SparkSession, root: str, max_files: int | None
 
 
 def stream_admissions(spark: SparkSession, root: str, max_files: int | None = None,
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, per_person_state: bool = False) -> DataFrame:
     t = Tables(spark, root)
     base = job_folder(spark, "stream_admissions", run_id)
     feed = read_feed(spark, root, "entries", max_files)
-    run_to_end(admissions.start_admissions(feed, t.contests, f"{base}/out", f"{base}/checkpoint"))
+    run_to_end(admissions.start_admissions(feed, t.contests, f"{base}/out", f"{base}/checkpoint",
+                                           per_person_state=per_person_state))
     return spark.read.parquet(f"{base}/out").select("RegistrationID", "EventID", "Decision")
 
 

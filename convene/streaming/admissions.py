@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from convene.session import ship_package
 
 DECISION_SCHEMA = "RegistrationID long, EventID long, Decision string"
@@ -28,7 +29,7 @@ def _decide_contest(key, batches, state):
     for pdf in batches:
         pdf = pdf.sort_values("RegistrationID", kind="stable")
         decisions = []
-        for known, cap, pid in zip(pdf["_known"], pdf["MaxParticipants"], pdf["ParticipantID"]):
+        for known, cap, pid in zip(pdf["KnownContest"], pdf["MaxParticipants"], pdf["ParticipantID"]):
             if not bool(known):
                 decisions.append("unknown_event")
                 continue
@@ -49,23 +50,78 @@ def _decide_contest(key, batches, state):
         state.update((admitted, sorted(seen)))
 
 
-def admission_decisions(feed: DataFrame, contests: DataFrame) -> DataFrame:
-    """Streaming decisions for a registration feed against static contests."""
-    caps = contests.select(F.col("Event_ID").alias("EventID"), "MaxParticipants", F.lit(True).alias("_known")) \
+class PerPersonAdmission(StatefulProcessor):
+    """Admission state with the seen people in map state, looked up one key at a time.
+
+    Memory per contest stays constant however many people enter it; each
+    lookup is a round trip to the state store, so this is slower than the
+    default set-per-contest state and meant for contests with millions of
+    distinct entrants. Requires the RocksDB state store provider.
+    """
+
+    def init(self, handle) -> None:
+        self.admitted = handle.getValueState("admitted", "n long")
+        self.seen = handle.getMapState("seen", "pid long", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        admitted = self.admitted.get()[0] if self.admitted.exists() else 0
+        touched = False
+        for pdf in rows:
+            pdf = pdf.sort_values("RegistrationID", kind="stable")
+            decisions = []
+            for known, cap, pid in zip(pdf["KnownContest"], pdf["MaxParticipants"], pdf["ParticipantID"]):
+                if not bool(known):
+                    decisions.append("unknown_event")
+                    continue
+                touched = True
+                if not pd.isna(pid):
+                    if self.seen.containsKey((int(pid),)):
+                        decisions.append("duplicate")
+                        continue
+                    self.seen.updateValue((int(pid),), (True,))
+                if pd.isna(cap) or admitted < int(cap):
+                    admitted += 1
+                    decisions.append("admitted")
+                else:
+                    decisions.append("full")
+            yield pd.DataFrame({"RegistrationID": pdf["RegistrationID"].astype("int64"),
+                                "EventID": pdf["EventID"], "Decision": decisions})
+        if touched:
+            self.admitted.update((admitted,))
+
+    def close(self) -> None:
+        return None
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def admission_decisions(feed: DataFrame, contests: DataFrame, per_person_state: bool = False) -> DataFrame:
+    """Streaming decisions for a registration feed against static contests.
+
+    ``per_person_state`` keeps seen people in map state (see
+    :class:`PerPersonAdmission`) instead of one set per contest.
+    """
+    caps = contests.select(F.col("Event_ID").alias("EventID"), "MaxParticipants", F.lit(True).alias("KnownContest")) \
         .dropDuplicates(["EventID"])
     rows = feed.select("RegistrationID", "EventID", "ParticipantID").join(caps, "EventID", "left") \
         .select("RegistrationID", "EventID", "ParticipantID", "MaxParticipants",
-                F.coalesce("_known", F.lit(False)).alias("_known"))
+                F.coalesce("KnownContest", F.lit(False)).alias("KnownContest"))
     ship_package(rows.sparkSession)
+    if per_person_state:
+        rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        return rows.groupBy("EventID").transformWithStateInPandas(
+            PerPersonAdmission(), DECISION_SCHEMA, "Append", "None"
+        )
     return rows.groupBy("EventID").applyInPandasWithState(
         _decide_contest, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def start_admissions(feed: DataFrame, contests: DataFrame, sink: str, checkpoint: str,
-                     available_now: bool = True):
+                     available_now: bool = True, per_person_state: bool = False):
     """Start the admission stream writing each decision once to a Parquet sink."""
-    w = admission_decisions(feed, contests).writeStream.format("parquet").option("path", sink) \
+    w = admission_decisions(feed, contests, per_person_state).writeStream.format("parquet").option("path", sink) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         w = w.trigger(availableNow=True)

@@ -99,3 +99,12 @@ def test_daily_trend_within_late_row_allowance(spark, sf001, scratch):
         else:
             assert late.get(day, 0) == n
     assert set(got) <= set(exact)
+
+
+def test_admissions_with_per_person_state(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    _static(src, scratch, ["contests"])
+    _split(src, scratch, "entries", "RegistrationID", 2)
+    t = Tables(spark, scratch)
+    got = streams.stream_admissions(spark, scratch, max_files=1, per_person_state=True)
+    _same(got, workflows.admit_registrations(t.entries, t.contests))
