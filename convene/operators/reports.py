@@ -483,6 +483,75 @@ def participant_activity(accounts: DataFrame, entries: DataFrame, lodging: DataF
     )
 
 
+
+def judge_load(contests: DataFrame, entries: DataFrame, accounts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per judge account: panel contests, rounds, scores due, submitted and pending.
+
+    A judge owes one score per round and entrant of every contest whose panel
+    lists them. The amount due is summed from per-contest (rounds x
+    entrants) products, never by listing every (judge, round, entrant) row;
+    submitted scores are the judge's effective scores on those rounds for
+    those entrants.
+    """
+    seats = R.panel_seats(contests).select("Event_ID", "JudgeID").where(F.col("JudgeID").isNotNull()).distinct()
+    rounds = R.rounds(contests).select("Event_ID", "RoundID")
+    round_counts = rounds.groupBy("Event_ID").agg(F.count(F.lit(1)).alias("_rounds"))
+    people = R.entrants(contests, entries)
+    people_counts = people.groupBy("Event_ID").agg(F.count(F.lit(1)).alias("_people"))
+    due = (
+        seats.join(round_counts, "Event_ID", "left").join(people_counts, "Event_ID", "left")
+        .groupBy("JudgeID").agg(
+            F.count(F.lit(1)).alias("Contests"),
+            F.sum(F.coalesce("_rounds", F.lit(0))).cast("long").alias("Rounds"),
+            F.sum(F.coalesce("_rounds", F.lit(0)) * F.coalesce("_people", F.lit(0))).cast("long").alias("ScoresDue"),
+        )
+    )
+    done = (
+        R.effective_scores(scores).select("JudgeID", "ParticipantID", "RoundID")
+        .join(rounds, "RoundID", "inner")
+        .join(seats, ["Event_ID", "JudgeID"], "left_semi")
+        .join(people, ["Event_ID", "ParticipantID"], "left_semi")
+        .groupBy("JudgeID").agg(F.count(F.lit(1)).alias("ScoresSubmitted"))
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        R.judge_records(accounts).select("UserID", "JudgeID")
+        .join(due, "JudgeID", "left").join(done, "JudgeID", "left")
+        .select(
+            "UserID", "JudgeID",
+            F.coalesce("Contests", zero).alias("Contests"), F.coalesce("Rounds", zero).alias("Rounds"),
+            F.coalesce("ScoresDue", zero).alias("ScoresDue"),
+            F.coalesce("ScoresSubmitted", zero).alias("ScoresSubmitted"),
+            (F.coalesce("ScoresDue", zero) - F.coalesce("ScoresSubmitted", zero)).alias("ScoresPending"),
+        )
+    )
+
+
+def lodging_demand(contests: DataFrame, entries: DataFrame, lodging: DataFrame) -> DataFrame:
+    """Per contest: lodging requests, open requests, people to house, rooms held and people still waiting."""
+    links = entries.select(F.col("EventID").alias("Event_ID"), "RegistrationID").distinct()
+    status = F.col("AccommodationStatus")
+    per_request = lodging.select(
+        "RegistrationID",
+        F.coalesce(is_word(status, "Requested"), F.lit(False)).alias("_open"),
+        F.coalesce(is_word(status, "Cancelled"), F.lit(False)).alias("_cancelled"),
+        F.coalesce(is_word(status, "Allocated"), F.lit(False)).alias("_allocated"),
+        "NumberOfPeople", F.size("stays").alias("_rooms"),
+    )
+    per_contest = links.join(per_request, "RegistrationID", "inner").groupBy("Event_ID").agg(
+        F.count(F.lit(1)).alias("LodgingRequests"),
+        F.count_if("_open").alias("OpenRequests"),
+        F.sum(F.when(~F.col("_cancelled"), F.col("NumberOfPeople")).otherwise(0)).cast("long").alias("PeopleToHouse"),
+        F.sum(F.when(F.col("_allocated"), F.col("_rooms")).otherwise(0)).cast("long").alias("RoomsAllocated"),
+        F.sum(F.when(F.col("_open"), F.col("NumberOfPeople")).otherwise(0)).cast("long").alias("PeopleWaiting"),
+    )
+    zero = F.lit(0).cast("long")
+    cols = ["LodgingRequests", "OpenRequests", "PeopleToHouse", "RoomsAllocated", "PeopleWaiting"]
+    return contests.select("Event_ID").join(per_contest, "Event_ID", "left").select(
+        "Event_ID", *[F.coalesce(c, zero).alias(c) for c in cols]
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each report returns, in the join-then-aggregate shape of the
 # original application. Tests compare the DataFrame plans above with it.
@@ -635,3 +704,46 @@ SELECT s.UserID, s.SponsorID, s.CompanyName, COALESCE(due.n, 0) AS Contracts,
        CAST(COALESCE(due.due, 0) - COALESCE(paid.paid, 0) AS DECIMAL(21,2)) AS Balance
 FROM s LEFT JOIN due ON due.SponsorID = s.SponsorID LEFT JOIN paid ON paid.SponsorID = s.SponsorID
 """
+
+JUDGE_LOAD_SQL = """
+WITH seats AS (SELECT DISTINCT Event_ID, UNNEST(panel).JudgeID AS JudgeID FROM contests),
+r AS (SELECT Event_ID, UNNEST(rounds).RoundID AS RoundID FROM contests),
+ent AS (SELECT DISTINCT e.EventID AS Event_ID, e.ParticipantID FROM entries e
+        WHERE e.ParticipantID IS NOT NULL AND e.EventID IN (SELECT Event_ID FROM contests)),
+work AS (SELECT s.JudgeID, s.Event_ID, r.RoundID, ent.ParticipantID
+         FROM seats s JOIN r ON r.Event_ID = s.Event_ID JOIN ent ON ent.Event_ID = s.Event_ID
+         WHERE s.JudgeID IS NOT NULL),
+eff AS (SELECT * FROM scores WHERE TechnicalScore BETWEEN 0 AND 100 AND PresentationScore BETWEEN 0 AND 100
+          AND InnovationScore BETWEEN 0 AND 100
+        QUALIFY row_number() OVER (PARTITION BY JudgeID, ParticipantID, RoundID
+                                   ORDER BY EvaluationDate DESC, EvaluationID DESC) = 1),
+due AS (SELECT JudgeID, COUNT(*) AS ScoresDue,
+               COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM eff WHERE eff.JudgeID = work.JudgeID
+                   AND eff.ParticipantID = work.ParticipantID AND eff.RoundID = work.RoundID)) AS ScoresSubmitted
+        FROM work GROUP BY 1),
+per AS (SELECT s.JudgeID, COUNT(*) AS Contests,
+               SUM((SELECT COUNT(*) FROM r WHERE r.Event_ID = s.Event_ID)) AS Rounds
+        FROM seats s WHERE s.JudgeID IS NOT NULL GROUP BY 1)
+SELECT a.UserID, a.judge.JudgeID AS JudgeID, COALESCE(per.Contests, 0) AS Contests,
+       CAST(COALESCE(per.Rounds, 0) AS BIGINT) AS Rounds, COALESCE(due.ScoresDue, 0) AS ScoresDue,
+       COALESCE(due.ScoresSubmitted, 0) AS ScoresSubmitted,
+       COALESCE(due.ScoresDue, 0) - COALESCE(due.ScoresSubmitted, 0) AS ScoresPending
+FROM accounts a LEFT JOIN per ON per.JudgeID = a.judge.JudgeID LEFT JOIN due ON due.JudgeID = a.judge.JudgeID
+WHERE a.judge IS NOT NULL
+"""
+
+LODGING_DEMAND_SQL = """
+WITH l AS (SELECT DISTINCT e.EventID AS Event_ID, e.RegistrationID FROM entries e)
+SELECT c.Event_ID, COUNT(x.AccommodationID) AS LodgingRequests,
+       COUNT(x.AccommodationID) FILTER (WHERE lower(trim(x.AccommodationStatus)) = 'requested') AS OpenRequests,
+       CAST(COALESCE(SUM(x.NumberOfPeople) FILTER (WHERE lower(trim(x.AccommodationStatus)) IS DISTINCT FROM 'cancelled'), 0)
+            AS BIGINT) AS PeopleToHouse,
+       CAST(COALESCE(SUM(len(x.stays)) FILTER (WHERE lower(trim(x.AccommodationStatus)) = 'allocated'), 0) AS BIGINT)
+            AS RoomsAllocated,
+       CAST(COALESCE(SUM(x.NumberOfPeople) FILTER (WHERE lower(trim(x.AccommodationStatus)) = 'requested'), 0) AS BIGINT)
+            AS PeopleWaiting
+FROM contests c
+LEFT JOIN (SELECT l.Event_ID, lg.* FROM l JOIN lodging lg ON lg.RegistrationID = l.RegistrationID) x
+  ON x.Event_ID = c.Event_ID
+GROUP BY c.Event_ID
+"""

@@ -22,6 +22,8 @@ REFERENCE_SQL = {
     "daily_checkins": reports.DAILY_CHECKINS_SQL,
     "capacity_watch": reports.CAPACITY_WATCH_SQL,
     "sponsor_balances": reports.SPONSOR_BALANCES_SQL,
+    "judge_load": reports.JUDGE_LOAD_SQL,
+    "lodging_demand": reports.LODGING_DEMAND_SQL,
     "event_participants": catalog.EVENT_PARTICIPANTS_SQL,
     "registrations_overview": catalog.REGISTRATIONS_OVERVIEW_SQL,
     "pending_arrivals": catalog.PENDING_ARRIVALS_SQL,

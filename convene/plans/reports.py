@@ -94,3 +94,13 @@ def sponsor_balances(spark: SparkSession, root: str) -> DataFrame:
 def participant_activity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return A.participant_activity(t.accounts, t.entries, t.lodging, t.scores)
+
+
+def judge_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.judge_load(t.contests, t.entries, t.accounts, t.scores)
+
+
+def lodging_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.lodging_demand(t.contests, t.entries, t.lodging)
