@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from convene.functions import ordered_position, running_total
 from convene.operators import records as R
+from convene.operators.records import contest_caps
 
 PARTY_SCHEMA = ("seq long, EventID long, TeamName string, Leader string, Members array<string>, "
                 "Amount decimal(10,2), PaymentType string")
@@ -52,8 +53,7 @@ def _participants_by_email(accounts: DataFrame) -> DataFrame:
 
 def _pre_decisions(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame) -> DataFrame:
     people = _participants_by_email(accounts)
-    caps = contests.select(F.col("Event_ID").alias("EventID"), "MaxParticipants", F.lit(True).alias("_known")) \
-        .dropDuplicates(["EventID"])
+    caps = contest_caps(contests, "_known")
     members = F.coalesce(F.col("Members"), F.array().cast("array<string>"))
     p = (
         parties.withColumn("Members", members)

@@ -174,3 +174,14 @@ def round_owner(contests: DataFrame) -> DataFrame:
         "RoundID", F.col("_o.Event_ID").alias("Event_ID"), F.col("_o.EventName").alias("EventName"),
         F.col("_o.RoundName").alias("RoundName"), F.col("_o.RoundOrder").alias("RoundOrder"),
     )
+
+
+def contest_caps(contests: DataFrame, flag: str) -> DataFrame:
+    """EventID -> MaxParticipants plus a true ``flag`` column, one row per contest id.
+
+    A repeated contest id keeps its smallest limit (a null limit only when
+    every copy has none), so the choice is the same on every evaluation.
+    """
+    return contests.groupBy(F.col("Event_ID").alias("EventID")).agg(
+        F.min("MaxParticipants").alias("MaxParticipants")
+    ).withColumn(flag, F.lit(True))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from convene.functions import as_date, global_position, is_word, null_safe_bool, ordered_position
 from convene.operators import records as R
+from convene.operators.records import contest_caps
 from convene.schema import ROLE_ID
 
 
@@ -28,8 +29,7 @@ def admit_registrations(entries: DataFrame, contests: DataFrame, seq_col: str =
     contest holding a large share of all entries is numbered in parallel.
     """
     req = entries.select(F.col(seq_col).alias("_seq"), "RegistrationID", "EventID", "ParticipantID")
-    caps = contests.select(F.col("Event_ID").alias("EventID"), "MaxParticipants", F.lit(True).alias("_known")) \
-        .dropDuplicates(["EventID"])
+    caps = contest_caps(contests, "_known")
     first = req.where(F.col("ParticipantID").isNotNull()).groupBy("EventID", "ParticipantID").agg(
         F.min("_seq").alias("_first")
     )
@@ -229,7 +229,9 @@ def change_roles(accounts: DataFrame, contests: DataFrame, entries: DataFrame, c
                           F.col("participant.Participant_ID").alias("_pid"), F.col("judge.JudgeID").alias("_jid"),
                           F.col("sponsor.Sponsor_ID").alias("_sid"),
                           F.col("participant").isNotNull().alias("_has_p"), F.col("judge").isNotNull().alias("_has_j"),
-                          F.col("sponsor").isNotNull().alias("_has_s")).dropDuplicates(["UserID"])
+                          F.col("sponsor").isNotNull().alias("_has_s")) \
+        .groupBy("UserID").agg(F.min(F.struct(*[c for c in ["OldRoleID", "_pid", "_jid", "_sid", "_has_p", "_has_j",
+                                                             "_has_s"]])).alias("_a")).select("UserID", "_a.*")
     t = last.join(acc, "UserID", "left")
     changed = F.coalesce(F.col("OldRoleID") != F.col("NewRoleID"), F.col("OldRoleID").isNull())
     old = F.col("OldRoleID")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from convene.operators.records import contest_caps
 from convene.session import ship_package
 
 DECISION_SCHEMA = "RegistrationID long, EventID long, Decision string"
@@ -102,8 +103,7 @@ def admission_decisions(feed: DataFrame, contests: DataFrame, per_person_state:
     ``per_person_state`` keeps seen people in map state (see
     :class:`PerPersonAdmission`) instead of one set per contest.
     """
-    caps = contests.select(F.col("Event_ID").alias("EventID"), "MaxParticipants", F.lit(True).alias("KnownContest")) \
-        .dropDuplicates(["EventID"])
+    caps = contest_caps(contests, "KnownContest")
     rows = feed.select("RegistrationID", "EventID", "ParticipantID").join(caps, "EventID", "left") \
         .select("RegistrationID", "EventID", "ParticipantID", "MaxParticipants",
                 F.coalesce("KnownContest", F.lit(False)).alias("KnownContest"))
