@@ -7,6 +7,7 @@ from convene.functions.expressions import (
     col,
     folded,
     hours_between,
+    instant_day,
     is_word,
     is_word_in,
     money_sum,
@@ -15,11 +16,12 @@ from convene.functions.expressions import (
     role_name,
     strip,
     valid_rubric,
+    wall_clock_instant,
 )
 from convene.functions.ranking import global_position, ordered_position, rank_desc, running_total
 
 __all__ = [
     "as_date", "as_timestamp", "clock_label", "col", "folded", "hours_between", "is_word",
     "is_word_in", "money_sum", "null_safe_bool", "overlaps", "role_name", "strip",
-    "valid_rubric", "global_position", "ordered_position", "rank_desc", "running_total",
+    "valid_rubric", "wall_clock_instant", "instant_day", "global_position", "ordered_position", "rank_desc", "running_total",
 ]

@@ -46,18 +46,36 @@ def null_safe_bool(c: Column) -> Column:
 
 
 def as_timestamp(value: str | _dt.datetime) -> Column:
-    """A wall-clock timestamp literal (no zone)."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
+    """A wall-clock timestamp literal (no zone), independent of the session and OS zones."""
+    if isinstance(value, _dt.datetime):
+        value = value.isoformat(sep=" ")
     return F.lit(value).cast("timestamp_ntz")
 
 
 def as_date(value: str | _dt.date | _dt.datetime) -> Column:
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value[:10])
     if isinstance(value, _dt.datetime):
         value = value.date()
-    return F.lit(value).cast("date")
+    if isinstance(value, _dt.date):
+        value = value.isoformat()
+    return F.lit(value[:10]).cast("date")
+
+
+def wall_clock_instant(c: str | Column) -> Column:
+    """A wall-clock timestamp as the instant with the same UTC reading, whatever the session zone.
+
+    Event-time operators (watermarks, time windows) need an instant; reading
+    the wall clock as UTC keeps one-day windows aligned to calendar days.
+    Fractions of a second are dropped.
+    """
+    ts = col(c)
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    secs = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.timestamp_seconds(days * 86400 + secs.cast("long"))
+
+
+def instant_day(c: str | Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(c)) / 86400).cast("int"))
 
 
 def role_name(role_id: str | Column) -> Column:
@@ -115,6 +133,6 @@ def money_sum(c: str | Column) -> Column:
 
 __all__ = [
     "col", "strip", "folded", "is_word", "is_word_in", "null_safe_bool", "as_timestamp",
-    "as_date", "role_name", "hours_between", "overlaps", "valid_rubric", "clock_label",
+    "as_date", "wall_clock_instant", "instant_day", "role_name", "hours_between", "overlaps", "valid_rubric", "clock_label",
     "money_sum",
 ]

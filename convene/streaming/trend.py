@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convene.functions import instant_day, wall_clock_instant
+
 
 def daily_counts(feed: DataFrame, ts_col: str, out: str, delay: str = "2 days") -> DataFrame:
     """Tumbling one-day counts; rows more than ``delay`` behind the watermark may be dropped.
 
-    Wall-clock timestamps are read as UTC (the session zone the jobs run
-    with), so a window is one calendar day.
+    Wall-clock timestamps are read as UTC instants whatever the session
+    zone, so a window is one calendar day.
     """
     return (
         feed.where(F.col(ts_col).isNotNull())
-        .select(F.col(ts_col).cast("timestamp").alias("_t"))
+        .select(wall_clock_instant(ts_col).alias("_t"))
         .withWatermark("_t", delay)
         .groupBy(F.window("_t", "1 day"))
         .agg(F.count(F.lit(1)).alias(out))
-        .select(F.to_date(F.col("window.start")).alias("Day"), out)
+        .select(instant_day(F.col("window.start")).alias("Day"), out)
     )
 
 
