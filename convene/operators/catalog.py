@@ -55,8 +55,10 @@ def has_lodging(lodging: DataFrame) -> DataFrame:
         .withColumn("HasAccommodation", F.lit(True))
 
 
-def registrations_overview(entries: DataFrame, contests: DataFrame, lodging: DataFrame) -> DataFrame:
-    """Every entry of a known contest with its contest, team, payment and lodging flag."""
+def registrations_overview(entries: DataFrame, contests: DataFrame, lodging: DataFrame,
+                           participant_id: int | None = None) -> DataFrame:
+    """Every entry of a known contest (one participant's if given) with contest, team, payment and lodging flag."""
+    entries = _only(entries, "ParticipantID", participant_id)
     return (
         entries.join(contests.select(F.col("Event_ID").alias("EventID"), "EventName", "EventDateTime"),
                      "EventID", "inner")
@@ -90,8 +92,9 @@ def _room_numbers(rooms: DataFrame) -> DataFrame:
 
 
 def accommodation_overview(lodging: DataFrame, entries: DataFrame, contests: DataFrame,
-                           accounts: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Lodging requests with guest, contest and each allocated room and stay dates."""
+                           accounts: DataFrame, rooms: DataFrame, accommodation_id: int | None = None) -> DataFrame:
+    """Lodging requests (one if given) with guest, contest and each allocated room and stay dates."""
+    lodging = _only(lodging, "AccommodationID", accommodation_id)
     chain = request_chain(lodging, entries, contests, accounts).select(
         "AccommodationID", "AccommodationStatus", "NumberOfPeople", "Budget", "RegistrationID",
         "EventName", "GuestName", F.explode_outer("stays").alias("_s"),
@@ -111,9 +114,13 @@ def accommodation_overview(lodging: DataFrame, entries: DataFrame, contests: Dat
 
 
 def guest_stays(lodging: DataFrame, entries: DataFrame, contests: DataFrame, accounts: DataFrame,
-                rooms: DataFrame) -> DataFrame:
-    """The guest's view of each request: status, contest, first room if allocated, check-in."""
-    chain = request_chain(lodging, entries, contests, accounts).select(
+                rooms: DataFrame, user_id: int | None = None) -> DataFrame:
+    """The guest's view of each request: status, contest, first room if allocated, check-in.
+
+    With ``user_id`` only that guest's requests are listed.
+    """
+    chain = request_chain(lodging, entries, contests, accounts)
+    chain = _only(chain, "GuestUserID", user_id).select(
         "AccommodationID", F.col("GuestUserID").alias("UserID"), "AccommodationStatus", "EventName",
         F.array_min(F.filter("stays", lambda s: s["AllocationID"].isNotNull())).alias("_first"),
     )
@@ -188,9 +195,10 @@ def sponsor_directory(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def contract_ledger(contracts: DataFrame, accounts: DataFrame, packages: DataFrame) -> DataFrame:
-    """Every contract with its company, each owning account and its package."""
-    owners = R.sponsor_records(accounts).select(F.col("Sponsor_ID").alias("SponsorID"), "UserID",
+def contract_ledger(contracts: DataFrame, accounts: DataFrame, packages: DataFrame,
+                    user_id: int | None = None) -> DataFrame:
+    """Every contract with its company, each owning account and its package (one account's if given)."""
+    owners = R.sponsor_records(_only(accounts, "UserID", user_id)).select(F.col("Sponsor_ID").alias("SponsorID"), "UserID",
                                                 "CompanyName")
     return (
         contracts.join(owners, "SponsorID", "inner")
@@ -230,23 +238,29 @@ def unassigned_judges(contests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def judge_panel(contests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each contest's panel seats with the judge's name, expertise and role."""
+def _only(df: DataFrame, col: str, value) -> DataFrame:
+    """``df`` restricted to one id when an id is given (the filter reaches the scan)."""
+    return df if value is None else df.where(F.col(col) == F.lit(value))
+
+
+def judge_panel(contests: DataFrame, accounts: DataFrame, event_id: int | None = None) -> DataFrame:
+    """Each contest's panel seats with the judge's name, expertise and role (one contest if given)."""
     owner = R.judge_owner(accounts).select("JudgeID", F.col("UserName").alias("JudgeName"), "Expertise")
-    return R.panel_seats(contests).join(owner, "JudgeID", "inner").select(
+    return R.panel_seats(_only(contests, "Event_ID", event_id)).join(owner, "JudgeID", "inner").select(
         "Event_ID", "Seat", "JudgeID", "JudgeName", "Expertise", "JudgeRole",
         null_safe_bool(F.col("JudgeRole") == F.lit("Head Judge")).alias("IsHead"),
     )
 
 
-def round_catalog(contests: DataFrame) -> DataFrame:
-    """All rounds with their contest name and declared position."""
-    return R.rounds(contests).select("Event_ID", "RoundOrder", "RoundID", "RoundName", "EventName")
+def round_catalog(contests: DataFrame, event_id: int | None = None) -> DataFrame:
+    """All rounds (of one contest if given) with their contest name and declared position."""
+    return R.rounds(_only(contests, "Event_ID", event_id)).select("Event_ID", "RoundOrder", "RoundID", "RoundName", "EventName")
 
 
-def venue_agenda(bookings: DataFrame, contests: DataFrame) -> DataFrame:
-    """Bookings with the round and contest they serve; unknown rounds drop out."""
+def venue_agenda(bookings: DataFrame, contests: DataFrame, venue_id: int | None = None) -> DataFrame:
+    """Bookings (of one venue if given) with the round and contest they serve; unknown rounds drop out."""
     r = R.rounds(contests).select("RoundID", "RoundName", "Event_ID", "EventName")
+    bookings = _only(bookings, "VenueID", venue_id)
     return bookings.join(r, bookings.Event_RoundID == r.RoundID, "inner").select(
         "ScheduleID", "VenueID", "ScheduleDate", "StartTime", "EndTime", "RoundID", "RoundName",
         "Event_ID", "EventName",
@@ -274,8 +288,22 @@ def judge_directory(accounts: DataFrame) -> DataFrame:
     return R.judge_records(accounts).select("UserID", "JudgeID", "UserName", "Email", "Expertise")
 
 
-def event_catalog(contests: DataFrame, categories: DataFrame) -> DataFrame:
-    """The contest listing for staff (rules and limit shown) and for everyone else."""
+STAFF_ROLES = ["Admin", "Event Organizer"]
+
+
+def audience_of(role: str) -> str:
+    """The listing a role sees: 'staff' for Admin and Event Organizer, else 'public'."""
+    return "staff" if role in STAFF_ROLES else "public"
+
+
+def event_catalog(contests: DataFrame, categories: DataFrame, role: str | None = None,
+                  category_id: int | None = None) -> DataFrame:
+    """The contest listing for staff (rules and limit shown) and for everyone else.
+
+    With ``role`` only that role's view is returned; with ``category_id`` only
+    that category's contests.
+    """
+    contests = _only(contests, "CategoryID", category_id)
     base = contests.join(F.broadcast(categories.select("CategoryID", "CategoryName")), "CategoryID", "left")
     audience = F.explode(F.array(F.lit("staff"), F.lit("public"))).alias("Audience")
     staff = F.col("Audience") == "staff"
@@ -284,7 +312,7 @@ def event_catalog(contests: DataFrame, categories: DataFrame) -> DataFrame:
         "CategoryID", "CategoryName",
         F.when(staff, F.col("Rules")).alias("Rules"),
         F.when(staff, F.col("MaxParticipants")).alias("MaxParticipants"),
-    )
+    ).where(F.lit(role is None) | (F.col("Audience") == F.lit(audience_of(role) if role else "")))
 
 
 def request_queue(accounts: DataFrame) -> DataFrame:

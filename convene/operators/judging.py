@@ -26,12 +26,18 @@ def _round_score_stats(contests: DataFrame, entries: DataFrame, scores: DataFram
 
 
 def round_scores(contests: DataFrame, entries: DataFrame, accounts: DataFrame,
-                 scores: DataFrame) -> DataFrame:
-    """Per round and entrant: judges who scored, mean score, Evaluated or Pending."""
+                 scores: DataFrame, round_id: int | None = None) -> DataFrame:
+    """Per round and entrant: judges who scored, mean score, Evaluated or Pending (one round if given)."""
+    if round_id is not None:
+        scores = scores.where(F.col("RoundID") == round_id)
+        contests = contests.where(F.exists("rounds", lambda r: r["RoundID"] == round_id))
     who = R.participant_owner(accounts).select(F.col("Participant_ID").alias("ParticipantID"),
                                                F.col("UserName").alias("Name"), "University")
     n = F.coalesce("EvaluationCount", F.lit(0).cast("long"))
-    return _round_score_stats(contests, entries, scores).join(who, "ParticipantID", "left").select(
+    stats = _round_score_stats(contests, entries, scores)
+    if round_id is not None:
+        stats = stats.where(F.col("RoundID") == round_id)
+    return stats.join(who, "ParticipantID", "left").select(
         "RoundID", "ParticipantID", "Name", "University", F.lit("Registered").alias("Status"),
         F.when(n > 0, "Evaluated").otherwise("Pending").alias("EvaluationStatus"),
         n.alias("EvaluationCount"), F.col("_avg").alias("AverageScore"),
@@ -63,7 +69,7 @@ def winners(contests: DataFrame, entries: DataFrame, scores: DataFrame) -> DataF
 
 
 def judge_worklist(contests: DataFrame, entries: DataFrame, accounts: DataFrame,
-                   scores: DataFrame) -> DataFrame:
+                   scores: DataFrame, round_id: int | None = None, judge_user_id: int | None = None) -> DataFrame:
     """For each panel judge, round and entrant of the contest: the judge's score or Pending.
 
     The (seat x round) side is small per contest and is joined to the
@@ -74,6 +80,8 @@ def judge_worklist(contests: DataFrame, entries: DataFrame, accounts: DataFrame,
     seats = R.panel_seats(contests).select("Event_ID", "JudgeID").join(judges, "JudgeID", "left_semi") \
         .distinct()
     work = seats.join(R.rounds(contests).select("Event_ID", "RoundID"), "Event_ID", "inner")
+    if round_id is not None:
+        work = work.where(F.col("RoundID") == round_id)
     who = R.participant_owner(accounts).select(F.col("Participant_ID").alias("ParticipantID"),
                                                F.col("UserName").alias("Name"))
     eff = R.effective_scores(scores).select("JudgeID", "ParticipantID", "RoundID", "Score")

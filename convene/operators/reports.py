@@ -237,12 +237,16 @@ def _contest_revenue(entries: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def event_statistics(contests: DataFrame, entries: DataFrame, payments: DataFrame,
-                     scores: DataFrame) -> DataFrame:
+                     scores: DataFrame, event_id: int | None = None) -> DataFrame:
     """Per contest: distinct participants, payments received and mean judged score.
 
     The three figures are separate aggregates joined to the contest, so none
-    multiplies another; each is 0 when there is nothing to count.
+    multiplies another; each is 0 when there is nothing to count. With
+    ``event_id`` only that contest is computed (its filter reaches every scan).
     """
+    if event_id is not None:
+        contests = contests.where(F.col("Event_ID") == event_id)
+        entries = entries.where(F.col("EventID") == event_id)
     people = entries.where(F.col("ParticipantID").isNotNull()).groupBy(
         F.col("EventID").alias("Event_ID")
     ).agg(_count_distinct("ParticipantID", "TotalParticipants"))

@@ -308,3 +308,25 @@ def test_register_parties_all_or_nothing(spark):
     got = {r.seq: r.Decision for r in parties.register_parties(reqs, contests, held, accounts).collect()}
     assert got == {1: "full", 2: "admitted", 3: "admitted", 4: "duplicate", 5: "already_registered",
                    6: "unknown_event"}
+
+
+def test_optional_filters_narrow_the_listing(spark, sf001):
+    from convene.sources import Tables
+
+    t = Tables(spark, sf001)
+    full = judging.round_scores(t.contests, t.entries, t.accounts, t.scores)
+    rid = full.select("RoundID").first().RoundID
+    one = judging.round_scores(t.contests, t.entries, t.accounts, t.scores, round_id=rid)
+    assert sorted(one.collect()) == sorted(full.where(F.col("RoundID") == rid).collect())
+    stats = reports.event_statistics(t.contests, t.entries, t.payments, t.scores)
+    single = reports.event_statistics(t.contests, t.entries, t.payments, t.scores, event_id=1)
+    assert single.collect() == stats.where("Event_ID = 1").collect()
+    staff = catalog.event_catalog(t.contests, t.categories, role="Event Organizer")
+    assert {r.Audience for r in staff.collect()} == {"staff"}
+    public = catalog.event_catalog(t.contests, t.categories, role="Judge").collect()
+    assert {r.Audience for r in public} == {"public"} and all(r.Rules is None for r in public)
+    panel = catalog.judge_panel(t.contests, t.accounts, event_id=1).collect()
+    assert panel and all(r.Event_ID == 1 for r in panel)
+    work = judging.judge_worklist(t.contests, t.entries, t.accounts, t.scores, round_id=rid)
+    assert sorted(work.collect()) == sorted(
+        judging.judge_worklist(t.contests, t.entries, t.accounts, t.scores).where(F.col("RoundID") == rid).collect())
