@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from convene.functions import ordered_position, running_total
 from convene.operators import records as R
 from convene.operators.records import contest_caps
+from convene.session import checkpoint_root
 
 PARTY_SCHEMA = ("seq long, EventID long, TeamName string, Leader string, Members array<string>, "
                 "Amount decimal(10,2), PaymentType string")
@@ -90,8 +91,15 @@ def _pre_decisions(parties: DataFrame, contests: DataFrame, entries: DataFrame,
 
 
 def register_parties(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Decide every party request: (seq, EventID, PartySize, Decision)."""
-    staged = _pre_decisions(parties, contests, entries, accounts)
+    """Decide every party request: (seq, EventID, PartySize, Decision).
+
+    The compact pre-decision columns are written once with ``checkpoint()``;
+    the capacity steps read that copy instead of re-deriving it per branch.
+    """
+    staged = _pre_decisions(parties, contests, entries, accounts).select(
+        "seq", "EventID", "PartySize", "MaxParticipants", "_pre")
+    checkpoint_root(staged.sparkSession)
+    staged = staged.checkpoint(eager=True)
     out_cols = ["seq", "EventID", "PartySize", "Decision"]
     early = staged.where(F.col("_pre").isNotNull() | F.col("MaxParticipants").isNull()).select(
         "seq", "EventID", "PartySize", F.coalesce("_pre", F.lit("admitted")).alias("Decision"))
