@@ -1,7 +1,7 @@
 """convene: Spark jobs for running conventions and contests.
 
 Reports, joins, business rules, integrity audits and live feeds over the
-tables of an event-operations application (contests, entries, payments,
+tables of an event-operations system (contests, entries, payments,
 venues, lodging, sponsorship, judging), expressed as DataFrame plans so that
 Catalyst and AQE choose the physical strategy.
 """

@@ -1,4 +1,4 @@
-"""Listings and rosters: the joins behind the application's pages.
+"""Listings and rosters: the joins behind the operations pages.
 
 Dimension lookups that must yield one owner per id go through
 :mod:`convene.operators.records`, which settles the owner with a partial

@@ -24,8 +24,8 @@ def event_report(contests: DataFrame, entries: DataFrame, categories: DataFrame,
                  as_of: str) -> DataFrame:
     """Per contest: category, entries, list-fee revenue, billed revenue and status.
 
-    ``Revenue`` reproduces the application's report, which sums the fee over a
-    left join and so charges one fee to a contest without entries:
+    ``Revenue`` is the list-fee figure of the contest report, which sums the
+    fee over a left join and so charges one fee to a contest without entries:
     ``fee * greatest(n, 1)``. ``BilledRevenue`` is the plain ``fee * n``.
     """
     counts = entries.groupBy(F.col("EventID").alias("Event_ID")).agg(
@@ -154,8 +154,8 @@ def financial_report(contests: DataFrame, contracts: DataFrame, packages: DataFr
                      rooms: DataFrame) -> DataFrame:
     """Three revenue lines (contest fees, paid sponsorship, occupied rooms) with shares.
 
-    As in the application, each contest's fee counts once and each occupied
-    room's price once, whatever the entries or nights.
+    Each contest's fee counts once and each occupied room's price once,
+    whatever the entries or nights: the lines are list prices, not cash.
     """
     zero = F.lit(0).cast("decimal(20,2)")
     fees = contests.agg(F.coalesce(money_sum("RegistrationFee"), zero).alias("Amount"))
@@ -192,7 +192,7 @@ def occupancy_summary(rooms: DataFrame) -> DataFrame:
 def university_demographics(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     """Per stored university value: participant-entry rows, contests and people.
 
-    ``ParticipantCount`` reproduces the application's count of joined rows: a
+    ``ParticipantCount`` is the report's count of joined rows: a
     person with three entries counts three, one with none counts one.
     ``DistinctParticipants`` is the head count. A stored null is shown as
     'Unknown', which may collide with a stored literal 'Unknown'; the raw value
@@ -557,8 +557,8 @@ def lodging_demand(contests: DataFrame, entries: DataFrame, lodging: DataFrame)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
-# stating what each report returns, in the join-then-aggregate shape of the
-# original application. Tests compare the DataFrame plans above with it.
+# stating what each report returns, written join-then-aggregate so that it
+# checks the aggregate-first plans above. Tests compare the two.
 
 EVENT_REPORT_SQL = """
 SELECT c.Event_ID, c.EventName, c.EventDateTime, cat.CategoryName,

@@ -24,7 +24,7 @@ def _any(conds):
 def search_users(accounts: DataFrame, term: str, role_id: int | None = None) -> DataFrame:
     """Accounts with a known role whose name, e-mail or phone matches ``%term%``.
 
-    As in the application, ``%`` and ``_`` inside the term act as wildcards.
+    ``%`` and ``_`` inside the term act as wildcards, as users of the search expect.
     """
     pattern = "%" + term.lower() + "%"
     known = F.col("RoleID").between(1, 5)

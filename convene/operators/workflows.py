@@ -1,6 +1,6 @@
 """Request workflows replayed in bulk: admissions, role approvals, sponsor onboarding.
 
-The application decides one request at a time inside a transaction. Here a
+Requests arrive one at a time, each decided inside a transaction. Here a
 whole table of requests is decided at once. Where a decision depends on
 earlier decisions, the dependency is resolved with aggregates (first request
 per key, first claimant per name) or with skew-safe positions

@@ -1,6 +1,6 @@
 """The reporting job: every report section written as JSON records.
 
-Sections are grouped the way the application answers its report requests:
+Sections are grouped as the report pages request them:
 contests (with category participation), money (with sponsor details),
 venues (with bookings), lodging (occupancy with the room list) and people
 (university demographics with daily registrations).
