@@ -103,11 +103,17 @@ def _allocate_pool(pdf: pd.DataFrame) -> pd.DataFrame:
     size = np.array([len(queues[k]) for k in keys], dtype=np.int64)
     fill_order = sorted(range(len(keys)), key=lambda i: (-cap_arr[i], -price_arr[i]))
     out_acc, out_room, out_dec = [], [], []
+
+    def emit(acc_id, room, decision):
+        out_acc.append(acc_id)
+        out_room.append(room)
+        out_dec.append(decision)
+
     for acc_id, n, budget in zip(reqs["AccommodationID"], reqs["NumberOfPeople"], reqs["Budget"]):
         n = int(n)
         live = (price_arr <= float(budget)) & (head < size)
         if not live.any():
-            out_acc.append(acc_id); out_room.append(None); out_dec.append("no_room_in_budget")
+            emit(acc_id, None, "no_room_in_budget")
             continue
         fit = live & (cap_arr >= n)
         if fit.any():
@@ -118,20 +124,20 @@ def _allocate_pool(pdf: pd.DataFrame) -> pd.DataFrame:
                 if best_room is None or rid < best_room:
                     best, best_room = i, rid
             head[best] += 1
-            out_acc.append(acc_id); out_room.append(best_room); out_dec.append("allocated")
+            emit(acc_id, best_room, "allocated")
             continue
         room_cap = np.where(live & (cap_arr > 0), cap_arr * (size - head), 0).sum()
         if room_cap < n:
-            out_acc.append(acc_id); out_room.append(None); out_dec.append("not_enough_capacity")
+            emit(acc_id, None, "not_enough_capacity")
             continue
         total = 0
         for i in fill_order:
-            if total >= n:
-                break
-            while live[i] and head[i] < size[i] and total < n:
-                out_acc.append(acc_id); out_room.append(queues[keys[i]][head[i]]); out_dec.append("allocated")
+            while total < n and live[i] and head[i] < size[i]:
+                emit(acc_id, queues[keys[i]][head[i]], "allocated")
                 head[i] += 1
                 total += int(cap_arr[i])
+            if total >= n:
+                break
     return pd.DataFrame({"AccommodationID": pd.array(out_acc, dtype="Int64"),
                          "RoomID": pd.array(out_room, dtype="Int64"), "Decision": out_dec})
 

@@ -556,6 +556,61 @@ def lodging_demand(contests: DataFrame, entries: DataFrame, lodging: DataFrame)
     )
 
 
+
+def payment_reconciliation(contests: DataFrame, entries: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per paying party (a team within a contest, or a solo entry): fee due against money received.
+
+    A team pays once for all its members, so amounts are compared per party:
+    Expected is the contest fee times the members, Received the sum of
+    distinct payments on any of the party's entries. Status is 'free',
+    'unpaid', 'under', 'over' or 'settled'. Payments are summed per entry
+    before the party aggregate, so no join multiplies them.
+    """
+    party = F.when(F.col("TeamID").isNotNull(), F.concat(F.lit("t"), F.col("TeamID").cast("string"))) \
+        .otherwise(F.concat(F.lit("r"), F.col("RegistrationID").cast("string")))
+    paid = R.distinct_payments(payments).where(F.col("RegistrationID").isNotNull()).groupBy("RegistrationID") \
+        .agg(F.sum("Amount").alias("_paid"))
+    per_entry = entries.select("RegistrationID", "EventID", "TeamID", party.alias("_party")) \
+        .join(paid, "RegistrationID", "left")
+    parties = per_entry.groupBy("EventID", "_party").agg(
+        F.min("TeamID").alias("TeamID"), F.min("RegistrationID").alias("LeadRegistrationID"),
+        F.count(F.lit(1)).alias("Members"), money_sum("_paid").alias("_received"),
+    )
+    fees = contests.groupBy(F.col("Event_ID").alias("EventID")).agg(F.min("RegistrationFee").alias("Fee"))
+    zero = F.lit(0).cast("decimal(20,2)")
+    out = parties.join(fees, "EventID", "inner").select(
+        "EventID", "TeamID", "LeadRegistrationID", "Members", "Fee",
+        (F.coalesce(F.col("Fee"), F.lit(0).cast("decimal(10,2)")) * F.col("Members")).cast("decimal(20,2)")
+        .alias("Expected"),
+        F.coalesce(F.col("_received"), zero).alias("Received"),
+    )
+    diff = (F.col("Received") - F.col("Expected")).cast("decimal(21,2)")
+    return out.withColumn("Difference", diff).withColumn(
+        "Status",
+        F.when((F.col("Expected") == 0) & (F.col("Received") == 0), "free")
+        .when(F.col("Received") == 0, "unpaid")
+        .when(F.col("Received") < F.col("Expected"), "under")
+        .when(F.col("Received") > F.col("Expected"), "over")
+        .otherwise("settled"),
+    )
+
+
+def daily_receipts(payments: DataFrame) -> DataFrame:
+    """Money received per calendar day of PaymentDate, split by what it pays for (replays once)."""
+    p = R.distinct_payments(payments)
+    reg = F.col("RegistrationID").isNotNull()
+    con = F.col("RegistrationID").isNull() & F.col("ContractID").isNotNull()
+    none = F.col("RegistrationID").isNull() & F.col("ContractID").isNull()
+    zero = F.lit(0).cast("decimal(20,2)")
+    return p.groupBy(F.to_date("PaymentDate").alias("Day")).agg(
+        F.count(F.lit(1)).alias("Payments"),
+        F.coalesce(money_sum(F.when(reg, F.col("Amount"))), zero).alias("RegistrationAmount"),
+        F.coalesce(money_sum(F.when(con, F.col("Amount"))), zero).alias("SponsorshipAmount"),
+        F.coalesce(money_sum(F.when(none, F.col("Amount"))), zero).alias("UnlinkedAmount"),
+        F.coalesce(money_sum("Amount"), zero).alias("TotalAmount"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each report returns, written join-then-aggregate so that it
 # checks the aggregate-first plans above. Tests compare the two.
@@ -751,3 +806,36 @@ LEFT JOIN (SELECT l.Event_ID, lg.* FROM l JOIN lodging lg ON lg.RegistrationID =
   ON x.Event_ID = c.Event_ID
 GROUP BY c.Event_ID
 """
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH paid AS (SELECT RegistrationID, SUM(Amount) AS paid
+              FROM (SELECT DISTINCT Payment_ID, Amount, RegistrationID FROM payments) WHERE RegistrationID IS NOT NULL
+              GROUP BY 1),
+e AS (SELECT e.*, CASE WHEN TeamID IS NOT NULL THEN 't' || TeamID ELSE 'r' || RegistrationID END AS party FROM entries e),
+fees AS (SELECT Event_ID, min(RegistrationFee) AS Fee FROM contests GROUP BY 1),
+parties AS (SELECT e.EventID, e.party, min(e.TeamID) AS TeamID, min(e.RegistrationID) AS LeadRegistrationID,
+                   COUNT(*) AS Members, SUM(paid.paid) AS received
+            FROM e LEFT JOIN paid ON paid.RegistrationID = e.RegistrationID GROUP BY 1, 2)
+SELECT p.EventID, p.TeamID, p.LeadRegistrationID, p.Members, f.Fee,
+       CAST(COALESCE(f.Fee, 0) * p.Members AS DECIMAL(20,2)) AS Expected,
+       CAST(COALESCE(p.received, 0) AS DECIMAL(20,2)) AS Received,
+       CAST(COALESCE(p.received, 0) - COALESCE(f.Fee, 0) * p.Members AS DECIMAL(21,2)) AS Difference,
+       CASE WHEN COALESCE(f.Fee, 0) * p.Members = 0 AND COALESCE(p.received, 0) = 0 THEN 'free'
+            WHEN COALESCE(p.received, 0) = 0 THEN 'unpaid'
+            WHEN COALESCE(p.received, 0) < COALESCE(f.Fee, 0) * p.Members THEN 'under'
+            WHEN COALESCE(p.received, 0) > COALESCE(f.Fee, 0) * p.Members THEN 'over'
+            ELSE 'settled' END AS Status
+FROM parties p JOIN fees f ON f.Event_ID = p.EventID
+"""
+
+DAILY_RECEIPTS_SQL = """
+WITH p AS (SELECT DISTINCT Payment_ID, Amount, PaymentDate, RegistrationID, ContractID FROM payments)
+SELECT CAST(PaymentDate AS DATE) AS Day, COUNT(*) AS Payments,
+       CAST(COALESCE(SUM(Amount) FILTER (WHERE RegistrationID IS NOT NULL), 0) AS DECIMAL(20,2)) AS RegistrationAmount,
+       CAST(COALESCE(SUM(Amount) FILTER (WHERE RegistrationID IS NULL AND ContractID IS NOT NULL), 0) AS DECIMAL(20,2))
+         AS SponsorshipAmount,
+       CAST(COALESCE(SUM(Amount) FILTER (WHERE RegistrationID IS NULL AND ContractID IS NULL), 0) AS DECIMAL(20,2))
+         AS UnlinkedAmount,
+       CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(20,2)) AS TotalAmount
+FROM p GROUP BY 1
+"""

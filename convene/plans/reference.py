@@ -24,6 +24,8 @@ REFERENCE_SQL = {
     "sponsor_balances": reports.SPONSOR_BALANCES_SQL,
     "judge_load": reports.JUDGE_LOAD_SQL,
     "lodging_demand": reports.LODGING_DEMAND_SQL,
+    "payment_reconciliation": reports.PAYMENT_RECONCILIATION_SQL,
+    "daily_receipts": reports.DAILY_RECEIPTS_SQL,
     "event_participants": catalog.EVENT_PARTICIPANTS_SQL,
     "registrations_overview": catalog.REGISTRATIONS_OVERVIEW_SQL,
     "pending_arrivals": catalog.PENDING_ARRIVALS_SQL,

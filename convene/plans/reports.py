@@ -104,3 +104,12 @@ def judge_load(spark: SparkSession, root: str) -> DataFrame:
 def lodging_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return A.lodging_demand(t.contests, t.entries, t.lodging)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.payment_reconciliation(t.contests, t.entries, t.payments)
+
+
+def daily_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_receipts(Tables(spark, root).payments)
