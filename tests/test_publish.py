@@ -59,3 +59,58 @@ def test_daily_reminders_replace_their_day(spark, sf001, scratch):
     first = publish.daily_reminders(spark, sf001, scratch, day).count()
     publish.daily_reminders(spark, sf001, scratch, day)
     assert spark.read.parquet(scratch).where(f"day = '{day}'").count() == first
+
+
+def test_settlement_appends_payments_and_updates_contracts(spark, sf001, scratch):
+    d = publish.settle_contracts(spark, sf001, scratch)
+    pays = _read(spark, f"{scratch}/payments")
+    stored = spark.read.parquet(f"{sf001}/payments.parquet")
+    assert pays.count() == stored.count() + d.count()
+    assert pays.select("Payment_ID").distinct().count() == stored.select("Payment_ID").distinct().count() + d.count()
+    contracts = _read(spark, f"{scratch}/contracts")
+    settled = [r.ContractID for r in d.collect()]
+    rows = contracts.where(F.col("ContractID").isin(settled)).collect()
+    assert rows and all(r.PaymentStatus == "Paid" and r.ContractStatus == "Signed" for r in rows)
+
+
+def test_payment_propagation_writes_paid_statuses(spark, sf001, scratch):
+    d = publish.payment_propagation(spark, sf001, scratch)
+    entries = _read(spark, f"{scratch}/entries")
+    marked = [r.RecordID for r in d.where("TableName = 'entries'").collect()]
+    assert entries.where(F.col("RegistrationID").isin(marked)).where("PaymentStatus <> 'Paid'").count() == 0
+    assert entries.count() == spark.read.parquet(f"{sf001}/entries.parquet").count()
+
+
+def test_onboarding_opens_contracts_and_sets_roles(spark, sf001, scratch):
+    d = publish.onboard_sponsors(spark, sf001, scratch)
+    ok = d.where("Decision = 'onboarded'")
+    contracts = _read(spark, f"{scratch}/contracts")
+    stored = spark.read.parquet(f"{sf001}/contracts.parquet").count()
+    assert contracts.count() == stored + ok.count()
+    accounts = spark.read.schema(TABLES["accounts"]).parquet(f"{scratch}/accounts")
+    users = [r.UserID for r in ok.collect()]
+    got = accounts.where(F.col("UserID").isin(users)).collect()
+    assert got and all(r.RoleID == 4 and r.sponsor is not None for r in got)
+
+
+def test_venue_jobs(spark, sf001, scratch):
+    d = publish.cancel_bookings(spark, sf001, f"{scratch}/c")
+    kept = _read(spark, f"{scratch}/c/bookings")
+    assert kept.count() == spark.read.parquet(f"{sf001}/bookings.parquet").count() - d.count()
+    freed = [r.VenueID for r in d.where("VenueFreed").collect()]
+    venues = _read(spark, f"{scratch}/c/venues")
+    assert venues.where(F.col("Venue_ID").isin(freed)).where("Status <> 'Available'").count() == 0
+    r = publish.refresh_venue_status(spark, sf001, f"{scratch}/r")
+    got = {x.Venue_ID: x.Status for x in _read(spark, f"{scratch}/r/venues").collect()}
+    assert got == {x.Venue_ID: x.NewStatus for x in r.collect()}
+
+
+def test_round_and_evaluation_tables(spark, sf001, scratch):
+    g = publish.generate_rounds(spark, sf001, f"{scratch}/g")
+    rounds = _read(spark, f"{scratch}/g/rounds")
+    assert rounds.count() == rounds.select("RoundID").distinct().count()
+    assert rounds.join(g.select("RoundID"), "RoundID", "left_semi").count() == g.count()
+    e = publish.record_evaluations(spark, sf001, f"{scratch}/e")
+    assert _read(spark, f"{scratch}/e/evaluations").count() == e.count()
+    keys = _read(spark, f"{scratch}/e/evaluations").select("JudgeID", "ParticipantID", "RoundID")
+    assert keys.count() == keys.distinct().count()
