@@ -191,10 +191,8 @@ def generate_rounds(contests: DataFrame, n: int) -> DataFrame:
     without numbering rows on one task.
     """
     if n < 1:
-        return contests.select(
-            "Event_ID", F.lit(None).cast("int").alias("RoundNumber"),
-            F.lit(None).cast("string").alias("RoundName"), F.lit(None).cast("long").alias("RoundID"),
-        ).limit(0)
+        return contests.sparkSession.createDataFrame(
+            [], "Event_ID long, RoundNumber int, RoundName string, RoundID long")
     bounds = contests.agg(
         F.coalesce(F.max(F.array_max("rounds.RoundID")), F.lit(0)).cast("long").alias("_maxr"),
         F.min("Event_ID").alias("_mine"),

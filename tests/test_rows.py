@@ -38,10 +38,9 @@ def test_update_transition_upsert_insert(spark):
     moved, no = rows.transition(v, reqs, "Venue_ID", "Status", [("Available", "Booked")])
     assert {r.Venue_ID: r.Status for r in moved.collect()}[1] == "Booked"
     assert [r.Venue_ID for r in no.collect()] == [3]
-    new = v.limit(0).withColumn("seq", F.lit(0).cast("long")).unionByName(
-        spark.createDataFrame([(3, "Dome", None, 40, "Available", 1), (3, "Dome 2", None, 50, "Available", 2),
-                               (7, "Tent", None, 10, "Available", 1)],
-                              "Venue_ID long, VenueName string, Location string, Capacity int, Status string, seq long"))
+    new = spark.createDataFrame([(3, "Dome", None, 40, "Available", 1), (3, "Dome 2", None, 50, "Available", 2),
+                                 (7, "Tent", None, 10, "Available", 1)],
+                                "Venue_ID long, VenueName string, Location string, Capacity int, Status string, seq long")
     up = {r.Venue_ID: r.VenueName for r in rows.upsert(v, new, "Venue_ID").collect()}
     assert up[3] == "Dome 2" and up[7] == "Tent" and len(up) == 4
     ins, refused = rows.insert_if_absent(v, new, ["Venue_ID"])
