@@ -544,3 +544,83 @@ FROM contracts k JOIN owner o ON o.Sponsor_ID = k.SponsorID JOIN accounts a ON a
 JOIN packages p ON p.PackageID = k.PackageID
 ORDER BY k.ContractID LIMIT 10
 """
+
+ACCOMMODATION_OVERVIEW_SQL = """
+WITH """ + _OWNER_CTE + """
+SELECT l.AccommodationID, l.AccommodationStatus, l.NumberOfPeople, l.Budget, l.RegistrationID, c.EventName,
+       g.UserName AS GuestName, s.AllocationID, s.RoomID, r.RoomNumber, s.CheckInDate, s.CheckOutDate
+FROM lodging l
+JOIN entries e ON e.RegistrationID = l.RegistrationID
+JOIN contests c ON c.Event_ID = e.EventID
+JOIN guest g ON g.Participant_ID = e.ParticipantID
+LEFT JOIN LATERAL (SELECT UNNEST(CASE WHEN len(l.stays) = 0 THEN [NULL] ELSE l.stays END, recursive := true)) s ON true
+LEFT JOIN rooms r ON r.RoomID = s.RoomID
+"""
+
+GUEST_STAYS_SQL = """
+WITH """ + _OWNER_CTE + """,
+firsts AS (SELECT AccommodationID, list_sort(list_filter(stays, lambda x: x.AllocationID IS NOT NULL))[1] AS f FROM lodging)
+SELECT l.AccommodationID, g.UserID, l.AccommodationStatus, c.EventName,
+       CASE WHEN lower(trim(l.AccommodationStatus)) = 'allocated' AND f.f IS NOT NULL
+            THEN {'RoomID': f.f.RoomID, 'RoomNumber': r.RoomNumber, 'CheckInDate': f.f.CheckInDate,
+                  'CheckOutDate': f.f.CheckOutDate} END AS RoomDetails,
+       f.f.checkin.Status AS CheckinStatus
+FROM lodging l
+JOIN firsts f ON f.AccommodationID = l.AccommodationID
+JOIN entries e ON e.RegistrationID = l.RegistrationID
+JOIN contests c ON c.Event_ID = e.EventID
+JOIN guest g ON g.Participant_ID = e.ParticipantID
+LEFT JOIN rooms r ON r.RoomID = f.f.RoomID
+"""
+
+_SPONSOR_OWNER_CTE = """sowner AS (SELECT sponsor.Sponsor_ID AS sid, min(UserID) AS UserID FROM accounts
+            WHERE sponsor IS NOT NULL GROUP BY 1),
+company AS (SELECT o.sid, a.sponsor.CompanyName AS CompanyName FROM sowner o JOIN accounts a ON a.UserID = o.UserID)"""
+
+SPONSORSHIP_SUMMARY_SQL = """
+WITH """ + _SPONSOR_OWNER_CTE + """,
+pay AS (SELECT DISTINCT Payment_ID, Amount, PaymentDate, ContractID FROM payments WHERE ContractID IS NOT NULL)
+SELECT k.ContractID, co.CompanyName, p.PackageName, p.PackageCost, k.ContractStatus, pay.Payment_ID,
+       pay.Amount AS PaymentAmount, pay.PaymentDate
+FROM contracts k JOIN company co ON co.sid = k.SponsorID JOIN packages p ON p.PackageID = k.PackageID
+LEFT JOIN pay ON pay.ContractID = k.ContractID
+"""
+
+SPONSOR_PAYMENTS_SQL = """
+WITH """ + _SPONSOR_OWNER_CTE + """,
+pay AS (SELECT DISTINCT Payment_ID, Amount, PaymentDate, PaymentType, ContractID FROM payments
+        WHERE ContractID IS NOT NULL)
+SELECT pay.Payment_ID, pay.Amount, pay.PaymentDate, pay.PaymentType, pay.ContractID, co.CompanyName, p.PackageName
+FROM pay JOIN contracts k ON k.ContractID = pay.ContractID JOIN company co ON co.sid = k.SponsorID
+JOIN packages p ON p.PackageID = k.PackageID
+"""
+
+UNASSIGNED_JUDGES_SQL = """
+SELECT c.Event_ID, a.judge.JudgeID AS JudgeID, a.UserID, a.UserName AS JudgeName, a.judge.Expertise AS Expertise
+FROM contests c CROSS JOIN accounts a
+WHERE a.judge IS NOT NULL
+  AND NOT list_contains(list_transform(c.panel, lambda x: x.JudgeID), a.judge.JudgeID)
+"""
+
+EVENT_CATALOG_SQL = """
+SELECT c.Event_ID, a.Audience, c.EventName, c.EventDescription, c.EventDateTime, c.RegistrationFee, c.CategoryID,
+       cat.CategoryName,
+       CASE WHEN a.Audience = 'staff' THEN c.Rules END AS Rules,
+       CASE WHEN a.Audience = 'staff' THEN c.MaxParticipants END AS MaxParticipants
+FROM contests c CROSS JOIN (VALUES ('staff'), ('public')) a(Audience)
+LEFT JOIN categories cat ON cat.CategoryID = c.CategoryID
+"""
+
+RECORD_OWNERS_SQL = """
+WITH p AS (SELECT participant.Participant_ID AS pid, UserID FROM accounts WHERE participant IS NOT NULL),
+eo AS (SELECT DISTINCT e.RegistrationID, p.UserID FROM entries e JOIN p ON p.pid = e.ParticipantID),
+lo AS (SELECT DISTINCT l.AccommodationID, eo.UserID FROM lodging l JOIN eo ON eo.RegistrationID = l.RegistrationID),
+so AS (SELECT DISTINCT s.AllocationID, lo.UserID
+       FROM (SELECT AccommodationID, UNNEST(stays).AllocationID AS AllocationID FROM lodging) s
+       JOIN lo ON lo.AccommodationID = s.AccommodationID),
+ko AS (SELECT DISTINCT k.ContractID, a.UserID FROM contracts k JOIN accounts a ON a.sponsor.Sponsor_ID = k.SponsorID)
+SELECT 'entry' AS Kind, RegistrationID AS RecordID, UserID FROM eo
+UNION SELECT 'lodging', AccommodationID, UserID FROM lo
+UNION SELECT 'stay', AllocationID, UserID FROM so
+UNION SELECT 'contract', ContractID, UserID FROM ko
+"""

@@ -839,3 +839,61 @@ SELECT CAST(PaymentDate AS DATE) AS Day, COUNT(*) AS Payments,
        CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(20,2)) AS TotalAmount
 FROM p GROUP BY 1
 """
+
+ROOM_REPORT_SQL = """
+WITH s AS (SELECT l.AccommodationID, l.NumberOfPeople, l.RegistrationID, UNNEST(l.stays) AS s FROM lodging l),
+cur AS (SELECT * FROM s WHERE lower(trim(s.s.checkin.Status)) = 'checked in' AND s.s.RoomID IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY s.s.RoomID
+                                   ORDER BY s.s.checkin.ActualCheckinDate DESC NULLS LAST, s.s.AllocationID) = 1),
+owner AS (SELECT participant.Participant_ID AS pid, min(UserID) AS UserID FROM accounts
+          WHERE participant IS NOT NULL GROUP BY 1),
+guest AS (SELECT e.RegistrationID, min(a.UserName) AS UserName FROM entries e JOIN owner o ON o.pid = e.ParticipantID
+          JOIN accounts a ON a.UserID = o.UserID GROUP BY 1)
+SELECT r.RoomID, r.RoomNumber, r.Capacity, r.Price, r.AvailabilityStatus, g.UserName AS CurrentGuest,
+       cur.s.CheckInDate AS CheckInDate, cur.s.CheckOutDate AS CheckOutDate, cur.NumberOfPeople AS Occupants
+FROM rooms r LEFT JOIN cur ON cur.s.RoomID = r.RoomID LEFT JOIN guest g ON g.RegistrationID = cur.RegistrationID
+"""
+
+CONTEST_SCORECARD_SQL = """
+WITH r AS (SELECT Event_ID, UNNEST(rounds).RoundID AS RoundID FROM contests),
+links AS (SELECT DISTINCT EventID AS Event_ID, RegistrationID FROM entries),
+pay AS (SELECT DISTINCT Payment_ID, Amount, RegistrationID FROM payments),
+nights AS (SELECT l.RegistrationID, COUNT(*) AS req,
+                  SUM(COALESCE(list_sum(list_transform(l.stays, lambda x: CASE WHEN x.CheckOutDate - x.CheckInDate > 0
+                      THEN x.CheckOutDate - x.CheckInDate ELSE 0 END)), 0)) AS n
+           FROM lodging l GROUP BY 1)
+SELECT c.Event_ID,
+  (SELECT COUNT(*) FROM entries e WHERE e.EventID = c.Event_ID) AS Entries,
+  (SELECT COUNT(DISTINCT e.ParticipantID) FROM entries e WHERE e.EventID = c.Event_ID) AS DistinctParticipants,
+  (SELECT COUNT(*) FROM entries e WHERE e.EventID = c.Event_ID AND lower(trim(e.PaymentStatus)) = 'paid') AS PaidEntries,
+  CAST(COALESCE((SELECT SUM(p.Amount) FROM pay p WHERE p.RegistrationID IN
+       (SELECT RegistrationID FROM links WHERE Event_ID = c.Event_ID)), 0) AS DECIMAL(20,2)) AS PaymentsReceived,
+  COALESCE((SELECT SUM(n.req) FROM nights n JOIN links k ON k.RegistrationID = n.RegistrationID
+            WHERE k.Event_ID = c.Event_ID), 0) AS LodgingRequests,
+  CAST(COALESCE((SELECT SUM(n.n) FROM nights n JOIN links k ON k.RegistrationID = n.RegistrationID
+            WHERE k.Event_ID = c.Event_ID), 0) AS BIGINT) AS RoomNights,
+  COALESCE((SELECT SUM((b.EndTime - b.StartTime) / 3600.0) FROM bookings b JOIN r ON r.RoundID = b.Event_RoundID
+            WHERE r.Event_ID = c.Event_ID), 0) AS BookedHours,
+  (SELECT COUNT(DISTINCT s.ParticipantID) FROM scores s JOIN r ON r.RoundID = s.RoundID
+   WHERE r.Event_ID = c.Event_ID AND s.TechnicalScore BETWEEN 0 AND 100 AND s.PresentationScore BETWEEN 0 AND 100
+     AND s.InnovationScore BETWEEN 0 AND 100) AS ScoredEntrants
+FROM contests c
+"""
+
+PARTICIPANT_ACTIVITY_SQL = """
+WITH eff AS (SELECT * FROM scores WHERE TechnicalScore BETWEEN 0 AND 100 AND PresentationScore BETWEEN 0 AND 100
+               AND InnovationScore BETWEEN 0 AND 100
+             QUALIFY row_number() OVER (PARTITION BY JudgeID, ParticipantID, RoundID
+                                        ORDER BY EvaluationDate DESC, EvaluationID DESC) = 1),
+p AS (SELECT UserID, participant.Participant_ID AS pid, participant.University AS University FROM accounts
+      WHERE participant IS NOT NULL)
+SELECT p.UserID, p.pid AS Participant_ID, p.University,
+  (SELECT COUNT(*) FROM entries e WHERE e.ParticipantID = p.pid) AS Entries,
+  (SELECT COUNT(DISTINCT e.EventID) FROM entries e WHERE e.ParticipantID = p.pid) AS DistinctContests,
+  (SELECT COUNT(*) FROM entries e WHERE e.ParticipantID = p.pid AND lower(trim(e.PaymentStatus)) = 'paid') AS PaidEntries,
+  (SELECT COUNT(*) FROM lodging l WHERE l.RegistrationID IN
+     (SELECT e.RegistrationID FROM entries e WHERE e.ParticipantID = p.pid)) AS LodgingRequests,
+  (SELECT COUNT(*) FROM eff WHERE eff.ParticipantID = p.pid) AS EvaluationCount,
+  (SELECT AVG(Score) FROM eff WHERE eff.ParticipantID = p.pid) AS MeanScore
+FROM p
+"""

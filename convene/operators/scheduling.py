@@ -301,3 +301,11 @@ SELECT b.ScheduleID, v.VenueName, COALESCE(r.EventName, 'Unknown') AS EventName,
        (b.EndTime - b.StartTime) / 3600.0 AS HoursBooked
 FROM bookings b JOIN venues v ON v.Venue_ID = b.VenueID LEFT JOIN r ON r.RoundID = b.Event_RoundID
 """
+
+MERGE_DUPLICATE_VENUES_SQL = """
+WITH v AS (SELECT Venue_ID, lower(trim(VenueName)) AS name FROM venues),
+s AS (SELECT name, min(Venue_ID) AS keep FROM v GROUP BY 1)
+SELECT v.Venue_ID AS OldVenueID, s.keep AS NewVenueID,
+       (SELECT COUNT(*) FROM bookings b WHERE b.VenueID = v.Venue_ID) AS MovedBookings
+FROM v JOIN s ON s.name = v.name WHERE v.Venue_ID <> s.keep
+"""

@@ -70,3 +70,15 @@ SEARCH_EVENTS_SQL = """
 SELECT Event_ID, EventName FROM contests
 WHERE contains(lower(EventName), 'cup') OR contains(lower(EventDescription), 'cup')
 """
+
+SEARCH_PAYMENTS_SQL = """
+WITH sowner AS (SELECT sponsor.Sponsor_ID AS sid, min(UserID) AS UserID FROM accounts WHERE sponsor IS NOT NULL
+                GROUP BY 1),
+rows AS (SELECT DISTINCT p.Payment_ID, p.ContractID, a.sponsor.CompanyName AS CompanyName, pk.PackageName, p.Amount
+         FROM (SELECT DISTINCT Payment_ID, Amount, ContractID FROM payments WHERE ContractID IS NOT NULL) p
+         JOIN contracts k ON k.ContractID = p.ContractID JOIN sowner o ON o.sid = k.SponsorID
+         JOIN accounts a ON a.UserID = o.UserID JOIN packages pk ON pk.PackageID = k.PackageID)
+SELECT * FROM rows
+WHERE contains(lower(CompanyName), '12') OR contains(lower(PackageName), '12')
+   OR contains(CAST(Payment_ID AS VARCHAR), '12') OR contains(CAST(ContractID AS VARCHAR), '12')
+"""

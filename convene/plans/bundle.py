@@ -40,7 +40,7 @@ def export_reports(spark: SparkSession, root: str, out: str, as_of: str = AS_OF)
     for (report, section), df in report_sections(Tables(spark, root), as_of).items():
         path = f"{out}/{report}/{section}"
         export_json(df, path)
-        written = spark.read.json(path).agg(F.count(F.lit(1)).alias("Rows")).select(
+        written = spark.read.text(path).agg(F.count(F.lit(1)).alias("Rows")).select(
             F.lit(report).alias("Report"), F.lit(section).alias("Section"), F.lit(path).alias("Path"), "Rows"
         )
         manifest = written if manifest is None else manifest.unionByName(written)

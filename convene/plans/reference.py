@@ -5,7 +5,7 @@ tests (and any caller) run them with DuckDB or Spark SQL over the same
 tables, registered as views under their table names.
 """
 
-from convene.operators import catalog, changes, judging, lodging, reports, scheduling, search, workflows
+from convene.operators import catalog, changes, integrity, judging, lodging, reports, scheduling, search, workflows
 
 REFERENCE_SQL = {
     "event_report": reports.EVENT_REPORT_SQL,
@@ -26,6 +26,9 @@ REFERENCE_SQL = {
     "lodging_demand": reports.LODGING_DEMAND_SQL,
     "payment_reconciliation": reports.PAYMENT_RECONCILIATION_SQL,
     "daily_receipts": reports.DAILY_RECEIPTS_SQL,
+    "room_report": reports.ROOM_REPORT_SQL,
+    "contest_scorecard": reports.CONTEST_SCORECARD_SQL,
+    "participant_activity": reports.PARTICIPANT_ACTIVITY_SQL,
     "event_participants": catalog.EVENT_PARTICIPANTS_SQL,
     "registrations_overview": catalog.REGISTRATIONS_OVERVIEW_SQL,
     "pending_arrivals": catalog.PENDING_ARRIVALS_SQL,
@@ -40,6 +43,18 @@ REFERENCE_SQL = {
     "judge_directory": catalog.JUDGE_DIRECTORY_SQL,
     "event_reminders": catalog.EVENT_REMINDERS_SQL,
     "sponsor_details": catalog.SPONSOR_DETAILS_SQL,
+    "accommodation_overview": catalog.ACCOMMODATION_OVERVIEW_SQL,
+    "guest_stays": catalog.GUEST_STAYS_SQL,
+    "sponsorship_summary": catalog.SPONSORSHIP_SUMMARY_SQL,
+    "sponsor_payments": catalog.SPONSOR_PAYMENTS_SQL,
+    "unassigned_judges": catalog.UNASSIGNED_JUDGES_SQL,
+    "event_catalog": catalog.EVENT_CATALOG_SQL,
+    "record_owners": catalog.RECORD_OWNERS_SQL,
+    "search_payments": search.SEARCH_PAYMENTS_SQL,
+    "merge_duplicate_venues": scheduling.MERGE_DUPLICATE_VENUES_SQL,
+    "deletable_records": integrity.DELETABLE_RECORDS_SQL,
+    "purge_old_contests": integrity.PURGE_OLD_CONTESTS_SQL,
+    "duplicate_keys": integrity.DUPLICATE_KEYS_SQL,
     "search_users": search.SEARCH_USERS_SQL,
     "search_events": search.SEARCH_EVENTS_SQL,
     "schedule_conflicts": scheduling.SCHEDULE_CONFLICTS_SQL,
