@@ -624,3 +624,14 @@ UNION SELECT 'lodging', AccommodationID, UserID FROM lo
 UNION SELECT 'stay', AllocationID, UserID FROM so
 UNION SELECT 'contract', ContractID, UserID FROM ko
 """
+
+REQUEST_QUEUE_SQL = """
+WITH q AS (SELECT a.UserID, a.UserName, a.Email, UNNEST(a.requests) AS q FROM accounts a)
+SELECT q.q.Kind AS Kind, q.q.RequestID AS RequestID, UserID, UserName, Email, q.q.RequestedRole AS RequestedRole,
+       q.q.PackageID AS PackageID, q.q.CompanyName AS CompanyName, COALESCE(q.q.Status, 'Pending') AS Status,
+       q.q.RequestTimestamp AS RequestTimestamp,
+       row_number() OVER (PARTITION BY q.q.Kind
+                          ORDER BY CASE WHEN q.q.Status IS NULL OR lower(trim(q.q.Status)) = 'pending' THEN 0 ELSE 1 END,
+                                   q.q.RequestTimestamp DESC NULLS LAST, q.q.RequestID, UserID) AS QueuePosition
+FROM q
+"""

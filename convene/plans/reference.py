@@ -55,6 +55,8 @@ REFERENCE_SQL = {
     "deletable_records": integrity.DELETABLE_RECORDS_SQL,
     "purge_old_contests": integrity.PURGE_OLD_CONTESTS_SQL,
     "duplicate_keys": integrity.DUPLICATE_KEYS_SQL,
+    "orphan_references": integrity.ORPHAN_REFERENCES_SQL,
+    "request_queue": catalog.REQUEST_QUEUE_SQL,
     "search_users": search.SEARCH_USERS_SQL,
     "search_events": search.SEARCH_EVENTS_SQL,
     "schedule_conflicts": scheduling.SCHEDULE_CONFLICTS_SQL,
