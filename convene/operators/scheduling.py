@@ -228,6 +228,25 @@ def venue_bookings(bookings: DataFrame, venues: DataFrame, contests: DataFrame)
     )
 
 
+
+def check_booking_requests(bookings: DataFrame, proposals: DataFrame, today: str) -> DataFrame:
+    """Judge proposed slots (seq, VenueID, ScheduleDate, StartTime, EndTime) against stored bookings.
+
+    Each proposal is checked alone, as the booking form checks it: 'past',
+    'bad_time' (end not after start), 'clash' (closed overlap with a stored
+    booking of the same venue and day, so back-to-back clashes), else 'free'.
+    """
+    clashing = booking_conflicts(bookings, proposals.select("seq", "VenueID", "ScheduleDate", "StartTime",
+                                                            "EndTime")).select("seq").withColumn("_clash", F.lit(True))
+    return proposals.join(clashing, "seq", "left").select(
+        "seq", "VenueID", "ScheduleDate", "StartTime", "EndTime",
+        F.when(F.col("ScheduleDate") < as_date(today), "past")
+        .when(F.col("EndTime") <= F.col("StartTime"), "bad_time")
+        .when(F.col("_clash").isNotNull(), "clash")
+        .otherwise("free").alias("Decision"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 SCHEDULE_CONFLICTS_SQL = """

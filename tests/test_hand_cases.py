@@ -330,3 +330,13 @@ def test_optional_filters_narrow_the_listing(spark, sf001):
     work = judging.judge_worklist(t.contests, t.entries, t.accounts, t.scores, round_id=rid)
     assert sorted(work.collect()) == sorted(
         judging.judge_worklist(t.contests, t.entries, t.accounts, t.scores).where(F.col("RoundID") == rid).collect())
+
+
+def test_booking_requests_against_stored(spark):
+    stored = bookings(spark, [(1, 10, 11)])
+    proposals = spark.createDataFrame([
+        (1, 1, d("2026-03-01"), hours(11), hours(12)), (2, 1, d("2026-03-01"), hours(12), hours(13)),
+        (3, 1, d("2025-03-01"), hours(9), hours(10)), (4, 1, d("2026-03-01"), hours(15), hours(14)),
+    ], "seq long, VenueID long, ScheduleDate date, StartTime int, EndTime int")
+    got = {r.seq: r.Decision for r in scheduling.check_booking_requests(stored, proposals, "2026-01-15").collect()}
+    assert got == {1: "clash", 2: "free", 3: "past", 4: "bad_time"}
