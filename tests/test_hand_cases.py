@@ -340,3 +340,12 @@ def test_booking_requests_against_stored(spark):
     ], "seq long, VenueID long, ScheduleDate date, StartTime int, EndTime int")
     got = {r.seq: r.Decision for r in scheduling.check_booking_requests(stored, proposals, "2026-01-15").collect()}
     assert got == {1: "clash", 2: "free", 3: "past", 4: "bad_time"}
+
+
+def test_command_line_lists_and_runs(spark, sf001, capsys):
+    from convene.__main__ import jobs, main
+
+    table = jobs()
+    assert "event_report" in table and "write_check_in" in table and not table["event_report"][1]
+    assert main(["run", "occupancy_summary", sf001]) == 0
+    assert "TotalRooms" in capsys.readouterr().out
