@@ -82,8 +82,9 @@ def payments_appended(payments: DataFrame, settled: DataFrame) -> DataFrame:
     return payments.unionByName(new)
 
 
-def _fresh(df_ids: DataFrame, col: str) -> DataFrame:
-    return df_ids.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("_top"))
+def _top(df_ids: DataFrame, col: str):
+    """The highest stored id as a scalar subquery (0 for an empty table)."""
+    return df_ids.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
 def lodging_checked_in(lodging: DataFrame, as_of: str) -> DataFrame:
@@ -93,7 +94,7 @@ def lodging_checked_in(lodging: DataFrame, as_of: str) -> DataFrame:
     unique allocation ids and the same on a rerun.
     """
     today = as_date(as_of)
-    top = _fresh(R.stays(lodging).select(F.col("checkin.CheckinID").alias("CheckinID")), "CheckinID")
+    top = _top(R.stays(lodging).select(F.col("checkin.CheckinID").alias("CheckinID")), "CheckinID")
     allocated = null_safe_bool(is_word("AccommodationStatus", "Allocated"))
 
     def update(s):
@@ -109,7 +110,7 @@ def lodging_checked_in(lodging: DataFrame, as_of: str) -> DataFrame:
         return F.when(allocated & due, s.withField("checkin", F.when(rec.isNull(), created).otherwise(moved))) \
             .otherwise(s)
 
-    out = lodging.crossJoin(F.broadcast(top))
+    out = lodging.withColumn("_top", top)
     return _replace(out, stays=F.transform("stays", update)).select(*lodging.columns)
 
 
@@ -141,10 +142,10 @@ def lodging_allocated(lodging: DataFrame, allocations: DataFrame) -> DataFrame:
     ``top + AccommodationID * 1000 + rank of the room in the request``.
     """
     got = allocations.where(F.col("Decision") == "allocated")
-    top = _fresh(R.stays(lodging).select("AllocationID"), "AllocationID")
-    new = got.crossJoin(F.broadcast(top)).groupBy("AccommodationID", "_top").agg(
+    top = _top(R.stays(lodging).select("AllocationID"), "AllocationID")
+    new = got.groupBy("AccommodationID").agg(
         F.array_sort(F.collect_list("RoomID")).alias("_rooms"))
-    new_stays = new.select("AccommodationID", F.transform("_rooms", lambda r, i: F.struct(
+    new_stays = new.withColumn("_top", top).select("AccommodationID", F.transform("_rooms", lambda r, i: F.struct(
         (F.col("_top") + F.col("AccommodationID") * 1000 + i + 1).alias("AllocationID"),
         r.alias("RoomID"), F.lit(None).cast("date").alias("CheckInDate"),
         F.lit(None).cast("date").alias("CheckOutDate"), F.lit(None).cast("timestamp_ntz").alias("AllocationTimestamp"),
@@ -175,14 +176,14 @@ def accounts_with_roles(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
         F.max((F.col("NewRoleID") == ROLE_ID["Judge"]).cast("int")).alias("_judge"),
         F.max((F.col("NewRoleID") == ROLE_ID["Sponsor"]).cast("int")).alias("_sponsor"),
     ).withColumnRenamed("UserID", "_u")
-    tops = accounts.agg(F.coalesce(F.max("judge.JudgeID"), F.lit(0)).alias("_tj"),
-                        F.coalesce(F.max("sponsor.Sponsor_ID"), F.lit(0)).alias("_ts"))
-    j = accounts.join(per_user, F.col("UserID") == F.col("_u"), "left").crossJoin(F.broadcast(tops))
+    top_judge = _top(accounts.select(F.col("judge.JudgeID").alias("JudgeID")), "JudgeID")
+    top_sponsor = _top(accounts.select(F.col("sponsor.Sponsor_ID").alias("Sponsor_ID")), "Sponsor_ID")
+    j = accounts.join(per_user, F.col("UserID") == F.col("_u"), "left")
     judge = F.when(F.col("judge").isNull() & (F.col("_judge") == 1), F.struct(
-        (F.col("_tj") + F.col("UserID")).alias("JudgeID"), F.lit("Not specified").alias("Expertise"))) \
+        (top_judge + F.col("UserID")).alias("JudgeID"), F.lit("Not specified").alias("Expertise"))) \
         .otherwise(F.col("judge"))
     sponsor = F.when(F.col("sponsor").isNull() & (F.col("_sponsor") == 1), F.struct(
-        (F.col("_ts") + F.col("UserID")).alias("Sponsor_ID"), F.lit("Not specified").alias("CompanyName"),
+        (top_sponsor + F.col("UserID")).alias("Sponsor_ID"), F.lit("Not specified").alias("CompanyName"),
         F.lit(None).cast("string").alias("Email"), F.lit(None).cast("string").alias("PhoneNo"))) \
         .otherwise(F.col("sponsor"))
     approved = F.coalesce(F.col("_approved"), F.array().cast("array<bigint>"))
@@ -203,11 +204,11 @@ def accounts_onboarded(accounts: DataFrame, onboarded: DataFrame) -> DataFrame:
         F.col("RequestTimestamp").isNotNull().alias("a"), F.col("RequestTimestamp").alias("b"),
         F.col("RequestID").alias("c"), "CompanyName", "CompanyEmail", "CompanyPhone")).alias("_w")) \
         .withColumnRenamed("UserID", "_u")
-    tops = accounts.agg(F.coalesce(F.max("sponsor.Sponsor_ID"), F.lit(0)).alias("_ts"))
-    j = accounts.join(last, F.col("UserID") == F.col("_u"), "left").crossJoin(F.broadcast(tops))
+    top_sponsor = _top(accounts.select(F.col("sponsor.Sponsor_ID").alias("Sponsor_ID")), "Sponsor_ID")
+    j = accounts.join(last, F.col("UserID") == F.col("_u"), "left")
     hit = F.col("_w").isNotNull()
     sponsor = F.when(hit, F.struct(
-        F.coalesce(F.col("sponsor.Sponsor_ID"), F.col("_ts") + F.col("UserID")).alias("Sponsor_ID"),
+        F.coalesce(F.col("sponsor.Sponsor_ID"), top_sponsor + F.col("UserID")).alias("Sponsor_ID"),
         F.col("_w.CompanyName").alias("CompanyName"), F.col("_w.CompanyEmail").alias("Email"),
         F.col("_w.CompanyPhone").alias("PhoneNo"))).otherwise(F.col("sponsor"))
     return _replace(j, RoleID=F.when(hit, F.lit(ROLE_ID["Sponsor"]).cast("long")).otherwise(F.col("RoleID")),
@@ -218,10 +219,10 @@ def contracts_opened(contracts: DataFrame, accounts: DataFrame, onboarded: DataF
     """Contracts with one Pending contract appended per onboarded request."""
     ok = onboarded.where(F.col("Decision") == "onboarded")
     owner = accounts.select("UserID", F.col("sponsor.Sponsor_ID").alias("_sid"))
-    tops = accounts.agg(F.coalesce(F.max("sponsor.Sponsor_ID"), F.lit(0)).alias("_ts"))
-    new = ok.join(owner, "UserID", "left").crossJoin(F.broadcast(tops)).select(
+    top_sponsor = _top(accounts.select(F.col("sponsor.Sponsor_ID").alias("Sponsor_ID")), "Sponsor_ID")
+    new = ok.join(owner, "UserID", "left").select(
         "ContractID", "ContractDate", "ContractStatus", "PaymentStatus",
-        F.coalesce(F.col("_sid"), F.col("_ts") + F.col("UserID")).alias("SponsorID"), "PackageID")
+        F.coalesce(F.col("_sid"), top_sponsor + F.col("UserID")).alias("SponsorID"), "PackageID")
     return contracts.unionByName(new)
 
 

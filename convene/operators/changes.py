@@ -94,12 +94,9 @@ def dedupe_lodging_requests(lodging: DataFrame) -> DataFrame:
 
 def _fresh_ids(df: DataFrame, key: str, taken: DataFrame, taken_col: str, out: str) -> DataFrame:
     """``out`` = highest taken id + (key - lowest key + 1): unique and repeatable for unique keys."""
-    bounds = taken.agg(F.coalesce(F.max(taken_col), F.lit(0)).cast("long").alias("_top")).crossJoin(
-        df.agg(F.min(key).alias("_low"))
-    )
-    return df.crossJoin(F.broadcast(bounds)).withColumn(
-        out, (F.col("_top") + F.col(key) - F.col("_low") + 1).cast("long")
-    ).drop("_top", "_low")
+    top = taken.agg(F.coalesce(F.max(taken_col), F.lit(0)).cast("long")).scalar()
+    low = df.agg(F.min(key)).scalar()
+    return df.withColumn(out, (top + F.col(key) - low + 1).cast("long"))
 
 
 def settle_contracts(contracts: DataFrame, packages: DataFrame, accounts: DataFrame, payments: DataFrame,

@@ -193,18 +193,14 @@ def generate_rounds(contests: DataFrame, n: int) -> DataFrame:
     if n < 1:
         return contests.sparkSession.createDataFrame(
             [], "Event_ID long, RoundNumber int, RoundName string, RoundID long")
-    bounds = contests.agg(
-        F.coalesce(F.max(F.array_max("rounds.RoundID")), F.lit(0)).cast("long").alias("_maxr"),
-        F.min("Event_ID").alias("_mine"),
-    )
+    top_round = contests.agg(F.coalesce(F.max(F.array_max("rounds.RoundID")), F.lit(0)).cast("long")).scalar()
+    low_event = contests.agg(F.min("Event_ID")).scalar()
     i = F.col("RoundNumber")
     return (
-        contests.select("Event_ID").crossJoin(F.broadcast(bounds))
-        .select("Event_ID", "_maxr", "_mine",
-                F.explode(F.sequence(F.lit(1), F.lit(n))).alias("RoundNumber"))
+        contests.select("Event_ID", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("RoundNumber"))
         .select(
             "Event_ID", i.cast("int").alias("RoundNumber"), standard_round_name(i).alias("RoundName"),
-            (F.col("_maxr") + (F.col("Event_ID") - F.col("_mine")) * n + i).cast("long").alias("RoundID"),
+            (top_round + (F.col("Event_ID") - low_event) * n + i).cast("long").alias("RoundID"),
         )
     )
 

@@ -55,9 +55,9 @@ def _pair_choices(pairs: DataFrame, pool: DataFrame) -> DataFrame:
         F.when(F.col("_classes") == 0, "no_room_in_budget").otherwise("not_enough_capacity").alias("Decision"),
     )
     fill_pairs = totals.where(F.col("_cap") >= F.col("NumberOfPeople")).select("Budget", "NumberOfPeople")
-    most = fill_pairs.agg(F.max("NumberOfPeople").alias("_most"))
+    most = fill_pairs.agg(F.max("NumberOfPeople")).scalar()
     ranked = ordered_position(pool.where(F.col("Capacity") > 0), ["Capacity", "Price"], "RoomID", out="_pos") \
-        .crossJoin(F.broadcast(most)).where(F.col("_pos") <= F.col("_most")).drop("_most")
+        .where(F.col("_pos") <= most)
     cand = fill_pairs.join(ranked, in_budget & (F.col("_pos") <= F.col("NumberOfPeople")), "inner")
     order = Window.partitionBy("Budget", "NumberOfPeople").orderBy(
         F.col("Capacity").desc(), F.col("Price").desc(), F.col("RoomID").asc()

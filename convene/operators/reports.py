@@ -278,13 +278,15 @@ def sponsorship_payment_stats(payments: DataFrame, contracts: DataFrame) -> Data
     pay = (
         R.distinct_payments(payments).where(F.col("ContractID").isNotNull())
         .join(contracts.select("ContractID").distinct(), "ContractID", "left_semi")
-        .agg(F.count(F.lit(1)).alias("TotalPayments"), money_sum("Amount").alias("TotalAmount"))
     )
-    status = contracts.agg(
+    return contracts.agg(
         F.count_if(is_word("PaymentStatus", "Paid")).alias("PaidContracts"),
         F.count_if(is_word("PaymentStatus", "Pending")).alias("PendingContracts"),
+    ).select(
+        pay.agg(F.count(F.lit(1))).scalar().alias("TotalPayments"),
+        pay.agg(money_sum("Amount")).scalar().alias("TotalAmount"),
+        "PaidContracts", "PendingContracts",
     )
-    return pay.crossJoin(status).select("TotalPayments", "TotalAmount", "PaidContracts", "PendingContracts")
 
 
 def package_uptake(packages: DataFrame, contracts: DataFrame) -> DataFrame:

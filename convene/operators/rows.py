@@ -23,12 +23,12 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str, order_by: str = "s
     (or null). Positions are range-partitioned, so no task numbers all rows.
     """
     defaults = defaults or {}
-    top = target.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_top"))
-    numbered = global_position(rows, [F.col(order_by).asc()], out="_n").crossJoin(F.broadcast(top))
+    top = target.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
+    numbered = global_position(rows, [F.col(order_by).asc()], out="_n")
     cols = []
     for field in target.schema.fields:
         if field.name == key:
-            cols.append((F.col("_top") + F.col("_n")).cast(field.dataType).alias(key))
+            cols.append((top + F.col("_n")).cast(field.dataType).alias(key))
         elif field.name in rows.columns:
             value = F.col(field.name)
             if field.name in defaults:

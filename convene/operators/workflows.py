@@ -77,22 +77,22 @@ def approve_role_requests(accounts: DataFrame) -> DataFrame:
     owners = accounts.select(
         "UserID", F.col("judge").isNotNull().alias("_has_judge"), F.col("sponsor").isNotNull().alias("_has_sponsor")
     ).groupBy("UserID").agg(F.max("_has_judge").alias("_has_judge"), F.max("_has_sponsor").alias("_has_sponsor"))
-    placeholder = accounts.where(F.lower(F.col("sponsor.CompanyName")) == F.lower(F.lit(PLACEHOLDER_COMPANY))) \
-        .agg(F.count(F.lit(1)).alias("_n")).select((F.col("_n") > 0).alias("_stored_placeholder"))
+    stored_placeholder = accounts.where(
+        F.lower(F.col("sponsor.CompanyName")) == F.lower(F.lit(PLACEHOLDER_COMPANY))
+    ).agg(F.count(F.lit(1)) > 0).scalar()
     per_user = q.groupBy("UserID", "RequestedRole").agg(F.min("_o").alias("_user_first"))
     sponsor_first = (
         q.where(F.col("RequestedRole") == "Sponsor").join(owners, "UserID", "left")
         .where(~F.coalesce("_has_sponsor", F.lit(False)))
-        .agg(F.min("_o").alias("_global_first"))
+        .agg(F.min("_o")).scalar()
     )
     t = (
         q.join(owners, "UserID", "left")
         .join(per_user, ["UserID", "RequestedRole"], "left")
-        .crossJoin(F.broadcast(placeholder)).crossJoin(F.broadcast(sponsor_first))
     )
     role = F.col("RequestedRole")
     first_of_user = F.col("_o") == F.col("_user_first")
-    user_won = (F.col("_user_first") == F.col("_global_first")) & ~F.col("_stored_placeholder")
+    user_won = (F.col("_user_first") == sponsor_first) & ~stored_placeholder
     reason = (
         F.when(~role.isin(list(ROLE_ID)) | role.isNull(), "unknown_role")
         .when((role == "Judge") & (F.coalesce("_has_judge", F.lit(False)) | ~first_of_user), "judge_record_exists")
@@ -139,11 +139,11 @@ def onboard_sponsors(accounts: DataFrame, packages: DataFrame, contracts: DataFr
         .otherwise("onboarded"),
     )
     ok = F.col("Decision") == "onboarded"
-    top = contracts.agg(F.coalesce(F.max("ContractID"), F.lit(0)).cast("long").alias("_top"))
+    top = contracts.agg(F.coalesce(F.max("ContractID"), F.lit(0)).cast("long")).scalar()
     numbered = global_position(decided.where(ok), [F.col("_o").asc()], out="_n")
-    with_ids = numbered.crossJoin(F.broadcast(top)).select(
+    with_ids = numbered.select(
         "RequestID", "UserID", "Decision", "CompanyName", "PackageID",
-        (F.col("_top") + F.col("_n")).alias("ContractID"),
+        (top + F.col("_n")).alias("ContractID"),
     )
     rejected = decided.where(~ok).select(
         "RequestID", "UserID", "Decision", "CompanyName", F.lit(None).cast("long").alias("PackageID"),
@@ -294,9 +294,9 @@ def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
         .otherwise("created"),
     )
     ok = F.col("Decision") == "created"
-    top = accounts.agg(F.coalesce(F.max("UserID"), F.lit(0)).cast("long").alias("_top"))
-    numbered = global_position(decided.where(ok), [F.col("seq").asc()], out="_n").crossJoin(F.broadcast(top)) \
-        .withColumn("UserID", F.col("_top") + F.col("_n"))
+    top = accounts.agg(F.coalesce(F.max("UserID"), F.lit(0)).cast("long")).scalar()
+    numbered = global_position(decided.where(ok), [F.col("seq").asc()], out="_n") \
+        .withColumn("UserID", top + F.col("_n"))
     rejected = decided.where(~ok).withColumn("UserID", F.lit(None).cast("long"))
     cols = ["seq", "UserID", "Email", "RoleID", "Decision"]
     out = numbered.select(*cols).unionByName(rejected.select(*cols))
