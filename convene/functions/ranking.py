@@ -15,6 +15,19 @@ from pyspark.sql import functions as F
 from convene.session import checkpoint_root
 
 
+def _join_back(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null matches null, keeping one copy of each key column."""
+    renamed = table.select(*[F.col(c).alias(f"_k{i}") if c in keys else F.col(c)
+                             for i, c in enumerate(table.columns)])
+    cond = None
+    for i, c in enumerate(table.columns):
+        if c in keys:
+            part = F.col(c).eqNullSafe(F.col(f"_k{i}"))
+            cond = part if cond is None else cond & part
+    joined = rows.join(renamed, cond, "inner")
+    return joined.drop(*[f"_k{i}" for i, c in enumerate(table.columns) if c in keys])
+
+
 def _piece(order_col: str, range_width: int):
     """Fixed-width id range of a row (integer division, exact for any bigint)."""
     return F.expr(f"CAST(`{order_col}` AS BIGINT) div {int(range_width)}")
@@ -42,7 +55,7 @@ def ordered_position(
         .drop("_n")
     inner = Window.partitionBy(*keys, "_piece").orderBy(order_col)
     return (
-        staged.join(offsets, on=[*keys, "_piece"], how="inner")
+        _join_back(staged, offsets, [*keys, "_piece"])
         .withColumn(out, F.col("_offset") + F.row_number().over(inner))
         .drop("_piece", "_offset")
     )
@@ -62,7 +75,7 @@ def rank_desc(df: DataFrame, keys: list[str], value_col: str, out: str = "Rank")
     ranks = counts.withColumn(
         out, (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int")
     ).drop("_n")
-    return df.join(ranks, on=[*keys, value_col], how="inner")
+    return _join_back(df, ranks, [*keys, value_col])
 
 
 def global_position(df: DataFrame, order: list, keys: list[str] | None = None,
@@ -91,7 +104,7 @@ def global_position(df: DataFrame, order: list, keys: list[str] | None = None,
     counts = numbered.groupBy("_slice", *keys).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = numbered.join(offsets, on=["_slice", *keys], how="inner")
+    joined = _join_back(numbered, offsets, ["_slice", *keys])
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
         .drop("_slice", "_local", "_offset")
 
@@ -117,7 +130,7 @@ def running_total(
     offsets = sums.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
     inner = Window.partitionBy(*keys, "_piece").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        staged.join(offsets, on=[*keys, "_piece"], how="inner")
+        _join_back(staged, offsets, [*keys, "_piece"])
         .withColumn(out, F.col("_offset") + F.sum(value_col).over(inner))
         .drop("_piece", "_offset")
     )

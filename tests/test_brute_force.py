@@ -244,3 +244,13 @@ def test_request_queue_positions(tables):
             want[(kind, q.RequestID, a.UserID)] = i
     got = {(r.Kind, r.RequestID, r.UserID): r.QueuePosition for r in catalog.request_queue(tables.accounts).collect()}
     assert got == want
+
+
+def test_positions_keep_null_keys(spark):
+    df = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "k string, v long")
+    got = {(r.k, r.v): r.position for r in ordered_position(df, ["k"], "v").collect()}
+    assert got == {(None, 1): 1, (None, 2): 2, ("a", 3): 1}
+    gp = {(r.k, r.v): r.position for r in global_position(df, [F.col("v").desc()], keys=["k"]).collect()}
+    assert gp == {(None, 1): 2, (None, 2): 1, ("a", 3): 1}
+    rk = {(r.k, r.v): r.Rank for r in rank_desc(df, ["k"], "v").collect()}
+    assert rk == {(None, 1): 2, (None, 2): 1, ("a", 3): 1}
