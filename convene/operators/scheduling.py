@@ -247,6 +247,29 @@ def check_booking_requests(bookings: DataFrame, proposals: DataFrame, today: str
     )
 
 
+
+def undersized_bookings(bookings: DataFrame, venues: DataFrame, contests: DataFrame,
+                        entries: DataFrame) -> DataFrame:
+    """Bookings whose hall holds fewer people than the contest has entrants.
+
+    Entrants are the distinct people entered for the contest of the booked
+    round; halls with no recorded capacity are not judged. Entrants are
+    counted per contest first, so the check joins small per-contest counts to
+    the bookings.
+    """
+    owner = R.round_owner(contests).select(F.col("RoundID").alias("Event_RoundID"), "Event_ID")
+    people = R.entrants(contests, entries).groupBy("Event_ID").agg(F.count(F.lit(1)).alias("Entrants"))
+    halls = venues.select(F.col("Venue_ID").alias("VenueID"), "VenueName", "Capacity") \
+        .where(F.col("Capacity").isNotNull())
+    return (
+        bookings.select("ScheduleID", "VenueID", "ScheduleDate", "Event_RoundID")
+        .join(halls, "VenueID", "inner").join(owner, "Event_RoundID", "inner").join(people, "Event_ID", "inner")
+        .where(F.col("Entrants") > F.col("Capacity"))
+        .select("ScheduleID", "VenueID", "VenueName", "ScheduleDate", "Event_ID", "Capacity", "Entrants",
+                (F.col("Entrants") - F.col("Capacity")).alias("Shortfall"))
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 SCHEDULE_CONFLICTS_SQL = """
@@ -328,3 +351,15 @@ SELECT v.Venue_ID AS OldVenueID, s.keep AS NewVenueID,
        (SELECT COUNT(*) FROM bookings b WHERE b.VenueID = v.Venue_ID) AS MovedBookings
 FROM v JOIN s ON s.name = v.name WHERE v.Venue_ID <> s.keep
 """
+
+UNDERSIZED_BOOKINGS_SQL = """
+WITH r AS (SELECT RoundID, min(Event_ID) AS Event_ID
+           FROM (SELECT Event_ID, UNNEST(rounds).RoundID AS RoundID FROM contests) GROUP BY 1),
+people AS (SELECT EventID AS Event_ID, COUNT(DISTINCT ParticipantID) AS Entrants FROM entries
+           WHERE ParticipantID IS NOT NULL AND EventID IN (SELECT Event_ID FROM contests) GROUP BY 1)
+SELECT b.ScheduleID, b.VenueID, v.VenueName, b.ScheduleDate, r.Event_ID, v.Capacity, p.Entrants,
+       p.Entrants - v.Capacity AS Shortfall
+FROM bookings b JOIN venues v ON v.Venue_ID = b.VenueID JOIN r ON r.RoundID = b.Event_RoundID
+JOIN people p ON p.Event_ID = r.Event_ID
+WHERE v.Capacity IS NOT NULL AND p.Entrants > v.Capacity
+"""

@@ -52,6 +52,7 @@ REFERENCE_SQL = {
     "record_owners": catalog.RECORD_OWNERS_SQL,
     "search_payments": search.SEARCH_PAYMENTS_SQL,
     "merge_duplicate_venues": scheduling.MERGE_DUPLICATE_VENUES_SQL,
+    "undersized_bookings": scheduling.UNDERSIZED_BOOKINGS_SQL,
     "deletable_records": integrity.DELETABLE_RECORDS_SQL,
     "purge_old_contests": integrity.PURGE_OLD_CONTESTS_SQL,
     "duplicate_keys": integrity.DUPLICATE_KEYS_SQL,

@@ -50,3 +50,8 @@ def merge_duplicate_venues(spark: SparkSession, root: str) -> DataFrame:
 def venue_bookings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return V.venue_bookings(t.bookings, t.venues, t.contests)
+
+
+def undersized_bookings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return V.undersized_bookings(t.bookings, t.venues, t.contests, t.entries)
