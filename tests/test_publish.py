@@ -114,3 +114,24 @@ def test_round_and_evaluation_tables(spark, sf001, scratch):
     assert _read(spark, f"{scratch}/e/evaluations").count() == e.count()
     keys = _read(spark, f"{scratch}/e/evaluations").select("JudgeID", "ParticipantID", "RoundID")
     assert keys.count() == keys.distinct().count()
+
+
+def test_ingest_writes_clean_tables_and_quarantine(spark, odd, scratch):
+    from convene.plans import integrity
+
+    counts = {r.TableName: r for r in integrity.ingest_and_write(spark, odd, scratch).collect()}
+    for name, r in counts.items():
+        assert spark.read.parquet(f"{scratch}/clean/{name}").count() == r.RowsClean
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.count() == sum(r.RowsQuarantined for r in counts.values())
+    again = {r.TableName: r.RowsClean for r in integrity.ingest_and_write(spark, odd, scratch).collect()}
+    assert again == {k: v.RowsClean for k, v in counts.items()}
+
+
+def test_purge_writes_one_committed_version(spark, sf001, scratch):
+    from convene.plans import integrity
+
+    counts = {r.TableName: r for r in integrity.purge_and_write(spark, sf001, scratch).collect()}
+    for name, r in counts.items():
+        assert spark.read.parquet(f"{scratch}/{name}").count() == r.RowsKept
+    assert spark.read.parquet(f"{scratch}/_COMMITTED").count() == len(counts)
