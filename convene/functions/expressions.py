@@ -90,6 +90,14 @@ def _role_case(rid: Column) -> Column:
     return expr
 
 
+DEFAULT_STAY_DAYS = 3
+
+
+def default_checkout(check_in: str | Column, days: int = DEFAULT_STAY_DAYS) -> Column:
+    """Scheduled check-out when none is given: the check-in date plus a default stay."""
+    return F.date_add(col(check_in), days)
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Length in hours of a booking held as seconds since midnight."""
     return (col(end) - col(start)).cast("double") / F.lit(3600.0)
@@ -133,6 +141,6 @@ def money_sum(c: str | Column) -> Column:
 
 __all__ = [
     "col", "strip", "folded", "is_word", "is_word_in", "null_safe_bool", "as_timestamp",
-    "as_date", "wall_clock_instant", "instant_day", "role_name", "hours_between", "overlaps", "valid_rubric", "clock_label",
+    "as_date", "wall_clock_instant", "instant_day", "role_name", "default_checkout", "DEFAULT_STAY_DAYS", "hours_between", "overlaps", "valid_rubric", "clock_label",
     "money_sum",
 ]

@@ -189,11 +189,13 @@ def check_in(lodging: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def check_out(lodging: DataFrame, as_of: str) -> DataFrame:
+def check_out(lodging: DataFrame, as_of: str, release_early: bool = False) -> DataFrame:
     """Check out every checked-in stay due to leave; free the room only when nobody remains.
 
     A guest leaving on the scheduled day keeps the room Occupied, as does any
-    other checked-in stay in the room that runs past today.
+    other checked-in stay in the room that runs past today. With
+    ``release_early`` a room is freed as soon as its last guest leaves,
+    whatever the scheduled date.
     """
     today = as_date(as_of)
     s = R.stays(lodging)
@@ -204,7 +206,7 @@ def check_out(lodging: DataFrame, as_of: str) -> DataFrame:
     return leaving.join(busy, F.col("RoomID") == F.col("_busy_room"), "left").select(
         "AllocationID", "RoomID", F.lit("Checked Out").alias("NewStatus"),
         as_timestamp(as_of).alias("ActualCheckoutDate"),
-        (null_safe_bool(F.col("CheckOutDate") < today) & F.col("RoomID").isNotNull()
+        ((F.lit(release_early) | null_safe_bool(F.col("CheckOutDate") < today)) & F.col("RoomID").isNotNull()
          & F.col("_busy_room").isNull()).alias("RoomFreed"),
     )
 

@@ -349,3 +349,20 @@ def test_command_line_lists_and_runs(spark, sf001, capsys):
     assert "event_report" in table and "write_check_in" in table and not table["event_report"][1]
     assert main(["run", "occupancy_summary", sf001]) == 0
     assert "TotalRooms" in capsys.readouterr().out
+
+
+def test_guarded_delete_and_early_release(spark, sf001):
+    from convene.functions import default_checkout
+    from convene.operators import integrity
+    from convene.sources import Tables
+
+    t = Tables(spark, sf001)
+    asked = t.rooms.select("RoomID")
+    kept, blocked = integrity.guarded_delete(t, "rooms", asked)
+    assert kept.count() + asked.count() - blocked.count() == t.rooms.count()
+    assert blocked.where("Reason <> 'room_allocated'").count() == 0
+    lodge = table(spark, "lodging", [stay(spark, "Allocated", "Checked In", "2026-01-13", "2026-01-15", room=1)])
+    assert lodging.check_out(lodge, AS_OF).collect()[0].RoomFreed is False
+    assert lodging.check_out(lodge, AS_OF, release_early=True).collect()[0].RoomFreed is True
+    day = spark.createDataFrame([(d("2026-01-30"),)], "d date").select(default_checkout("d").alias("out"))
+    assert day.collect()[0].out == d("2026-02-02")
