@@ -678,7 +678,7 @@ SELECT COUNT(*) AS TotalRooms,
        COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'occupied') AS OccupiedRooms,
        COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'available') AS AvailableRooms,
        CASE WHEN COUNT(*) > 0
-            THEN COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'occupied') * 100.0 / COUNT(*)
+            THEN CAST(COUNT(*) FILTER (WHERE lower(trim(AvailabilityStatus)) = 'occupied') AS DOUBLE) / COUNT(*) * 100
             ELSE 0.0 END AS OccupancyRate
 FROM rooms
 """
@@ -742,7 +742,7 @@ FROM s WHERE s.checkin IS NOT NULL GROUP BY 1
 CAPACITY_WATCH_SQL = """
 SELECT c.Event_ID, COUNT(e.RegistrationID) AS Entries, c.MaxParticipants,
        CASE WHEN c.MaxParticipants IS NULL THEN NULL
-            ELSE COUNT(e.RegistrationID) * 100.0 / c.MaxParticipants END AS FillPercent,
+            ELSE CAST(COUNT(e.RegistrationID) AS DOUBLE) / c.MaxParticipants * 100 END AS FillPercent,
        CASE WHEN c.MaxParticipants IS NULL THEN NULL
             ELSE GREATEST(COUNT(e.RegistrationID) - c.MaxParticipants, 0) END AS OverLimit,
        CASE WHEN c.MaxParticipants IS NULL THEN 'unlimited'
