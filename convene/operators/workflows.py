@@ -58,6 +58,9 @@ def _request_order():
 
 
 PLACEHOLDER_COMPANY = "Not specified"
+
+# Roles an account may request.
+REQUESTABLE_ROLES = ["Event Organizer", "Judge", "Sponsor"]
 ROLE_RECORD_KINDS = {"Judge": "judge", "Sponsor": "sponsor"}
 
 
@@ -94,7 +97,7 @@ def approve_role_requests(accounts: DataFrame) -> DataFrame:
     first_of_user = F.col("_o") == F.col("_user_first")
     user_won = (F.col("_user_first") == sponsor_first) & ~stored_placeholder
     reason = (
-        F.when(~role.isin(list(ROLE_ID)) | role.isNull(), "unknown_role")
+        F.when(~role.isin(REQUESTABLE_ROLES) | role.isNull(), "unknown_role")
         .when((role == "Judge") & (F.coalesce("_has_judge", F.lit(False)) | ~first_of_user), "judge_record_exists")
         .when((role == "Sponsor") & F.coalesce("_has_sponsor", F.lit(False)), "sponsor_record_exists")
         .when((role == "Sponsor") & ~first_of_user & user_won, "sponsor_record_exists")
