@@ -223,26 +223,20 @@ def sponsor_payments(payments: DataFrame, contracts: DataFrame, accounts: DataFr
 def unassigned_judges(contests: DataFrame, accounts: DataFrame) -> DataFrame:
     """(contest, judge) pairs where the judge is not on the contest's panel.
 
-    The result is close to contests times judges by definition, so the plan
-    is a product of the two id lists minus the panel seats; both inputs are
-    projected to ids and names before the product.
+    The result is close to contests times judges by definition. It is one
+    theta join whose condition tests each contest's list of panel judge ids,
+    so pairs are produced where they are tested and never shuffled; Spark
+    broadcasts the smaller side when it fits.
     """
     judges = R.judge_records(accounts).select("JudgeID", "UserID", F.col("UserName").alias("JudgeName"),
                                               "Expertise")
-    seats = R.panel_seats(contests).where(F.col("JudgeID").isNotNull()).select("Event_ID", "JudgeID") \
-        .distinct()
-    return (
-        contests.select("Event_ID").crossJoin(judges)
-        .join(seats, ["Event_ID", "JudgeID"], "left_anti")
-        .select("Event_ID", "JudgeID", "UserID", "JudgeName", "Expertise")
+    seated = contests.select("Event_ID", F.filter(F.transform("panel", lambda p: p["JudgeID"]),
+                                                  lambda j: j.isNotNull()).alias("_seated"))
+    return seated.join(judges, ~F.array_contains(F.col("_seated"), F.col("JudgeID")), "inner").select(
+        "Event_ID", "JudgeID", "UserID", "JudgeName", "Expertise"
     )
 
 
-def _only(df: DataFrame, col: str, value) -> DataFrame:
-    """``df`` restricted to one id when an id is given (the filter reaches the scan)."""
-    return df if value is None else df.where(F.col(col) == F.lit(value))
-
-
 def judge_panel(contests: DataFrame, accounts: DataFrame, event_id: int | None = None) -> DataFrame:
     """Each contest's panel seats with the judge's name, expertise and role (one contest if given)."""
     owner = R.judge_owner(accounts).select("JudgeID", F.col("UserName").alias("JudgeName"), "Expertise")
