@@ -85,16 +85,18 @@ def _slots(days: DataFrame) -> DataFrame:
     )
 
 
-def _taken_slots(known: DataFrame, slots: DataFrame):
-    """The bookings side and join condition for slot tests; columns renamed apart."""
-    b = known.select(F.col("VenueID").alias("_v"), F.col("ScheduleDate").alias("_d"),
-                     F.col("StartTime").alias("_s"), F.col("EndTime").alias("_e"))
-    start = F.col("SlotStart")
-    cond = (
-        (F.col("VenueID") == F.col("_v")) & (F.col("ScheduleDate") == F.col("_d"))
-        & overlaps(start, start + SLOT_SECONDS, F.col("_s"), F.col("_e"), "half_open")
-    )
-    return slots, cond, b
+def _taken_slots(known: DataFrame) -> DataFrame:
+    """(VenueID, ScheduleDate, _h) for every candidate hour a booking overlaps (half-open test).
+
+    Slot ``h`` is [h*3600, (h+1)*3600); it overlaps (s, e) when h*3600 < e and
+    s < (h+1)*3600, i.e. floor(s/3600) <= h <= ceil(e/3600) - 1. Each booking
+    expands to at most 14 rows, so taking slots is linear in the bookings,
+    however many share one venue-day.
+    """
+    lo = F.greatest(F.floor(F.col("StartTime") / 3600.0), F.lit(FIRST_SLOT_HOUR)).cast("int")
+    hi = F.least(F.floor((F.col("EndTime") - 1) / 3600.0), F.lit(LAST_SLOT_HOUR)).cast("int")
+    hours = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    return known.select("VenueID", "ScheduleDate", F.explode(hours).alias("_h")).distinct()
 
 
 def free_slots(bookings: DataFrame, venues: DataFrame) -> DataFrame:
@@ -105,8 +107,8 @@ def free_slots(bookings: DataFrame, venues: DataFrame) -> DataFrame:
     """
     known = _venue_days(bookings, venues)
     days = known.select("VenueID", "ScheduleDate").distinct()
-    slots, cond, b = _taken_slots(known, _slots(days))
-    return slots.join(b, cond, "left_anti").select(
+    free = _slots(days).join(_taken_slots(known), ["VenueID", "ScheduleDate", "_h"], "left_anti")
+    return free.select(
         "VenueID", "ScheduleDate", F.col("SlotStart").cast("int").alias("SlotStart"),
         clock_label("_h").alias("SlotLabel"),
     )
@@ -123,17 +125,15 @@ def venue_day_load(bookings: DataFrame, venues: DataFrame) -> DataFrame:
         _pairs(known, "closed", ordered=False).select("VenueID", "ScheduleDate", "id1").distinct()
         .groupBy("VenueID", "ScheduleDate").agg(F.count(F.lit(1)).alias("ClashingBookings"))
     )
-    days = load.select("VenueID", "ScheduleDate")
-    slots, cond, b = _taken_slots(known, _slots(days))
-    free = slots.join(b, cond, "left_anti").groupBy("VenueID", "ScheduleDate").agg(
-        F.count(F.lit(1)).cast("int").alias("FreeSlots")
-    )
+    taken = _taken_slots(known).groupBy("VenueID", "ScheduleDate").agg(F.count(F.lit(1)).alias("_taken"))
+    slot_count = LAST_SLOT_HOUR - FIRST_SLOT_HOUR + 1
+    free = taken.select("VenueID", "ScheduleDate", (F.lit(slot_count) - F.col("_taken")).cast("int").alias("FreeSlots"))
     return (
         load.join(clashing, ["VenueID", "ScheduleDate"], "left")
         .join(free, ["VenueID", "ScheduleDate"], "left")
         .select("VenueID", "ScheduleDate", "Bookings", "BookedHours",
                 F.coalesce("ClashingBookings", F.lit(0).cast("long")).alias("ClashingBookings"),
-                F.coalesce("FreeSlots", F.lit(0)).alias("FreeSlots"))
+                F.coalesce("FreeSlots", F.lit(LAST_SLOT_HOUR - FIRST_SLOT_HOUR + 1)).alias("FreeSlots"))
     )
 
 
