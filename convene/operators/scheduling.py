@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convene.functions import as_date, clock_label, hours_between, is_word, overlaps, strip
+from convene.functions import as_date, clock_label, hours_between, is_word, overlaps, running_total, strip
 from convene.operators import records as R
 
 FIRST_SLOT_HOUR = 8
@@ -54,8 +54,83 @@ def schedule_conflicts(bookings: DataFrame, contests: DataFrame, mode: str = "en
     )
 
 
+_OFFSET = 1 << 31
+_TIE_SPLIT = 1024
+
+
+def _count_before(events: DataFrame, queries: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """For each query row, the number of event rows of its key ordered before it.
+
+    Both frames carry ``_o`` (an order value; events and queries at the same
+    value are ordered by it) and ``_salt``. Ties are split over ``_TIE_SPLIT``
+    sub-ranges by the salt, so even a key holding a large share of all rows is
+    counted by many tasks (:func:`convene.functions.running_total`).
+    """
+    order = (F.col("_o") * _TIE_SPLIT + F.col("_salt")).alias("_order")
+    ev = events.select(*keys, order, F.lit(1).alias("_n"), F.lit(None).cast("long").alias("_qid"))
+    qs = queries.select(*keys, order, F.lit(0).alias("_n"), F.col("_qid"))
+    summed = running_total(ev.unionByName(qs), keys, "_order", "_n", out="_upto", range_width=_TIE_SPLIT)
+    return summed.where(F.col("_qid").isNotNull()).select("_qid", F.col("_upto").alias(out))
+
+
+def _clash_counts(rows: DataFrame) -> DataFrame:
+    """(VenueID, ScheduleDate, ScheduleID, ClashCount) for bookings clashing with at least one other.
+
+    Two rows clash when s1 <= e2 and s2 <= e1 and their ScheduleIDs differ.
+    For a well-formed booking b (s <= e) the well-formed partners are
+    #{a: a.s <= b.e} - #{a: a.e < b.s} minus its own copies, two running
+    counts per venue-day instead of all pairs. Malformed bookings (end before
+    start, rare) are paired with their venue-day directly.
+    """
+    keys = ["VenueID", "ScheduleDate"]
+    salt = F.abs(F.xxhash64("ScheduleID", "s", "e")) % _TIE_SPLIT
+    b = rows.select(*keys, "ScheduleID", F.col("StartTime").alias("s"), F.col("EndTime").alias("e")) \
+        .withColumn("_salt", salt)
+    ident = b.select(*keys, "ScheduleID", "s", "e", "_salt").distinct() \
+        .withColumn("_qid", F.xxhash64(*keys, "ScheduleID", "s", "e"))
+    good = b.where(F.col("s") <= F.col("e"))
+    bad = b.where(F.col("s") > F.col("e"))
+    # Starts at or before the query's end: at equal times the start (kind 0) comes first.
+    le = _count_before(good.withColumn("_o", (F.col("s").cast("long") + _OFFSET) * 2),
+                       ident.withColumn("_o", (F.col("e").cast("long") + _OFFSET) * 2 + 1), keys, "_le")
+    # Ends strictly before the query's start: at equal times the query (kind 0) comes first.
+    lt = _count_before(good.withColumn("_o", (F.col("e").cast("long") + _OFFSET) * 2 + 1),
+                       ident.withColumn("_o", (F.col("s").cast("long") + _OFFSET) * 2), keys, "_lt")
+    same_id = ident.join(good.select(*keys, "ScheduleID", F.col("s").alias("_as"), F.col("e").alias("_ae")),
+                         [*keys, "ScheduleID"], "inner") \
+        .where((F.col("_as") <= F.col("e")) & (F.col("s") <= F.col("_ae"))) \
+        .groupBy("_qid").agg(F.count(F.lit(1)).alias("_own"))
+    swept = ident.where(F.col("s") <= F.col("e")).join(le, "_qid", "left").join(lt, "_qid", "left") \
+        .join(same_id, "_qid", "left").select(
+            "_qid", (F.coalesce("_le", F.lit(0)) - F.coalesce("_lt", F.lit(0)) - F.coalesce("_own", F.lit(0)))
+            .alias("_n"))
+    a_side = b.select(*keys, F.col("ScheduleID").alias("_aid"), F.col("s").alias("_as"), F.col("e").alias("_ae"),
+                      (F.col("s") <= F.col("e")).alias("_agood"))
+    q_side = ident.select(*keys, "_qid", "ScheduleID", "s", "e")
+    touch = (F.col("_as") <= F.col("e")) & (F.col("s") <= F.col("_ae")) & (F.col("_aid") != F.col("ScheduleID"))
+    # Pairs with a malformed partner, for every booking.
+    with_bad = bad.select(*keys, F.col("ScheduleID").alias("_aid"), F.col("s").alias("_as"),
+                          F.col("e").alias("_ae")) \
+        .join(q_side, keys, "inner").where(touch).groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"))
+    # Malformed bookings against their well-formed partners.
+    bad_q = q_side.where(F.col("s") > F.col("e"))
+    bad_good = bad_q.join(a_side.where(F.col("_agood")), keys, "inner").where(touch) \
+        .groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"))
+    total = swept.unionByName(with_bad).unionByName(bad_good).groupBy("_qid").agg(F.sum("_n").alias("ClashCount"))
+    return ident.join(total, "_qid", "inner").where(F.col("ClashCount") > 0).select(
+        *keys, "ScheduleID", F.col("ClashCount").cast("long").alias("ClashCount"))
+
+
 def clashing_bookings(bookings: DataFrame, mode: str = "closed") -> DataFrame:
-    """Bookings that touch another booking of the same venue and day, with the count."""
+    """Bookings that touch another booking of the same venue and day, with the count.
+
+    The default closed test is counted without pairing every booking of a
+    venue-day (:func:`_clash_counts`); other modes pair the bookings.
+    """
+    if mode == "closed":
+        counted = _clash_counts(bookings)
+        return counted.groupBy("ScheduleID", "VenueID", "ScheduleDate").agg(
+            F.sum("ClashCount").cast("long").alias("ClashCount"))
     return (
         _pairs(bookings, mode, ordered=False)
         .groupBy(F.col("id1").alias("ScheduleID"), "VenueID", "ScheduleDate")
@@ -122,7 +197,7 @@ def venue_day_load(bookings: DataFrame, venues: DataFrame) -> DataFrame:
         F.sum(hours_between("StartTime", "EndTime")).alias("BookedHours"),
     )
     clashing = (
-        _pairs(known, "closed", ordered=False).select("VenueID", "ScheduleDate", "id1").distinct()
+        _clash_counts(known).select("VenueID", "ScheduleDate", "ScheduleID").distinct()
         .groupBy("VenueID", "ScheduleDate").agg(F.count(F.lit(1)).alias("ClashingBookings"))
     )
     taken = _taken_slots(known).groupBy("VenueID", "ScheduleDate").agg(F.count(F.lit(1)).alias("_taken"))
@@ -287,7 +362,7 @@ JOIN r r2 ON r2.RoundID = b2.Event_RoundID
 
 CLASHING_BOOKINGS_SQL = """
 SELECT b1.ScheduleID, b1.VenueID, b1.ScheduleDate, COUNT(*) AS ClashCount
-FROM bookings b1 JOIN bookings b2 ON b1.VenueID = b2.VenueID AND b1.ScheduleDate = b2.ScheduleDate
+FROM (SELECT DISTINCT ScheduleID, VenueID, ScheduleDate, StartTime, EndTime FROM bookings) b1 JOIN bookings b2 ON b1.VenueID = b2.VenueID AND b1.ScheduleDate = b2.ScheduleDate
  AND b1.ScheduleID <> b2.ScheduleID AND b1.StartTime <= b2.EndTime AND b2.StartTime <= b1.EndTime
 GROUP BY 1, 2, 3
 """

@@ -92,3 +92,32 @@ def test_cascade_leaves_no_orphans(spark, entries, doomed):
     regs = {r.RegistrationID for r in left}
     assert all(r.RegistrationID in regs for r in out["payments"].collect())
     assert len(left) == sum(1 for e in entries if e not in doomed)
+
+
+@SETTINGS
+@given(rows_=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 2), st.integers(0, 12), st.integers(0, 12)),
+                      min_size=1, max_size=25),
+       copies=st.lists(st.integers(0, 24), max_size=3))
+def test_clash_counts_match_pairs(spark, rows_, copies):
+    data = [(i + 1, v, day, s * 1800, e * 1800) for i, (v, day, s, e) in enumerate(rows_)]
+    data += [data[c] for c in copies if c < len(data)]
+    bookings = table(spark, "bookings", [
+        dict(ScheduleID=i, ScheduleDate=dt.date(2026, 3, day), StartTime=s, EndTime=e, VenueID=v, Event_RoundID=1)
+        for i, v, day, s, e in data])
+    got = {(r.ScheduleID, r.VenueID): r.ClashCount for r in scheduling.clashing_bookings(bookings).collect()}
+    want = {}
+    for i, v, day, s, e in set(data):
+        n = sum(1 for j, v2, day2, s2, e2 in data
+                if (v2, day2) == (v, day) and j != i and s <= e2 and s2 <= e)
+        if n:
+            want[(i, v)] = n
+    assert got == want
+
+
+def test_clash_counts_count_copies_as_one_booking(spark):
+    rows_ = [(1, 9, 11), (2, 10, 12), (2, 10, 12), (3, 13, 11)]
+    bookings = table(spark, "bookings", [
+        dict(ScheduleID=i, ScheduleDate=dt.date(2026, 3, 1), StartTime=s * 3600, EndTime=e * 3600, VenueID=1,
+             Event_RoundID=1) for i, s, e in rows_])
+    got = {r.ScheduleID: r.ClashCount for r in scheduling.clashing_bookings(bookings).collect()}
+    assert got == {1: 2, 2: 1}
