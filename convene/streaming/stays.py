@@ -8,12 +8,19 @@ status per stay; the batch twin folds each stay's actions in time order.
 
 from __future__ import annotations
 
+import warnings
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from convene.session import ship_package
 
+# The first move of a stay has no previous status, so FromStatus columns can be
+# all null; pandas warns about that when PySpark concatenates the batches.
+warnings.filterwarnings("ignore", message=".*concatenation with empty or all-NA entries.*",
+                        category=FutureWarning)
+
 # Allowed moves: action -> (statuses it may start from, status it leads to).
 # None stands for a stay with no check-in record yet.
 MOVES = {
