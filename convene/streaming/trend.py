@@ -25,17 +25,26 @@ def daily_counts(feed: DataFrame, ts_col: str, out: str, delay: str = "2 days")
 
 
 def start_daily_trend(feed: DataFrame, ts_col: str, out: str, sink: str, checkpoint: str,
-                      delay: str = "2 days", available_now: bool = True):
-    """Start the trend stream; each micro-batch writes the days it changed to its own folder.
-
-    A retried micro-batch overwrites its own folder, so the sink is exactly
-    once; :func:`read_trend` keeps each day's latest count.
+                      delay: str = "2 days", available_now: bool = True, final_only: bool = False):
+    """Start the trend stream.
+
+    By default each micro-batch writes the days it changed to its own folder
+    (update mode); a retried micro-batch overwrites its own folder, so the
+    sink is exactly once, and :func:`read_trend` keeps each day's latest
+    count, including days the watermark has not passed yet. With
+    ``final_only`` the stream runs in append mode and writes each day once,
+    when the watermark passes its end; days still open at the end of a
+    finite feed are not written.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    w = daily_counts(feed, ts_col, out, delay).writeStream.outputMode("update").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
+    counts = daily_counts(feed, ts_col, out, delay)
+    if final_only:
+        w = counts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
+            .outputMode("append")
+    else:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+        w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()

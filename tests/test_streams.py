@@ -108,3 +108,19 @@ def test_admissions_with_per_person_state(spark, data_root, scratch):
     t = Tables(spark, scratch)
     got = streams.stream_admissions(spark, scratch, max_files=1, per_person_state=True)
     _same(got, workflows.admit_registrations(t.entries, t.contests))
+
+
+def test_daily_trend_final_days_are_written_once(spark, sf001, scratch):
+    from convene.streaming import trend
+    from convene.streaming.feeds import job_folder, read_feed, run_to_end
+
+    _split(sf001, scratch, "entries", "RegistrationID", PARTS)
+    base = job_folder(spark, "trend_final")
+    run_to_end(trend.start_daily_trend(read_feed(spark, scratch, "entries", 1), "RegistrationTimestamp",
+                                       "Registrations", f"{base}/out", f"{base}/checkpoint", final_only=True))
+    got = spark.read.parquet(f"{base}/out").collect()
+    days = [r.Day for r in got]
+    assert len(days) == len(set(days)) and days
+    exact = {r.Day: r.Registrations for r in reports.daily_registrations(Tables(spark, scratch).entries).collect()}
+    assert all(r.Registrations <= exact[r.Day] for r in got)
+    assert max(days) < max(exact)
