@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convene.functions import ordered_position, running_total
+from convene.functions import as_timestamp, global_position, ordered_position, running_total
 from convene.operators import records as R
 from convene.operators.records import contest_caps
 from convene.session import checkpoint_root
@@ -149,3 +149,48 @@ def temporary_participants(parties: DataFrame, decisions: DataFrame, accounts: D
     fresh = emails.join(known, "_email", "left_anti").groupBy("_email").agg(F.min("Email").alias("Email"))
     return fresh.select("Email", F.substring_index("Email", "@", 1).alias("UserName"),
                         F.lit("Temporary").alias("University"))
+
+
+def party_rows(parties: DataFrame, decisions: DataFrame, accounts: DataFrame, entries: DataFrame,
+               payments: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """New (entries, payments) rows for the admitted parties.
+
+    One Paid entry per person (leader first), sharing a new TeamID for teams,
+    and one payment per party on the leader's entry when the amount is
+    positive. Members without a participant account get the participant id
+    of their temporary account, ``highest stored Participant_ID`` plus its
+    rank among the new e-mails. Ids follow the highest stored ones and are
+    the same on a rerun.
+    """
+    ok = parties.join(decisions.where(F.col("Decision") == "admitted").select("seq"), "seq", "left_semi")
+    people = ok.select("seq", "EventID", "TeamName", "Amount", "PaymentType",
+                       F.posexplode(F.concat(F.array("Leader"), F.coalesce("Members", F.array().cast("array<string>"))))
+                       .alias("_pos", "_email"))
+    known = _participants_by_email(accounts)
+    fresh = temporary_participants(parties, decisions, accounts).withColumn("_email", _email_key(F.col("Email")))
+    top_pid = accounts.agg(F.coalesce(F.max("participant.Participant_ID"), F.lit(0)).cast("long")).scalar()
+    fresh_ids = global_position(fresh, [F.col("_email").asc()], out="_n").select(
+        "_email", (top_pid + F.col("_n")).alias("_new_pid"))
+    resolved = people.withColumn("_email", _email_key(F.col("_email"))) \
+        .join(known.select("_email", "_pid"), "_email", "left").join(fresh_ids, "_email", "left") \
+        .withColumn("ParticipantID", F.coalesce("_pid", "_new_pid"))
+    top_reg = entries.agg(F.coalesce(F.max("RegistrationID"), F.lit(0)).cast("long")).scalar()
+    top_team = entries.agg(F.coalesce(F.max("TeamID"), F.lit(0)).cast("long")).scalar()
+    numbered = global_position(resolved, [F.col("seq").asc(), F.col("_pos").asc()], out="_n")
+    team_rank = global_position(ok.where(F.size(F.coalesce("Members", F.array())) > 0).select("seq"),
+                                [F.col("seq").asc()], out="_t")
+    new_entries = numbered.join(team_rank, "seq", "left").select(
+        (top_reg + F.col("_n")).alias("RegistrationID"), "EventID",
+        F.when(F.col("_t").isNotNull(), top_team + F.col("_t")).alias("TeamID"),
+        "ParticipantID", as_timestamp(as_of).alias("RegistrationTimestamp"), F.lit("Paid").alias("PaymentStatus"),
+        "seq", "_pos", "Amount", "PaymentType",
+    )
+    top_pay = payments.agg(F.coalesce(F.max("Payment_ID"), F.lit(0)).cast("long")).scalar()
+    leaders = new_entries.where((F.col("_pos") == 0) & (F.col("Amount") > 0))
+    new_payments = global_position(leaders, [F.col("seq").asc()], out="_p").select(
+        (top_pay + F.col("_p")).alias("Payment_ID"), "Amount", as_timestamp(as_of).alias("PaymentDate"),
+        F.coalesce("PaymentType", F.lit("Online")).alias("PaymentType"), "RegistrationID",
+        F.lit(None).cast("long").alias("ContractID"),
+    )
+    entry_cols = ["RegistrationID", "EventID", "TeamID", "ParticipantID", "RegistrationTimestamp", "PaymentStatus"]
+    return new_entries.select(*entry_cols), new_payments

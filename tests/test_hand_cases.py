@@ -366,3 +366,29 @@ def test_guarded_delete_and_early_release(spark, sf001):
     assert lodging.check_out(lodge, AS_OF, release_early=True).collect()[0].RoomFreed is True
     day = spark.createDataFrame([(d("2026-01-30"),)], "d date").select(default_checkout("d").alias("out"))
     assert day.collect()[0].out == d("2026-02-02")
+
+
+def test_party_rows_write_one_entry_per_person_and_one_payment(spark):
+    from decimal import Decimal
+
+    from convene.operators import parties
+
+    contests = table(spark, "contests", [dict(Event_ID=1, EventName="A", EventDateTime=ts("2026-01-01 09:00"),
+                                              rounds=[], panel=[])])
+    accounts = table(spark, "accounts", [dict(UserID=i, UserName=f"u{i}", Email=f"u{i}@example.test",
+                                              participant=dict(Participant_ID=i)) for i in range(1, 4)])
+    stored = table(spark, "entries", [dict(RegistrationID=50, EventID=9, TeamID=7, ParticipantID=3,
+                                           PaymentStatus="Paid")])
+    pays = table(spark, "payments", [dict(Payment_ID=70, Amount=1, PaymentDate=ts("2025-01-01 00:00"),
+                                          PaymentType="Online", RegistrationID=50)])
+    reqs = spark.createDataFrame([
+        (1, 1, "Red", "u1@example.test", ["u2@example.test", "new@example.test"], Decimal("300"), "Online"),
+        (2, 1, None, "u3@example.test", [], Decimal("0"), "Manual"),
+    ], parties.PARTY_SCHEMA)
+    d = parties.register_parties(reqs, contests, stored, accounts)
+    new_entries, new_payments = parties.party_rows(reqs, d, accounts, stored, pays, AS_OF)
+    rows_ = sorted(new_entries.collect(), key=lambda r: r.RegistrationID)
+    assert [r.RegistrationID for r in rows_] == [51, 52, 53, 54]
+    assert [r.ParticipantID for r in rows_] == [1, 2, 4, 3] and [r.TeamID for r in rows_] == [8, 8, 8, None]
+    got = new_payments.collect()
+    assert len(got) == 1 and got[0].Payment_ID == 71 and got[0].RegistrationID == 51
