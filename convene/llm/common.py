@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import types as T
 
 from convene.session import checkpoint_root, ship_package
 
-#: Rows whose texts a Python task holds as Python objects at a time.
-SLICE_ROWS = 256
+#: Rows, and about as many bytes, that a Python task holds as Python objects at a time.
+SLICE_ROWS, SLICE_BYTES = 256, 4 << 20
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,8 +54,9 @@ def map_batches(df: DataFrame, func: Callable[[Iterator[pa.RecordBatch]], Iterat
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so few texts are Python objects at once."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        step = max(1, min(rows, SLICE_BYTES * batch.num_rows // max(1, batch.nbytes)))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -67,6 +69,56 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+#: A-Z in lower case, and all ASCII white space as the space.
+PLAIN = bytes(32 if c in b"\t\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+
+
 def field(df: DataFrame, column: str, name: str | None = None) -> T.StructField:
     """The column's own type, under ``name``."""
     return T.StructField(name or column, df.schema[column].dataType, True)
+
+
+#: An odd multiplier, and the bytes whose words are hashed at once.
+MULTIPLIER, HASH_BYTES = 0x9E3779B97F4A7C15, 1 << 19
+_powers = np.zeros(0, np.uint64)
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hash, start and end of every word of a text whose only white space is the space."""
+    global _powers
+    if len(_powers) < len(text) + 1:
+        _powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(len(text), HASH_BYTES + 1), MULTIPLIER, np.uint64)])
+    raw = np.frombuffer(text, np.uint8)
+    edge = np.flatnonzero(np.diff(raw != 32, prepend=False, append=False))
+    starts, ends = edge[::2], edge[1::2]
+    sums = np.r_[np.uint64(0), np.cumsum((raw + np.uint64(1)) * _powers[:len(raw)], dtype=np.uint64)]
+    hashes = (sums[ends] - sums[starts]) * _powers[len(text) - starts]
+    # Brought to a common power, so that a word has one hash wherever it stands.
+    return hashes * _inverse(len(text)), starts, ends
+
+
+def _inverse(n: int) -> np.uint64:
+    return np.uint64(pow(MULTIPLIER, -n, 1 << 64))
+
+
+def word_numbers(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of some texts, the number of each word in a row, and how many words each text has.
+
+    Texts must have no white space but the space. Words are told apart by
+    64-bit hashes, computed for all of a text at once.
+    """
+    joined, sizes = b" ".join(texts), np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    parts, at = [], 0
+    while at < len(joined):
+        end = at + HASH_BYTES
+        if end < len(joined):
+            end = joined.rfind(b" ", at, end) + 1 or joined.find(b" ", end) + 1 or len(joined)
+        hashes, starts, ends = _word_hashes(joined[at:end])
+        parts.append((hashes, starts + at, ends + at))
+        at = end
+    if not parts:
+        return [], np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+    hashes, starts, ends = map(np.concatenate, zip(*parts, strict=True))
+    _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    distinct = list(map(joined.__getitem__, map(slice, starts[first].tolist(), ends[first].tolist())))
+    return distinct, number, np.diff(np.searchsorted(starts, np.r_[0, np.cumsum(sizes)]))

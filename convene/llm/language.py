@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convene.llm.common import field, map_batches, read, remainder, slices
+from convene.llm.common import field, map_batches, read, remainder, slices, word_numbers
 
 LETTER = re.compile(r"[^\W\d_]")
 #: All ASCII but letters ends a word.
@@ -79,27 +79,22 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language, and its probability times the share of words with any evidence."""
         keys, logs = self.tables[0]
-        new: dict[bytes, int] = {}
-        found = []
-        for text in texts:
-            tokens = letter_runs(text) if text and self.languages and LETTER.search(text) else []
-            at = np.fromiter(map(keys.get, tokens, repeat(-1)), np.int64, len(tokens))
-            unseen = [new.setdefault(tokens[i], len(new)) for i in np.flatnonzero(at < 0).tolist()]
-            total = sum((logs[at[i:i + 65536]][at[i:i + 65536] >= 0].sum(axis=0, dtype=np.float64) for i in range(0, len(at), 65536)),
-                        np.zeros(len(self.languages)))
-            found.append((len(tokens), total, np.array(unseen, np.int64)))
-        scores = self._unseen([x.decode() for x in new])
+        told_apart = [x.lower().encode().translate(BREAKS) if x and self.languages and LETTER.search(x) else b"" for x in texts]
+        distinct, numbers, sizes = word_numbers(told_apart)
+        place = np.fromiter(map(keys.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = [distinct[i] for i in np.flatnonzero(place < 0).tolist()]
+        scores = np.zeros((len(distinct), len(self.languages)))
+        scores[place >= 0] = logs[place[place >= 0]]
+        scores[place < 0] = self._unseen([x.decode(errors="replace") for x in new])
         told = np.isfinite(scores).all(axis=1)
-        out = []
-        for n, total, unseen in found:
-            if not n:
-                out.append((UNKNOWN, 0.0))
-                continue
-            total = total + scores[unseen[told[unseen]]].sum(axis=0)
-            best = int(total.argmax())
-            evident = 1 - (~told[unseen]).sum() / n
-            out.append((self.languages[best], float(evident / np.exp(np.maximum(total - total[best], -700)).sum())))
-        return out
+        scores[~told] = 0
+        text = np.repeat(np.arange(len(texts)), sizes)
+        total = np.stack([np.bincount(text, scores[numbers, i], len(texts)) for i in range(len(self.languages))] or [np.zeros(len(texts))], axis=1)
+        evident = np.bincount(text, told[numbers], len(texts)) / np.maximum(sizes, 1)
+        best = total.argmax(axis=1)
+        share = evident / np.exp(np.maximum(total - total.max(axis=1, keepdims=True), -700)).sum(axis=1)
+        return [(self.languages[i], min(1.0, s)) if n else (UNKNOWN, 0.0)
+                for i, s, n in zip(best.tolist(), share.tolist(), sizes.tolist(), strict=True)]
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -143,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 1024):
             found = shared.value.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
@@ -162,7 +157,7 @@ def identifiable(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 1024):
             told = shared.value.predict(batch.column(at).to_pylist())
             yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in told], pa.bool_()))
 
