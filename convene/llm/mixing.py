@@ -58,7 +58,7 @@ def shard_quotas(shards: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2,
-        block_words: int = 8, shard_docs: int = 20_000, seed: int = 7) -> DataFrame:
+        block_words: int = 8, shard_docs: int = 5_000, seed: int = 7) -> DataFrame:
     """How many words of every document the mix takes.
 
     Returns ``id``, ``key`` (a hash of the text), ``size`` in words,
