@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convene.functions import as_date, as_timestamp, is_word, null_safe_bool
+from convene.functions.ranking import global_position
 from convene.operators import records as R
 from convene.schema import ROLE_ID, TABLES
 
@@ -138,16 +139,16 @@ def rooms_with_status(rooms: DataFrame, room_ids: DataFrame, status: str) -> Dat
 def lodging_allocated(lodging: DataFrame, allocations: DataFrame) -> DataFrame:
     """Lodging with allocated requests set to Allocated and one new stay per allocated room.
 
-    New AllocationIDs follow the highest stored one; each is
-    ``top + AccommodationID * 1000 + rank of the room in the request``.
+    New AllocationIDs follow the highest stored one, in order of request and room.
     """
-    got = allocations.where(F.col("Decision") == "allocated")
+    got = global_position(allocations.where(F.col("Decision") == "allocated"), [F.col("AccommodationID"), F.col("RoomID")],
+                          out="_n")
     top = _top(R.stays(lodging).select("AllocationID"), "AllocationID")
     new = got.groupBy("AccommodationID").agg(
-        F.array_sort(F.collect_list("RoomID")).alias("_rooms"))
-    new_stays = new.withColumn("_top", top).select("AccommodationID", F.transform("_rooms", lambda r, i: F.struct(
-        (F.col("_top") + F.col("AccommodationID") * 1000 + i + 1).alias("AllocationID"),
-        r.alias("RoomID"), F.lit(None).cast("date").alias("CheckInDate"),
+        F.array_sort(F.collect_list(F.struct("_n", "RoomID"))).alias("_rooms"))
+    new_stays = new.withColumn("_top", top).select("AccommodationID", F.transform("_rooms", lambda r: F.struct(
+        (F.col("_top") + r["_n"]).alias("AllocationID"),
+        r["RoomID"].alias("RoomID"), F.lit(None).cast("date").alias("CheckInDate"),
         F.lit(None).cast("date").alias("CheckOutDate"), F.lit(None).cast("timestamp_ntz").alias("AllocationTimestamp"),
         F.lit(None).cast(TABLES["lodging"]["stays"].dataType.elementType["checkin"].dataType).alias("checkin"),
     )).alias("_new"))
@@ -170,7 +171,7 @@ def accounts_with_roles(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
     reqs = R.requests(accounts).select("UserID", "RequestID", "RequestTimestamp")
     ranked = ok.join(reqs, ["UserID", "RequestID"], "inner")
     per_user = ranked.groupBy("UserID").agg(
-        F.max(F.struct(F.col("RequestTimestamp").isNotNull().alias("a"), F.col("RequestTimestamp").alias("b"),
+        F.max(F.struct(F.col("RequestTimestamp").isNull().alias("a"), F.col("RequestTimestamp").alias("b"),
                        F.col("RequestID").alias("c"), F.col("NewRoleID").alias("role"))).alias("_last"),
         F.collect_set("RequestID").alias("_approved"),
         F.max((F.col("NewRoleID") == ROLE_ID["Judge"]).cast("int")).alias("_judge"),
@@ -201,7 +202,7 @@ def accounts_onboarded(accounts: DataFrame, onboarded: DataFrame) -> DataFrame:
     reqs = R.requests(accounts).select("UserID", "RequestID", "RequestTimestamp", "CompanyEmail", "CompanyPhone")
     ok = onboarded.where(F.col("Decision") == "onboarded").join(reqs, ["UserID", "RequestID"], "inner")
     last = ok.groupBy("UserID").agg(F.max(F.struct(
-        F.col("RequestTimestamp").isNotNull().alias("a"), F.col("RequestTimestamp").alias("b"),
+        F.col("RequestTimestamp").isNull().alias("a"), F.col("RequestTimestamp").alias("b"),
         F.col("RequestID").alias("c"), "CompanyName", "CompanyEmail", "CompanyPhone")).alias("_w")) \
         .withColumnRenamed("UserID", "_u")
     top_sponsor = _top(accounts.select(F.col("sponsor.Sponsor_ID").alias("Sponsor_ID")), "Sponsor_ID")

@@ -29,7 +29,7 @@ def event_report(contests: DataFrame, entries: DataFrame, categories: DataFrame,
     ``fee * greatest(n, 1)``. ``BilledRevenue`` is the plain ``fee * n``.
     """
     counts = entries.groupBy(F.col("EventID").alias("Event_ID")).agg(
-        _count_distinct("RegistrationID", "ParticipantCount")
+        F.count("RegistrationID").alias("ParticipantCount")
     )
     fee = F.coalesce(F.col("RegistrationFee"), F.lit(0).cast("decimal(10,2)"))
     n = F.coalesce(F.col("ParticipantCount"), F.lit(0).cast("long"))

@@ -116,21 +116,28 @@ def update_rows(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFr
 
 def transition(target: DataFrame, requests: DataFrame, key: str, col: str,
                rules: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Change ``col`` only along allowed (from, to) moves; the last request per key wins.
+    """Change ``col`` only along allowed (from, to) moves, each key's requests in order of ``seq``.
 
-    ``requests`` has (seq, key, To). Statuses compare ignoring case and space.
-    Returns the new table and the refused requests.
+    ``requests`` has (seq, key, To). Statuses compare ignoring case and space. A
+    refused request changes nothing, and the next one starts from the status
+    before it. Returns the new table and the refused requests with a reason.
     """
-    allowed = target.sparkSession.createDataFrame([(a.lower(), b) for a, b in rules], "_from string, _to string")
-    last = requests.groupBy(key).agg(F.max(F.struct("seq", "To")).alias("_r")).select(key, F.col("_r.To").alias("To"))
-    cur = target.select(key, folded(col).alias("_from"))
-    checked = last.join(cur, key, "left")
-    moves = F.broadcast(allowed)
-    ok = checked.join(moves, (checked["_from"] == moves["_from"]) & (checked["To"] == moves["_to"]), "left_semi") \
-        .select(key, "To")
-    refused = checked.join(ok.select(key), key, "left_anti").withColumn("Reason", F.lit("not_allowed"))
-    j = target.join(ok, key, "left")
-    out = j.select(*[F.coalesce(F.col("To"), F.col(c)).alias(c) if c == col else F.col(c) for c in target.columns])
+    moves = F.array(*[F.lit(f"{a.lower()}>{b}") for a, b in rules])
+    asked = requests.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("seq", "To"))).alias("_asked"))
+    none = F.filter("_asked", lambda _: F.lit(False))
+
+    def apply(state: Column, request: Column) -> Column:
+        ok = F.coalesce(F.array_contains(moves, F.concat(folded(state["To"]), F.lit(">"), request["To"])), F.lit(False))
+        return F.struct(F.when(ok, request["To"]).otherwise(state["To"]).alias("To"),
+                        F.when(ok, state["refused"]).otherwise(F.array_append(state["refused"], request)).alias("refused"))
+
+    start = F.struct(F.col("_old").alias("To"), none.alias("refused"))
+    done = asked.join(target.select(key, F.col(col).alias("_old")), key, "left") \
+        .select(key, F.aggregate("_asked", start, apply).alias("_done"))
+    refused = done.select(key, F.explode("_done.refused").alias("_r")).select(
+        key, "_r.seq", "_r.To", F.lit("not_allowed").alias("Reason"))
+    j = target.join(done, key, "left")
+    out = j.select(*[F.coalesce(F.col("_done.To"), F.col(c)).alias(c) if c == col else F.col(c) for c in target.columns])
     return out, refused
 
 
@@ -159,13 +166,16 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> tup
 
 
 def parse_client_time(c: str | Column) -> Column:
-    """ISO-8601 text from a client (zone suffix allowed) as a wall-clock UTC timestamp, whole seconds.
+    """ISO-8601 text from a client as a wall-clock UTC timestamp, whole seconds.
 
+    Text without a zone suffix is taken as UTC, whatever the session zone.
     Unparseable text gives null instead of failing the job.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    ts = F.try_to_timestamp(col)
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    zoned = text.rlike(r"[0-9](Z|[+-][0-9]{2}(:?[0-9]{2})?)$") & text.contains(":")
+    instant = F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+    local = F.date_trunc("second", instant).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
 # Foreign-key edges used by cascade_delete: (parent, parent key, child, child column, action),

@@ -277,8 +277,8 @@ def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
 
     ``forms``: seq, UserName, Email, Phone, RoleID (null means Participant),
     University, Expertise, CompanyName. A form is rejected when its e-mail
-    (trimmed, case ignored) is taken by a stored account or an earlier form,
-    or when a sponsor form has no company. New UserIDs follow the highest
+    (trimmed, case ignored) is taken by a stored account or an earlier accepted
+    form, or when a sponsor form has no company. New UserIDs follow the highest
     stored id in form order.
     """
     email = F.lower(F.trim(F.col("Email")))
@@ -286,12 +286,13 @@ def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
     f = forms.withColumn("_email", email).withColumn(
         "RoleID", F.coalesce(F.col("RoleID").cast("long"), F.lit(ROLE_ID["Participant"]).cast("long"))
     )
-    first = f.groupBy("_email").agg(F.min("seq").alias("_first"))
     company = F.coalesce(F.trim(F.col("CompanyName")), F.lit(""))
+    complete = F.col("RoleID").between(1, 5) & ((F.col("RoleID") != ROLE_ID["Sponsor"]) | (company != ""))
+    first = f.where(complete).groupBy("_email").agg(F.min("seq").alias("_first"))
     decided = f.join(taken, "_email", "left").join(first, "_email", "left").withColumn(
         "Decision",
         F.when(F.col("_email").isNull() | ~F.col("_email").contains("@"), "bad_email")
-        .when(F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first")), "email_taken")
+        .when(F.col("_taken").isNotNull() | null_safe_bool(F.col("seq") > F.col("_first")), "email_taken")
         .when((F.col("RoleID") == ROLE_ID["Sponsor"]) & (company == ""), "company_required")
         .when(~F.col("RoleID").between(1, 5), "unknown_role")
         .otherwise("created"),

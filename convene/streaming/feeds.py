@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +16,18 @@ def read_feed(spark: SparkSession, root: str, name: str, max_files: int | None =
 
     A table stored as one file ``<name>.parquet`` is picked out of ``root`` with a
     glob filter; a folder ``<name>.parquet/`` of part files is streamed file
-    by file, oldest first, ``max_files`` per micro-batch.
+    by file, oldest first, ``max_files`` per micro-batch. A missing table
+    raises an error.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path) or "://" in root:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        raise FileNotFoundError(path)
+    if store.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

@@ -11,56 +11,54 @@ from tests.tables import d, hours, table, ts
 AS_OF = "2026-01-15 12:00:00"
 
 
-def seed_contests(spark):
+def some_contests(spark):
     rows = [
-        dict(Event_ID=1, EventName="A", EventDateTime=ts("2025-06-01 09:00"), RegistrationFee=150, CategoryID=1,
-             MaxParticipants=50),
-        dict(Event_ID=2, EventName="B", EventDateTime=ts("2025-06-02 09:00"), RegistrationFee=100, CategoryID=2,
-             MaxParticipants=30),
-        dict(Event_ID=3, EventName="C", EventDateTime=ts("2026-06-03 09:00"), RegistrationFee=200, CategoryID=3,
-             MaxParticipants=20),
-        dict(Event_ID=4, EventName="D", EventDateTime=ts("2025-06-04 09:00"), RegistrationFee=75, CategoryID=1,
-             MaxParticipants=40),
+        dict(Event_ID=11, EventName="Kite race", EventDateTime=ts("2025-09-14 13:00"), RegistrationFee=35, CategoryID=4,
+             MaxParticipants=12),
+        dict(Event_ID=12, EventName="Sand castles", EventDateTime=ts("2026-08-21 10:30"), RegistrationFee=8,
+             CategoryID=4, MaxParticipants=90),
+        dict(Event_ID=13, EventName="Night quiz", EventDateTime=ts("2025-11-30 20:00"), RegistrationFee=61, CategoryID=2,
+             MaxParticipants=None),
     ]
     return table(spark, "contests", rows)
 
 
-def seed_categories(spark):
+def all_categories(spark):
     names = ["Tech Events", "Business Competitions", "Gaming Tournaments", "General Events"]
     return table(spark, "categories", [dict(CategoryID=i + 1, CategoryName=n) for i, n in enumerate(names)])
 
 
 def test_event_report_charges_one_fee_without_entries(spark):
     empty = table(spark, "entries", [])
-    rows = {r.Event_ID: r for r in reports.event_report(seed_contests(spark), empty, seed_categories(spark), AS_OF)
+    rows = {r.Event_ID: r for r in reports.event_report(some_contests(spark), empty, all_categories(spark), AS_OF)
             .collect()}
-    assert [float(rows[i].Revenue) for i in (1, 2, 3, 4)] == [150, 100, 200, 75]
+    assert [float(rows[i].Revenue) for i in (11, 12, 13)] == [35, 8, 61]
     assert all(rows[i].ParticipantCount == 0 and float(rows[i].BilledRevenue) == 0 for i in rows)
-    assert rows[3].Status == "Upcoming" and rows[1].Status == "Completed"
+    assert rows[12].Status == "Upcoming" and rows[11].Status == "Completed"
 
 
 def test_event_report_counts_entries(spark):
-    entries = table(spark, "entries", [dict(RegistrationID=i, EventID=1, PaymentStatus="Pending") for i in range(3)])
-    row = [r for r in reports.event_report(seed_contests(spark), entries, seed_categories(spark), AS_OF).collect()
-           if r.Event_ID == 1][0]
-    assert row.ParticipantCount == 3 and float(row.Revenue) == 450
+    entries = table(spark, "entries", [dict(RegistrationID=i, EventID=13, PaymentStatus="Pending") for i in range(4)])
+    row = [r for r in reports.event_report(some_contests(spark), entries, all_categories(spark), AS_OF).collect()
+           if r.Event_ID == 13][0]
+    assert row.ParticipantCount == 4 and float(row.Revenue) == 244
 
 
-def test_financial_report_seed(spark):
+def test_financial_report_without_sponsors_and_guests(spark):
     contracts = table(spark, "contracts", [])
-    packages = table(spark, "packages", [dict(PackageID=1, PackageName="Title Sponsor", PackageCost=10000)])
-    rooms = table(spark, "rooms", [dict(RoomID=i, Capacity=5, Price=700, AvailabilityStatus="Available")
-                                   for i in range(30)])
+    packages = table(spark, "packages", [dict(PackageID=1, PackageName="Title Sponsor", PackageCost=3300)])
+    rooms = table(spark, "rooms", [dict(RoomID=i, Capacity=2, Price=48, AvailabilityStatus="Available")
+                                   for i in range(7)])
     got = {r.Category: (float(r.Amount), r.Percentage)
-           for r in reports.financial_report(seed_contests(spark), contracts, packages, rooms).collect()}
-    assert got == {"Event Registration": (525.0, 100.0), "Sponsorship": (0.0, 0.0), "Accommodation": (0.0, 0.0)}
+           for r in reports.financial_report(some_contests(spark), contracts, packages, rooms).collect()}
+    assert got == {"Event Registration": (104.0, 100.0), "Sponsorship": (0.0, 0.0), "Accommodation": (0.0, 0.0)}
 
 
 def test_occupancy_summary(spark):
     rooms = table(spark, "rooms", [dict(RoomID=i, AvailabilityStatus="Occupied" if i < 3 else " available ")
-                                   for i in range(30)])
+                                   for i in range(12)])
     r = reports.occupancy_summary(rooms).collect()[0]
-    assert (r.TotalRooms, r.OccupiedRooms, r.AvailableRooms, r.OccupancyRate) == (30, 3, 27, 10.0)
+    assert (r.TotalRooms, r.OccupiedRooms, r.AvailableRooms, r.OccupancyRate) == (12, 3, 9, 25.0)
     empty = reports.occupancy_summary(table(spark, "rooms", [])).collect()[0]
     assert empty.OccupancyRate == 0.0
 
@@ -81,8 +79,8 @@ def test_university_demographics_counts_joined_rows(spark):
 
 def test_category_event_counts_keep_zeros(spark):
     got = {r.CategoryID: r.EventCount
-           for r in reports.category_event_counts(seed_categories(spark), seed_contests(spark)).collect()}
-    assert got == {1: 2, 2: 1, 3: 1, 4: 0}
+           for r in reports.category_event_counts(all_categories(spark), some_contests(spark)).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 2}
 
 
 def bookings(spark, spans):
