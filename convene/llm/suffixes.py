@@ -175,42 +175,55 @@ def deduplicated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     if len(anchor):
                         parts.append((anchor, segment, np.full(len(anchor), doc), np.full(len(anchor), key), (start + at) << 8 | count))
             if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], names=names)
+                columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*known_repeats(*columns), *columns[2:])],
+                                                 names=["anchor", "segment", "again", "doc", "key", "run"])
+
+    def known_repeats(anchor: np.ndarray, segment: np.ndarray, doc: np.ndarray, key: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Marks segments that these texts hold earlier; they need no comparison, so they spread over all tasks."""
+        order = np.lexsort((run, doc, segment, anchor))
+        new = np.diff(anchor[order], prepend=0) != 0
+        new |= np.diff(segment[order], prepend=0) != 0
+        new[:1] = True
+        first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        again = np.zeros(len(anchor), bool)
+        again[order] = (doc[order] != doc[first]) | (run[order] >> 8 != run[first] >> 8)
+        spread = anchor ^ (run + key) * np.int64(0x5851F42D4C957F2D)
+        return np.where(again, spread, anchor), segment, again
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of spots sorted by anchor and segment, those that repeat as a whole and those whose anchor has other segments."""
         held, others = None, False
         for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             if not len(columns[0]):
                 continue
             if held is not None:
                 columns = [np.r_[a, b] for a, b in zip(held, columns, strict=True)]
-            anchor, segment, doc, _, run = columns
+            anchor, segment, known, doc, _, run = columns
             new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
             first = np.flatnonzero(new_anchor | np.r_[True, segment[1:] != segment[:-1]])
             mixed = ~new_anchor[first]
             mixed[0] |= others
             mixed[:-1] |= ~new_anchor[first[1:]]
             of = np.repeat(first, np.diff(first, append=len(anchor)))
-            again = (doc != doc[of]) | (run >> 8 != run[of] >> 8)
+            again = known | (doc != doc[of]) | (run >> 8 != run[of] >> 8)
             keep = again.copy()
             keep[first[mixed]] = True
             # Whether the last segment is its anchor's only one shows in the next batch.
             keep[first[-1]] = False
-            held, others = [c[first[-1:]] for c in columns], bool(mixed[-1])
+            held, others = [c[first[-1:]] for c in columns], bool(mixed[-1] | again[first[-1]])
             yield spots_of(columns, keep, again)
         if held is not None and others:
-            yield spots_of(held, np.array([True]), np.array([False]))
+            yield spots_of(held, np.array([True]), held[2])
 
     def spots_of(columns: list[np.ndarray], keep: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
-        anchor, _, doc, key, run = columns
+        anchor, _, _, doc, key, run = columns
         return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (anchor, doc, key, run >> 8, run & 255, again)],
                                           names=["anchor", "doc", "key", "start", "count", "again"])
 
-    names = ["anchor", "segment", "doc", "key", "run"]
-    spots = map_batches(rows.select("doc", "text"), find, "anchor long, segment long, doc long, key long, run long")
-    met = written(map_batches(spots.repartition("anchor").sortWithinPartitions(*names), compare,
+    spots = map_batches(rows.select("doc", "text"), find, "anchor long, segment long, again boolean, doc long, key long, run long")
+    met = written(map_batches(spots.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc", "run"), compare,
                               "anchor long, doc long, key long, start long, count long, again boolean"), "repeats")
 
     def with_runs(found: DataFrame, *columns: str) -> DataFrame:
