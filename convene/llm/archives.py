@@ -144,7 +144,7 @@ def normalise(decisions: DataFrame, folder: str) -> DataFrame:
                 if n - 1 in refers:
                     kind, block = "revisit", block[:block.index(b"\r\n\r\n") + 4]
                     headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<{PAGE}{refers[n - 1]}>"}
-                packer = zlib.compressobj(5, wbits=31)
+                packer = zlib.compressobj(3, wbits=31)
                 member = packer.compress(record(kind, headers, block)) + packer.flush()
                 out.write(member)
                 entry = {"id": headers["WARC-Record-ID"], "offset": offset, "length": len(member)}
@@ -153,7 +153,9 @@ def normalise(decisions: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame({"archive": [name], "records": [n]})
 
     ship_package(decisions.sparkSession)
-    return written(decisions.groupBy("archive").applyInPandas(run, "archive string, records long"), "normalised")
+    # As many tasks as archives: the rows are few, the work behind them is not.
+    archives = decisions.select("archive").distinct().count()
+    return written(decisions.repartition(max(1, archives), "archive").groupBy("archive").applyInPandas(run, "archive string, records long"), "normalised")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -191,7 +193,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ship_package(archives.sparkSession)
     columns = ["page", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     schema = "page string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"
-    spread = archives.select("archive").repartition(F.col("archive"))
+    spread = archives.select("archive").repartition(max(1, archives.count()), "archive")
     return spread.mapInPandas(run, schema)
 
 
