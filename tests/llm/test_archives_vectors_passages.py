@@ -89,15 +89,45 @@ def test_the_model_learns(spark):
     for i in range(2, len(row)):
         row[i] = row[i - 2] % 5 + 1 if rng.random() < 0.9 else rng.integers(1, 6)
     w = np.lib.stride_tricks.sliding_window_view(row, attention.SEEN + 1)[::8]
-    start = attention.initial(8)
-    trained = attention.train(start, w[:4000], passes=3)
-    assert attention.log_probabilities(trained, w[4000:]).mean() > -1.2 > attention.log_probabilities(start, w[4000:]).mean()
-    loss, slope = attention.gradient({k: v.astype(float) for k, v in start.items()}, w[:3])
+    start, even = attention.initial(8), np.zeros((1, 8), np.float32)
+    trained = attention.train(start, even, w[:4000], passes=3)
+    assert attention.log_probabilities(trained, even, w[4000:]).mean() > -1.2 > attention.log_probabilities(start, even, w[4000:]).mean()
+    loss, slope = attention.gradient({k: v.astype(float) for k, v in start.items()}, even.astype(float), w[:3])
     for k in start:
         moved = {a: b.astype(float) for a, b in start.items()}
         at = (int(w[0, 3]), 2) if k == "embed" else tuple(n // 2 for n in start[k].shape)
         moved[k][at] += 1e-5
-        assert abs((attention.gradient(moved, w[:3])[0] - loss) / 1e-5 - slope[k][at]) < 1e-4
+        assert abs((attention.gradient(moved, even.astype(float), w[:3])[0] - loss) / 1e-5 - slope[k][at]) < 1e-4
+
+
+def test_subword_probabilities_add_up_to_one():
+    ranks = {bytes([65 + i]): i for i in range(60)}
+    before, after = np.array([0, 0, 3, 3, 60]), np.array([2, 5, 7, 50, 1])
+    times = np.array([9, 1, 4, 2, 3])
+    counts = np.bincount(after, times, minlength=60)
+    known = scoring.Vocabulary.from_counts(ranks, counts, before, after, times, ends=2)
+    for place in (0, 3, 4, 60):
+        each = 10 ** known.shares(np.full(60, place), np.arange(60))
+        assert np.allclose(np.bincount(known.symbol, each)[1:], 1)
+    assert np.allclose(np.exp(known.expected()).sum(axis=1), 1)
+
+
+def test_the_model_reads_new_words_better_than_word_frequencies(spark):
+    rng = random.Random(4)
+    parts = ["ta", "ri", "mon", "sel", "du", "ka"]
+
+    def word() -> str:
+        # Made up: each part is followed by one of two others, so most words are new but look alike.
+        at, out = rng.randrange(6), ""
+        for _ in range(rng.randint(3, 8)):
+            out, at = out + parts[at], (at + rng.randint(1, 2)) % 6
+        return out
+
+    seen, unseen = ([(i, " ".join(word() for _ in range(60))) for i in range(n)] for n in (300, 40))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = scoring.scored(spark.createDataFrame(unseen, "doc_id long, text string"),
+                           spark.createDataFrame(seen, "doc_id long, text string"), path).collect()
+    assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
 def test_each_symbol_is_scored_once():
