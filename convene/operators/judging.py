@@ -127,6 +127,17 @@ def record_evaluations(scores: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def judge_leniency(scores: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each judge's mean score beside their fellow judges', over the performances that several judges scored."""
+    performance = ["ParticipantID", "RoundID"]
+    held = record_evaluations(scores, accounts).select(
+        "JudgeID", *performance, (F.col("TechnicalScore") + F.col("PresentationScore") + F.col("InnovationScore")).alias("_own"))
+    shared = held.groupBy(*performance).agg(F.count("*").alias("_n"), F.sum("_own").alias("_all")).where(F.col("_n") > 1)
+    peers = (F.col("_all") - F.col("_own")) / (3 * (F.col("_n") - 1))
+    return held.join(shared, performance).groupBy("JudgeID").agg(
+        F.count("*").alias("SharedPerformances"), (F.sum("_own") / (3 * F.count("*"))).alias("OwnMean"), F.avg(peers).alias("PeerMean"))
+
+
 def rejected_evaluations(scores: DataFrame, accounts: DataFrame) -> DataFrame:
     """Submissions refused by :func:`record_evaluations`, with the reason."""
     return _judged_submissions(scores, accounts).where(F.col("Reason").isNotNull()).select(
@@ -289,3 +300,12 @@ FROM judged j JOIN r ON r.Event_ID = j.Event_ID JOIN people p ON p.Event_ID = j.
 LEFT JOIN owner o ON o.pid = p.ParticipantID LEFT JOIN accounts a ON a.UserID = o.UserID
 LEFT JOIN eff ON eff.JudgeID = j.JudgeID AND eff.ParticipantID = p.ParticipantID AND eff.RoundID = r.RoundID
 """
+
+JUDGE_LENIENCY_SQL = """
+WITH e AS (""" + RECORD_EVALUATIONS_SQL + """)
+SELECT a.JudgeID, count(*) AS SharedPerformances, avg(a.Score) AS OwnMean, avg(a.peers) AS PeerMean
+FROM (SELECT x.JudgeID, x.ParticipantID, x.RoundID, x.Score, avg(y.Score) AS peers
+      FROM e x JOIN e y ON y.ParticipantID = x.ParticipantID AND y.RoundID = x.RoundID AND y.JudgeID <> x.JudgeID
+      GROUP BY ALL) a
+GROUP BY a.JudgeID
+"""

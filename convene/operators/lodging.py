@@ -81,7 +81,7 @@ def suggest_rooms(lodging: DataFrame, rooms: DataFrame) -> DataFrame:
     return req.join(choices, ["Budget", "NumberOfPeople"], "inner").select("AccommodationID", "RoomID", "Decision")
 
 
-ALLOCATION_SCHEMA = "AccommodationID long, RoomID long, Decision string"
+ALLOCATION_SCHEMA = "AccommodationID long, RoomID long, Decision string, _pool long"
 
 
 def _allocate_pool(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -139,36 +139,76 @@ def _allocate_pool(pdf: pd.DataFrame) -> pd.DataFrame:
             if total >= n:
                 break
     return pd.DataFrame({"AccommodationID": pd.array(out_acc, dtype="Int64"),
-                         "RoomID": pd.array(out_room, dtype="Int64"), "Decision": out_dec})
+                         "RoomID": pd.array(out_room, dtype="Int64"), "Decision": out_dec, "_pool": pdf["_pool"].iloc[0]})
 
 
-def allocate_rooms(lodging: DataFrame, rooms: DataFrame, pool_col: str | None = None) -> DataFrame:
-    """Allocate rooms to open requests in AccommodationID order, using rooms up as they go.
-
-    Each request's choice depends on every earlier choice in its pool, so a
-    pool is decided by one ordered pass (:func:`_allocate_pool`) over compact
-    (id, size, budget) and (id, capacity, price) tuples. Independent pools
-    (``pool_col`` present on both requests and rooms, e.g. a site) run in
-    parallel; without it the whole request table is one pool.
-    """
-    req = open_requests(lodging)
-    pool = room_pool(rooms)
-    key = F.col(pool_col) if pool_col else F.lit(0)
-    both = req.select(key.alias("_pool"), F.lit(0).alias("_kind"), "AccommodationID", "NumberOfPeople",
+def _allocated(req: DataFrame, pool: DataFrame) -> DataFrame:
+    """Serve the requests of each ``_pool`` from its rooms; pools run in parallel."""
+    both = req.select("_pool", F.lit(0).alias("_kind"), "AccommodationID", "NumberOfPeople",
                       F.col("Budget").cast("double").alias("Budget"),
                       F.lit(None).cast("long").alias("RoomID"), F.lit(None).cast("int").alias("Capacity"),
                       F.lit(None).cast("double").alias("Price")).unionByName(
-        pool.select(key.alias("_pool"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("AccommodationID"),
+        pool.select("_pool", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("AccommodationID"),
                     F.lit(None).cast("int").alias("NumberOfPeople"), F.lit(None).cast("double").alias("Budget"),
                     "RoomID", "Capacity", F.col("Price").cast("double").alias("Price"))
     )
     ship_package(both.sparkSession)
-    decided = both.groupBy("_pool").applyInPandas(_allocate_pool, ALLOCATION_SCHEMA)
+    return both.groupBy("_pool").applyInPandas(_allocate_pool, ALLOCATION_SCHEMA)
+
+
+def allocate_rooms(lodging: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Allocate one shared pool of rooms to open requests in AccommodationID order.
+
+    Each request's choice depends on every earlier one, so one task decides the
+    whole pool. For more than a few million requests divide the rooms into
+    sites and use :func:`allocate_rooms_by_site`.
+    """
+    one = F.lit(0).cast("long")
+    decided = _allocated(open_requests(lodging).withColumn("_pool", one), room_pool(rooms).withColumn("_pool", one))
     return decided.select("AccommodationID", "RoomID", "Decision",
                           F.lit(None).cast("date").alias("CheckInDate"),
                           F.lit(None).cast("date").alias("CheckOutDate"))
 
 
+def allocate_rooms_by_site(lodging: DataFrame, rooms: DataFrame, site_links: DataFrame) -> DataFrame:
+    """Allocate each site's rooms to the requests for that site, in AccommodationID order.
+
+    A room or request linked to several sites belongs to the lowest. Requests
+    without a site are refused with ``no_site``.
+    """
+    def sited(rows: DataFrame, key: str) -> DataFrame:
+        site = site_links.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("SiteID").alias("_pool"))
+        return rows.join(site, key, "left")
+
+    req = sited(open_requests(lodging), "AccommodationID")
+    decided = _allocated(req.where(F.col("_pool").isNotNull()), sited(room_pool(rooms), "RoomID").where(F.col("_pool").isNotNull()))
+    homeless = req.where(F.col("_pool").isNull()).select(
+        "AccommodationID", F.col("_pool").alias("SiteID"), F.lit(None).cast("long").alias("RoomID"), F.lit("no_site").alias("Decision"))
+    return decided.select("AccommodationID", F.col("_pool").alias("SiteID"), "RoomID", "Decision").unionByName(homeless)
+
+
+def lodging_nights(lodging: DataFrame) -> DataFrame:
+    """Stays, rooms and people lodged each night, and the rooms that several requests hold at once.
+
+    People are counted within their own row, so only counts for each room and
+    night are shuffled.
+    """
+    held = F.filter("stays", lambda s: s["RoomID"].isNotNull() & (s["CheckInDate"] < s["CheckOutDate"]))
+    rows = lodging.where(null_safe_bool(is_word("AccommodationStatus", "Allocated"))).select(
+        "AccommodationID", "NumberOfPeople", F.transform(held, lambda s: F.struct(
+            s["RoomID"].alias("RoomID"), F.sequence(s["CheckInDate"], F.date_sub(s["CheckOutDate"], 1)).alias("nights"))).alias("_held"))
+    rooms = rows.select("AccommodationID", F.explode("_held").alias("_h")) \
+        .select("AccommodationID", "_h.RoomID", F.explode("_h.nights").alias("Night")) \
+        .groupBy("Night", "RoomID").agg(F.count("*").alias("n"), (F.min("AccommodationID") < F.max("AccommodationID")).alias("twice"))
+    people = rows.select("NumberOfPeople", F.explode(F.array_distinct(F.flatten(F.transform("_held", lambda h: h["nights"])))).alias("Night"))
+    zero = F.lit(0).cast("long")
+    parts = rooms.groupBy("Night").agg(
+        F.sum("n").alias("Stays"), F.count("*").alias("RoomsUsed"), F.count_if("twice").alias("DoubleBookedRooms")).withColumn("People", zero)
+    heads = people.groupBy("Night").agg(F.sum("NumberOfPeople").alias("People"))
+    parts = parts.unionByName(heads.select("Night", *[zero.alias(c) for c in parts.columns[1:4]], "People"))
+    return parts.groupBy("Night").agg(*[F.sum(c).alias(c) for c in parts.columns[1:]])
+
+
 def check_in(lodging: DataFrame, as_of: str) -> DataFrame:
     """Check in every stay due by ``as_of`` that has no record yet or is still Reserved."""
     today = as_date(as_of)
@@ -213,6 +253,18 @@ def check_out(lodging: DataFrame, as_of: str, release_early: bool = False) -> Da
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
+LODGING_NIGHTS_SQL = """
+WITH s AS (SELECT AccommodationID, NumberOfPeople, UNNEST(stays) AS s FROM lodging WHERE lower(trim(AccommodationStatus)) = 'allocated'),
+n AS (SELECT AccommodationID, NumberOfPeople, s.RoomID AS RoomID,
+             CAST(UNNEST(generate_series(CAST(s.CheckInDate AS TIMESTAMP), s.CheckOutDate - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS Night
+      FROM s WHERE s.RoomID IS NOT NULL AND s.CheckInDate < s.CheckOutDate),
+r AS (SELECT Night, RoomID, count(*) AS n, count(DISTINCT AccommodationID) AS requests FROM n GROUP BY ALL),
+p AS (SELECT Night, sum(NumberOfPeople) AS People FROM (SELECT DISTINCT Night, AccommodationID, NumberOfPeople FROM n) GROUP BY Night)
+SELECT Night, CAST(sum(r.n) AS BIGINT) AS Stays, count(*) AS RoomsUsed, count(*) FILTER (WHERE requests > 1) AS DoubleBookedRooms,
+       CAST(any_value(People) AS BIGINT) AS People
+FROM r JOIN p USING (Night) GROUP BY Night
+"""
+
 CHECK_IN_SQL = """
 WITH s AS (SELECT AccommodationStatus, UNNEST(stays) AS s FROM lodging)
 SELECT s.s.AllocationID AS AllocationID,

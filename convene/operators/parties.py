@@ -7,17 +7,18 @@ decided in ``seq`` order:
 ``unknown_event``      the contest does not exist;
 ``not_a_participant``  the leader's e-mail belongs to no participant account;
 ``already_registered`` the leader already holds an entry for the contest;
-``duplicate``          an earlier request of this run has the same leader and contest;
 ``team_name_required`` a team (any other member) without a name;
 ``team_too_large``     1 + members exceeds the contest's limit;
 ``invalid_member_email`` a member e-mail without '@';
-``team_name_taken``    an earlier request of this run reserved the same team name;
+``duplicate``          an earlier valid request has the same leader and contest;
+``team_name_taken``    a stored team or an earlier valid request has the same name;
 ``full``               the party does not fit in the seats left;
 ``admitted``           otherwise: one entry per person, one payment per party.
 
-Unknown member e-mails become temporary participant accounts. Team names are
-reserved by the first request that uses them, whatever its outcome, so only
-the capacity rule depends on earlier decisions.
+Unknown member e-mails become temporary participant accounts. A request is
+valid when it passes its own checks. A valid request holds its leader's place
+and its team name even if the contest turns out full, so only the capacity
+rule depends on earlier decisions.
 
 Capacity with parties of different sizes is an ordered fold, decided
 exactly without collecting a contest's requests: while the running total of
@@ -33,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convene.functions import as_timestamp, global_position, ordered_position, running_total
+from convene.functions import as_timestamp, global_position, is_word, null_safe_bool, ordered_position, running_total
 from convene.operators import records as R
 from convene.operators.records import contest_caps
 from convene.session import checkpoint_root
@@ -52,7 +53,8 @@ def _participants_by_email(accounts: DataFrame) -> DataFrame:
     ).select("_email", F.col("_p.UserID").alias("_uid"), F.col("_p.Participant_ID").alias("_pid"))
 
 
-def _pre_decisions(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame) -> DataFrame:
+def _pre_decisions(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame,
+                   teams: DataFrame | None) -> DataFrame:
     people = _participants_by_email(accounts)
     caps = contest_caps(contests, "_known")
     members = F.coalesce(F.col("Members"), F.array().cast("array<string>"))
@@ -67,36 +69,50 @@ def _pre_decisions(parties: DataFrame, contests: DataFrame, entries: DataFrame,
     )
     held = entries.where(F.col("ParticipantID").isNotNull()).select(
         "EventID", F.col("ParticipantID").alias("_pid")).distinct().withColumn("_held", F.lit(True))
-    first_lead = p.groupBy("EventID", "_lead").agg(F.min("seq").alias("_first_lead"))
-    first_name = p.where(F.col("_name").isNotNull() & (F.col("_name") != "")).groupBy("_name") \
-        .agg(F.min("seq").alias("_first_name"))
     bad_member = F.exists("Members", lambda m: m.isNull() | ~m.contains("@"))
-    return (
-        p.join(held, ["EventID", "_pid"], "left")
-        .join(first_lead, ["EventID", "_lead"], "left")
-        .join(first_name, "_name", "left")
-        .withColumn(
-            "_pre",
-            F.when(F.col("_known").isNull(), "unknown_event")
-            .when(F.col("_pid").isNull(), "not_a_participant")
-            .when(F.col("_held").isNotNull(), "already_registered")
-            .when(F.col("seq") != F.col("_first_lead"), "duplicate")
-            .when(F.col("_team") & (F.coalesce(F.col("_name"), F.lit("")) == ""), "team_name_required")
-            .when(F.col("_team") & F.col("MaxParticipants").isNotNull()
-                  & (F.col("PartySize") > F.col("MaxParticipants")), "team_too_large")
-            .when(bad_member, "invalid_member_email")
-            .when(F.col("_team") & (F.col("seq") != F.col("_first_name")), "team_name_taken"),
-        )
-    )
-
-
-def register_parties(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    p = p.join(held, ["EventID", "_pid"], "left").withColumn(
+        "_pre",
+        F.when(F.col("_known").isNull(), "unknown_event")
+        .when(F.col("_pid").isNull(), "not_a_participant")
+        .when(F.col("_held").isNotNull(), "already_registered")
+        .when(F.col("_team") & (F.coalesce(F.col("_name"), F.lit("")) == ""), "team_name_required")
+        .when(F.col("_team") & F.col("MaxParticipants").isNotNull()
+              & (F.col("PartySize") > F.col("MaxParticipants")), "team_too_large")
+        .when(bad_member, "invalid_member_email"))
+    if teams is not None:
+        stored = teams.select(_email_key(F.col("TeamName")).alias("_name")).distinct().withColumn("_stored", F.lit(True))
+        p = p.join(stored, "_name", "left").withColumn(
+            "_pre", F.coalesce("_pre", F.when(F.col("_stored"), "team_name_taken"))).drop("_stored")
+    # Only requests that pass their own checks stand in the way of later ones.
+    valid = F.when(F.col("_pre").isNull(), F.col("seq"))
+    first_lead = p.groupBy("EventID", "_lead").agg(F.min(valid).alias("_first_lead"))
+    p = p.join(first_lead, ["EventID", "_lead"], "left").withColumn(
+        "_pre", F.coalesce("_pre", F.when(F.col("seq") != F.col("_first_lead"), "duplicate")))
+    first_name = p.where(F.col("_name").isNotNull()).groupBy("_name").agg(F.min(valid).alias("_first_name"))
+    return p.join(first_name, "_name", "left").withColumn(
+        "_pre", F.coalesce("_pre", F.when(F.col("_team") & (F.col("seq") != F.col("_first_name")), "team_name_taken")))
+
+
+def party_forms(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Registration forms as party requests: the sender leads, and an individual comes alone."""
+    leader = accounts.groupBy("UserID").agg(F.min("Email").alias("Leader"))
+    team = null_safe_bool(is_word("RegistrationType", "team"))
+    return requests.join(leader, "UserID", "left").select(
+        F.col("RequestID").alias("seq"), "EventID", F.when(team, F.col("TeamName")).alias("TeamName"), "Leader",
+        F.when(team, F.col("Members")).otherwise(F.array().cast("array<string>")).alias("Members"), "Amount",
+        F.col("PaymentMethod").alias("PaymentType"))
+
+
+def register_parties(parties: DataFrame, contests: DataFrame, entries: DataFrame, accounts: DataFrame,
+                     teams: DataFrame | None = None) -> DataFrame:
     """Decide every party request: (seq, EventID, PartySize, Decision).
 
+    Names of stored ``teams`` are taken.
+
     The compact pre-decision columns are written once with ``checkpoint()``;
     the capacity steps read that copy instead of re-deriving it per branch.
     """
-    staged = _pre_decisions(parties, contests, entries, accounts).select(
+    staged = _pre_decisions(parties, contests, entries, accounts, teams).select(
         "seq", "EventID", "PartySize", "MaxParticipants", "_pre")
     checkpoint_root(staged.sparkSession)
     staged = staged.checkpoint(eager=True)

@@ -345,6 +345,29 @@ def undersized_bookings(bookings: DataFrame, venues: DataFrame, contests: DataFr
     )
 
 
+def timetable_clashes(bookings: DataFrame, contests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Participants and judges who are due at two contests at once.
+
+    Starts from the contests that a person shares: only those pairs have their
+    sessions compared, never all sessions of a day.
+    """
+    of_round = R.rounds(contests).select("Event_ID", F.col("RoundID").alias("Event_RoundID")).distinct()
+    sessions = bookings.where(F.col("EndTime") > F.col("StartTime")) \
+        .select("Event_RoundID", "ScheduleDate", "StartTime", "EndTime").join(of_round, "Event_RoundID").drop("Event_RoundID")
+    active = sessions.select("Event_ID").distinct()
+    due = entries.select(F.lit("participant").alias("PersonRole"), F.col("ParticipantID").alias("PersonID"), F.col("EventID").alias("Event_ID")) \
+        .unionByName(R.panel_seats(contests).select(F.lit("judge").alias("PersonRole"), F.col("JudgeID").alias("PersonID"), "Event_ID"))
+    due = due.where(F.col("PersonID").isNotNull()).distinct().join(active, "Event_ID", "left_semi")
+    first, second = (due.select("PersonRole", "PersonID", F.col("Event_ID").alias(f"EventID{i}")) for i in (1, 2))
+    people = first.join(second, ["PersonRole", "PersonID"]).where(F.col("EventID1") < F.col("EventID2"))
+    one, two = (sessions.select(F.col("Event_ID").alias(f"EventID{i}"), "ScheduleDate", F.col("StartTime").alias(f"_s{i}"),
+                                F.col("EndTime").alias(f"_e{i}")) for i in (1, 2))
+    clashes = people.select("EventID1", "EventID2").distinct().join(one, "EventID1").join(two, ["EventID2", "ScheduleDate"]) \
+        .where(overlaps(F.col("_s1"), F.col("_e1"), F.col("_s2"), F.col("_e2"), "half_open")) \
+        .groupBy("EventID1", "EventID2").agg(F.min("ScheduleDate").alias("FirstClash"), F.count("*").alias("Clashes"))
+    return people.join(clashes, ["EventID1", "EventID2"]).select("PersonRole", "PersonID", "EventID1", "EventID2", "FirstClash", "Clashes")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 SCHEDULE_CONFLICTS_SQL = """
@@ -438,3 +461,17 @@ FROM bookings b JOIN venues v ON v.Venue_ID = b.VenueID JOIN r ON r.RoundID = b.
 JOIN people p ON p.Event_ID = r.Event_ID
 WHERE v.Capacity IS NOT NULL AND p.Entrants > v.Capacity
 """
+
+TIMETABLE_CLASHES_SQL = """
+WITH r AS (SELECT DISTINCT Event_ID, UNNEST(rounds).RoundID AS RoundID FROM contests),
+s AS (SELECT r.Event_ID, b.ScheduleDate, b.StartTime, b.EndTime FROM bookings b JOIN r ON r.RoundID = b.Event_RoundID
+      WHERE b.EndTime > b.StartTime),
+c AS (SELECT x.Event_ID AS EventID1, y.Event_ID AS EventID2, min(x.ScheduleDate) AS FirstClash, count(*) AS Clashes
+      FROM s x JOIN s y ON x.ScheduleDate = y.ScheduleDate AND x.Event_ID < y.Event_ID
+        AND x.StartTime < y.EndTime AND y.StartTime < x.EndTime GROUP BY ALL),
+due AS (SELECT DISTINCT 'participant' AS PersonRole, ParticipantID AS PersonID, EventID FROM entries
+        UNION SELECT DISTINCT 'judge', UNNEST(panel).JudgeID, Event_ID FROM contests)
+SELECT a.PersonRole, a.PersonID, c.EventID1, c.EventID2, c.FirstClash, c.Clashes
+FROM c JOIN due a ON a.EventID = c.EventID1
+JOIN due b ON b.EventID = c.EventID2 AND b.PersonRole = a.PersonRole AND b.PersonID = a.PersonID
+"""

@@ -19,7 +19,8 @@ from convene.operators.records import contest_caps
 from convene.schema import ROLE_ID
 
 
-def admit_registrations(entries: DataFrame, contests: DataFrame, seq_col: str = "RegistrationID") -> DataFrame:
+def admit_registrations(entries: DataFrame, contests: DataFrame, seq_col: str = "RegistrationID",
+                        person: bool = False) -> DataFrame:
     """Decide registration requests in ``seq_col`` order: unknown_event, duplicate, full or admitted.
 
     A repeat of (EventID, ParticipantID) is a duplicate whatever the earlier
@@ -27,7 +28,9 @@ def admit_registrations(entries: DataFrame, contests: DataFrame, seq_col: str =
     takes one seat, so the k-th such request of a contest is admitted exactly
     when k <= MaxParticipants; k comes from a range-split position, so a
     contest holding a large share of all entries is numbered in parallel.
+    With ``person`` the result also has ParticipantID.
     """
+    shown = ["RegistrationID", "EventID", *(["ParticipantID"] if person else [])]
     req = entries.select(F.col(seq_col).alias("_seq"), "RegistrationID", "EventID", "ParticipantID")
     caps = contest_caps(contests, "_known")
     first = req.where(F.col("ParticipantID").isNotNull()).groupBy("EventID", "ParticipantID").agg(
@@ -40,12 +43,12 @@ def admit_registrations(entries: DataFrame, contests: DataFrame, seq_col: str =
                     .when(F.col("_first").isNotNull() & (F.col("_seq") != F.col("_first")), "duplicate"))
     )
     decided = tagged.where(F.col("_pre").isNotNull() | F.col("MaxParticipants").isNull()).select(
-        "RegistrationID", "EventID", F.coalesce("_pre", F.lit("admitted")).alias("Decision")
+        *shown, F.coalesce("_pre", F.lit("admitted")).alias("Decision")
     )
     limited = ordered_position(
         tagged.where(F.col("_pre").isNull() & F.col("MaxParticipants").isNotNull()),
         ["EventID"], "_seq", out="_k",
-    ).select("RegistrationID", "EventID",
+    ).select(*shown,
              F.when(F.col("_k") <= F.col("MaxParticipants"), "admitted").otherwise("full").alias("Decision"))
     return decided.unionByName(limited)
 

@@ -46,3 +46,8 @@ def generate_rounds(spark: SparkSession, root: str, n: int = ROUND_COUNT) -> Dat
 def enrol_rounds(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return J.enrol_rounds(t.contests, t.entries)
+
+
+def judge_leniency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return J.judge_leniency(t.scores, t.accounts)

@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convene.operators import accounts as A
 from convene.operators import apply as X
 from convene.operators import catalog as C
 from convene.operators import changes as M
+from convene.operators import desk as D
 from convene.operators import judging as J
 from convene.operators import lodging as L
+from convene.operators import parties as P
 from convene.operators import scheduling as V
 from convene.operators import workflows as W
 from convene.plans.clock import AS_OF, ROUND_COUNT, TODAY
@@ -170,6 +173,47 @@ def allocate_rooms(spark: SparkSession, root: str, out: str) -> DataFrame:
     return d
 
 
+def allocate_rooms_by_site(spark: SparkSession, root: str, out: str) -> DataFrame:
+    t = Tables(spark, root)
+    d = decide(L.allocate_rooms_by_site(t.lodging, t.rooms, t.site_links))
+    taken = d.where(F.col("Decision") == "allocated").select("RoomID")
+    publish({"lodging": X.lodging_allocated(t.lodging, d), "rooms": X.rooms_with_status(t.rooms, taken, "Occupied")}, out)
+    return d
+
+
+def apply_desk_actions(spark: SparkSession, root: str, out: str) -> DataFrame:
+    t = Tables(spark, root)
+    d = decide(D.decide_actions(t.desk_actions, t.lodging, t.entries, t.accounts))
+    records = decide(D.checkin_records(d, t.lodging))
+    lodging = D.lodging_with_records(t.lodging, records)
+    publish({"lodging": lodging, "rooms": X.rooms_with_status(t.rooms, D.freed_rooms(lodging, records), "Available"),
+             "rejected": X.rejected_rows(d, "moved")}, out)
+    return records
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    t = Tables(spark, root)
+    d = decide(A.merge_duplicate_accounts(t.accounts, t.entries, t.scores, t.contracts))
+    publish({"accounts": A.merged_accounts(t.accounts),
+             "entries": A.with_moved_ids(t.entries, t.accounts, ParticipantID="participant"),
+             "scores": A.with_moved_ids(t.scores, t.accounts, ParticipantID="participant", JudgeID="judge"),
+             "contracts": A.with_moved_ids(t.contracts, t.accounts, SponsorID="sponsor"),
+             "contests": A.with_moved_judges(t.contests, t.accounts)}, out)
+    return d
+
+
+def register_parties(spark: SparkSession, root: str, out: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the entries and payments with those of the admitted parties, their temporary accounts, and the refusals."""
+    t = Tables(spark, root)
+    forms = P.party_forms(t.party_requests, t.accounts)
+    d = decide(P.register_parties(forms, t.contests, t.entries, t.accounts, t.teams))
+    entries, payments = P.party_rows(forms, d, t.accounts, t.entries, t.payments, as_of)
+    publish({"entries": t.entries.unionByName(entries), "payments": t.payments.unionByName(payments),
+             "temporary_participants": P.temporary_participants(forms, d, t.accounts),
+             "rejected": X.rejected_rows(d, "admitted")}, out)
+    return d
+
+
 def approve_role_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
     t = Tables(spark, root)
     d = decide(W.approve_role_requests(t.accounts))

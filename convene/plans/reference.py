@@ -5,7 +5,7 @@ tests (and any caller) run them with DuckDB or Spark SQL over the same
 tables, registered as views under their table names.
 """
 
-from convene.operators import catalog, changes, integrity, judging, lodging, reports, scheduling, search, workflows
+from convene.operators import accounts, catalog, changes, integrity, judging, lodging, reports, scheduling, search, workflows
 
 REFERENCE_SQL = {
     "event_report": reports.EVENT_REPORT_SQL,
@@ -78,6 +78,10 @@ REFERENCE_SQL = {
     "sync_sponsor_phones": changes.SYNC_SPONSOR_PHONES_SQL,
     "dedupe_lodging_requests": changes.DEDUPE_LODGING_REQUESTS_SQL,
     "admit_registrations": workflows.ADMIT_REGISTRATIONS_SQL,
+    "lodging_nights": lodging.LODGING_NIGHTS_SQL,
+    "judge_leniency": judging.JUDGE_LENIENCY_SQL,
+    "timetable_clashes": scheduling.TIMETABLE_CLASHES_SQL,
+    "merge_duplicate_accounts": accounts.MERGE_DUPLICATE_ACCOUNTS_SQL,
     "check_in": lodging.CHECK_IN_SQL,
     "check_out": lodging.CHECK_OUT_SQL,
 }

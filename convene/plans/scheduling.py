@@ -55,3 +55,8 @@ def venue_bookings(spark: SparkSession, root: str) -> DataFrame:
 def undersized_bookings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return V.undersized_bookings(t.bookings, t.venues, t.contests, t.entries)
+
+
+def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return V.timetable_clashes(t.bookings, t.contests, t.entries)

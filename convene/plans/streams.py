@@ -34,12 +34,11 @@ def stream_payment_ledger(spark: SparkSession, root: str, max_files: int | None
 
 
 def stream_admissions(spark: SparkSession, root: str, max_files: int | None = None,
-                      run_id: str | None = None, per_person_state: bool = False) -> DataFrame:
+                      run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     base = job_folder(spark, "stream_admissions", run_id)
     feed = read_feed(spark, root, "entries", max_files)
-    run_to_end(admissions.start_admissions(feed, t.contests, f"{base}/out", f"{base}/checkpoint",
-                                           per_person_state=per_person_state))
+    run_to_end(admissions.start_admissions(feed, t.contests, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select("RegistrationID", "EventID", "Decision")
 
 
@@ -52,10 +51,11 @@ def stream_daily_trend(spark: SparkSession, root: str, max_files: int | None = N
     return trend.read_trend(spark, f"{base}/out", "Registrations")
 
 
-def stream_stay_status(spark: SparkSession, actions_root: str, run_id: str | None = None) -> DataFrame:
-    """Stay status stream over a folder of desk-action files (see :mod:`convene.streaming.stays`)."""
+def stream_stay_status(spark: SparkSession, root: str, max_files: int | None = None,
+                       run_id: str | None = None) -> DataFrame:
+    """Every desk action with the status it found and left, or why it was refused."""
+    t = Tables(spark, root)
     base = job_folder(spark, "stream_stay_status", run_id)
-    feed = spark.readStream.schema("AllocationID long, ActionTime timestamp_ntz, Action string, seq long") \
-        .option("maxFilesPerTrigger", 1).parquet(actions_root)
-    run_to_end(stays.start_stay_status(feed, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    feed = read_feed(spark, root, "desk_actions", max_files)
+    run_to_end(stays.start_stay_status(feed, t.lodging, t.entries, t.accounts, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/out").drop("batch")

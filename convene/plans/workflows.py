@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convene.operators import accounts as A
 from convene.operators import changes as M
+from convene.operators import parties as P
 from convene.operators import workflows as W
 from convene.plans.clock import AS_OF, TODAY
 from convene.sources import Tables
@@ -51,3 +53,14 @@ def remove_sponsors(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     chosen = W.inactive_sponsors(t.accounts, t.contracts)
     return W.remove_sponsors(t.accounts, t.contracts, t.payments, chosen)
+
+
+def register_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Decide every registration form of the feed against the stored entries and teams."""
+    t = Tables(spark, root)
+    return P.register_parties(P.party_forms(t.party_requests, t.accounts), t.contests, t.entries, t.accounts, t.teams)
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.merge_duplicate_accounts(t.accounts, t.entries, t.scores, t.contracts)

@@ -107,8 +107,24 @@ TABLES: dict[str, StructType] = {
 
 TABLE_NAMES = tuple(TABLES)
 
+# Feeds and side tables that some jobs read beside the stored tables.
+FEEDS: dict[str, StructType] = {
+    "teams": _s(("TeamID", ID), ("TeamName", StringType())),
+    "party_requests": _s(
+        ("RequestID", ID), ("EventID", ID), ("UserID", ID), ("RegistrationType", StringType()),
+        ("TeamName", StringType()), ("Members", ArrayType(StringType(), True)), ("Amount", MONEY),
+        ("PaymentMethod", StringType()),
+    ),
+    "desk_actions": _s(
+        ("ActionID", ID), ("AllocationID", ID), ("ActionTime", TS), ("Action", StringType()), ("UserID", ID),
+        ("Notes", StringType()),
+    ),
+    "site_links": _s(("LinkID", ID), ("SiteID", ID), ("RoomID", ID), ("AccommodationID", ID)),
+}
+SCHEMAS = {**TABLES, **FEEDS}
+
 # Primary key of each table: its first column.
-PRIMARY_KEY = {name: schema.fieldNames()[0] for name, schema in TABLES.items()}
+PRIMARY_KEY = {name: schema.fieldNames()[0] for name, schema in SCHEMAS.items()}
 
 # Role ids and names, in the declared order of the role table.
 ROLE_NAMES = ["Admin", "Event Organizer", "Participant", "Sponsor", "Judge"]
@@ -122,6 +138,8 @@ JUDGE_ROLES = ["Head Judge", "Assistant Judge", "Panel Member"]
 
 # Value domains of the enumerated columns, as (table, column path) -> allowed values.
 DOMAINS: dict[tuple[str, str], list[str]] = {
+    ("categories", "CategoryName"): ["Tech Events", "Business Competitions", "Gaming Tournaments", "General Events"],
+    ("packages", "PackageName"): ["Title Sponsor", "Gold Sponsor", "Silver Sponsor", "Media Partner"],
     ("venues", "Status"): ["Available", "Booked", "Under Maintenance"],
     ("rooms", "AvailabilityStatus"): ["Available", "Occupied"],
     ("accounts", "requests.Kind"): ["role", "sponsorship"],
@@ -139,7 +157,7 @@ DOMAINS: dict[tuple[str, str], list[str]] = {
 
 # Maximum text lengths by column name, wherever the column occurs.
 MAX_LENGTH = {
-    "VenueName": 100, "UserName": 100, "Email": 100,
+    "VenueName": 100, "TeamName": 100, "UserName": 100, "Email": 100,
     "EventName": 150, "CompanyName": 150,
     "Phone": 20, "PhoneNo": 20,
 }
@@ -153,7 +171,7 @@ SCORE_PARTS = ["TechnicalScore", "PresentationScore", "InnovationScore"]
 ROOM_NUMBER_PATTERN = r"^[ABC]-[0-9]{3}\z"
 
 __all__ = [
-    "TABLES", "TABLE_NAMES", "PRIMARY_KEY", "ROLE_NAMES", "ROLE_ID", "ROUND_NAMES",
+    "TABLES", "TABLE_NAMES", "FEEDS", "SCHEMAS", "PRIMARY_KEY", "ROLE_NAMES", "ROLE_ID", "ROUND_NAMES",
     "JUDGE_ROLES", "DOMAINS", "MAX_LENGTH", "POSITIVE", "NON_NEGATIVE", "SCORE_PARTS",
     "ROOM_NUMBER_PATTERN",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from convene.schema import TABLES
+from convene.schema import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,9 +19,9 @@ def table_path(root: str, name: str) -> str:
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    if name not in TABLES:
+    if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_file_schema(spark: SparkSession, root: str, name: str) -> StructType:
@@ -44,7 +44,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             if self.root is None:

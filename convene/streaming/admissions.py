@@ -1,128 +1,38 @@
 """The capacity rule on a live registration feed.
 
-Each arriving entry is decided as the batch rule decides it
-(:func:`convene.operators.workflows.admit_registrations`): unknown contest,
-repeat of (contest, person), full, or admitted. The stream holds, per
-contest, the number admitted so far and the people already seen, in Spark's
-state store; inside a micro-batch requests are taken in RegistrationID order,
-so a batch boundary changes no decision.
+Each micro-batch is decided by the batch rule
+(:func:`convene.operators.workflows.admit_registrations`), given the people
+seen and the seats taken before, so a batch boundary changes no decision.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-from convene.operators.records import contest_caps
-from convene.session import ship_package
-
-DECISION_SCHEMA = "RegistrationID long, EventID long, Decision string"
-STATE_SCHEMA = "admitted long, seen array<long>"
-
-
-def _decide_contest(key, batches, state):
-    known_state = state.exists
-    admitted = int(state.get[0]) if known_state else 0
-    seen = set(int(x) for x in state.get[1]) if known_state else set()
-    touched = False
-    for pdf in batches:
-        pdf = pdf.sort_values("RegistrationID", kind="stable")
-        decisions = []
-        for known, cap, pid in zip(pdf["KnownContest"], pdf["MaxParticipants"], pdf["ParticipantID"]):
-            if not bool(known):
-                decisions.append("unknown_event")
-                continue
-            touched = True
-            if not pd.isna(pid):
-                if int(pid) in seen:
-                    decisions.append("duplicate")
-                    continue
-                seen.add(int(pid))
-            if pd.isna(cap) or admitted < int(cap):
-                admitted += 1
-                decisions.append("admitted")
-            else:
-                decisions.append("full")
-        yield pd.DataFrame({"RegistrationID": pdf["RegistrationID"].astype("int64"),
-                            "EventID": pdf["EventID"], "Decision": decisions})
-    if touched:
-        state.update((admitted, sorted(seen)))
-
-
-class PerPersonAdmission(StatefulProcessor):
-    """Admission state with the seen people in map state, looked up one key at a time.
-
-    Memory per contest stays constant however many people enter it; each
-    lookup is a round trip to the state store, so this is slower than the
-    default set-per-contest state and meant for contests with millions of
-    distinct entrants. Requires the RocksDB state store provider.
-    """
-
-    def init(self, handle) -> None:
-        self.admitted = handle.getValueState("admitted", "n long")
-        self.seen = handle.getMapState("seen", "pid long", "seen boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        admitted = self.admitted.get()[0] if self.admitted.exists() else 0
-        touched = False
-        for pdf in rows:
-            pdf = pdf.sort_values("RegistrationID", kind="stable")
-            decisions = []
-            for known, cap, pid in zip(pdf["KnownContest"], pdf["MaxParticipants"], pdf["ParticipantID"]):
-                if not bool(known):
-                    decisions.append("unknown_event")
-                    continue
-                touched = True
-                if not pd.isna(pid):
-                    if self.seen.containsKey((int(pid),)):
-                        decisions.append("duplicate")
-                        continue
-                    self.seen.updateValue((int(pid),), (True,))
-                if pd.isna(cap) or admitted < int(cap):
-                    admitted += 1
-                    decisions.append("admitted")
-                else:
-                    decisions.append("full")
-            yield pd.DataFrame({"RegistrationID": pdf["RegistrationID"].astype("int64"),
-                                "EventID": pdf["EventID"], "Decision": decisions})
-        if touched:
-            self.admitted.update((admitted,))
+from pyspark.sql.streaming import StreamingQuery
 
-    def close(self) -> None:
-        return None
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def admission_decisions(feed: DataFrame, contests: DataFrame, per_person_state: bool = False) -> DataFrame:
-    """Streaming decisions for a registration feed against static contests.
-
-    ``per_person_state`` keeps seen people in map state (see
-    :class:`PerPersonAdmission`) instead of one set per contest.
-    """
-    caps = contest_caps(contests, "KnownContest")
-    rows = feed.select("RegistrationID", "EventID", "ParticipantID").join(caps, "EventID", "left") \
-        .select("RegistrationID", "EventID", "ParticipantID", "MaxParticipants",
-                F.coalesce("KnownContest", F.lit(False)).alias("KnownContest"))
-    ship_package(rows.sparkSession)
-    if per_person_state:
-        rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        return rows.groupBy("EventID").transformWithStateInPandas(
-            PerPersonAdmission(), DECISION_SCHEMA, "Append", "None"
-        )
-    return rows.groupBy("EventID").applyInPandasWithState(
-        _decide_contest, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_admissions(feed: DataFrame, contests: DataFrame, sink: str, checkpoint: str,
-                     available_now: bool = True, per_person_state: bool = False):
-    """Start the admission stream writing each decision once to a Parquet sink."""
-    w = admission_decisions(feed, contests, per_person_state).writeStream.format("parquet").option("path", sink) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+from convene.operators.records import contest_caps
+from convene.operators.workflows import admit_registrations
+from convene.streaming.batches import start_batches
+
+SCHEMA = "RegistrationID long, EventID long, ParticipantID long, Decision string"
+
+
+def admit_more(rows: DataFrame, earlier: DataFrame, contests: DataFrame) -> DataFrame:
+    """Decide further requests after the ``earlier`` ones."""
+    request = ["EventID", "ParticipantID"]
+    seen = earlier.where((F.col("Decision") != "unknown_event") & F.col("ParticipantID").isNotNull()).select(*request).distinct()
+    taken = earlier.where(F.col("Decision") == "admitted").groupBy("EventID").agg(F.count("*").alias("_taken"))
+    left = contest_caps(contests, "_known").join(taken, "EventID", "left").select(
+        F.col("EventID").alias("Event_ID"),
+        # A null limit stays null.
+        F.when(F.col("MaxParticipants").isNotNull(),
+               F.greatest(F.col("MaxParticipants") - F.coalesce("_taken", F.lit(0)), F.lit(0))).alias("MaxParticipants"))
+    again = rows.join(seen, request, "left_semi").select("RegistrationID", *request, F.lit("duplicate").alias("Decision"))
+    new = rows.join(seen, request, "left_anti")
+    return admit_registrations(new, left, person=True).unionByName(again)
+
+
+def start_admissions(feed: DataFrame, contests: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the admission stream; each decision is written once, as it is made."""
+    return start_batches(feed, lambda rows, earlier: admit_more(rows, earlier, contests), SCHEMA, sink, checkpoint, available_now)

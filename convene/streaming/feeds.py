@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from convene.schema import TABLES
+from convene.schema import SCHEMAS
 from convene.session import checkpoint_root
 
 
@@ -19,7 +19,7 @@ def read_feed(spark: SparkSession, root: str, name: str, max_files: int | None =
     by file, oldest first, ``max_files`` per micro-batch. A missing table
     raises an error.
     """
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{root.rstrip('/')}/{name}.parquet"

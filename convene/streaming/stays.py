@@ -1,102 +1,26 @@
-"""Stay status on a live desk-action feed: Reserved, Checked In, Checked Out.
-
-Actions are (AllocationID, ActionTime, Action) with Action one of 'reserve',
-'check_in', 'check_out'. A move that the status machine does not allow is
-emitted as a reject and changes nothing. The streaming state is the current
-status per stay; the batch twin folds each stay's actions in time order.
-"""
+"""Stay status on a live desk-action feed, decided as :func:`convene.operators.desk.decide_actions` does."""
 
 from __future__ import annotations
 
-import warnings
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from convene.session import ship_package
-
-# The first move of a stay has no previous status, so FromStatus columns can be
-# all null; pandas warns about that when PySpark concatenates the batches.
-warnings.filterwarnings("ignore", message=".*concatenation with empty or all-NA entries.*",
-                        category=FutureWarning)
-
-# Allowed moves: action -> (statuses it may start from, status it leads to).
-# None stands for a stay with no check-in record yet.
-MOVES = {
-    "reserve": ([None], "Reserved"),
-    "check_in": ([None, "Reserved"], "Checked In"),
-    "check_out": (["Checked In"], "Checked Out"),
-}
-
-RESULT_SCHEMA = ("AllocationID long, ActionTime timestamp, Action string, FromStatus string, "
-                 "ToStatus string, Decision string")
-
-
-def _step(status, action):
-    allowed = MOVES.get(action)
-    if allowed is None or status not in allowed[0]:
-        return status, "rejected"
-    return allowed[1], "applied"
-
-
-def _track(key, batches, state):
-    status = state.get[0] if state.exists else None
-    for pdf in batches:
-        pdf = pdf.sort_values(["ActionTime", "_seq"], kind="stable")
-        rows = []
-        for t, action in zip(pdf["ActionTime"], pdf["Action"]):
-            new, decision = _step(status, action)
-            rows.append((key[0], t, action, status, new if decision == "applied" else status, decision))
-            status = new
-        yield pd.DataFrame(rows, columns=["AllocationID", "ActionTime", "Action", "FromStatus", "ToStatus",
-                                          "Decision"])
-    state.update((status,))
-
-
-def stay_transitions(actions: DataFrame) -> DataFrame:
-    """Streaming status moves per stay, in ActionTime order within a micro-batch."""
-    ship_package(actions.sparkSession)
-    return actions.select("AllocationID", F.col("ActionTime").cast("timestamp").alias("ActionTime"), "Action",
-                          F.coalesce(F.col("seq"), F.lit(0)).alias("_seq")) \
-        .groupBy("AllocationID").applyInPandasWithState(
-            _track, RESULT_SCHEMA, "status string", "append", GroupStateTimeout.NoTimeout
-        )
+from pyspark.sql.streaming import StreamingQuery
 
+from convene.operators.desk import decide_actions
+from convene.streaming.batches import start_batches
 
-def stay_transitions_batch(actions: DataFrame) -> DataFrame:
-    """Batch twin of :func:`stay_transitions`: a JVM-side fold over each stay's actions."""
-    ordered = actions.groupBy("AllocationID").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("ActionTime").cast("timestamp").alias("t"), F.coalesce(F.col("seq"), F.lit(0)).alias("q"),
-        F.col("Action").alias("a"),
-    ))).alias("_acts"))
-    start = F.struct(F.lit(None).cast("string").alias("s"),
-                     F.array().cast("array<struct<t:timestamp,a:string,f:string,to:string,d:string>>").alias("out"))
+SCHEMA = ("ActionID long, AllocationID long, ActionTime timestamp_ntz, Action string, UserID long, Notes string, "
+          "OldStatus string, NewStatus string, Decision string")
 
-    def step(acc, x):
-        s = acc["s"]
-        ok = (
-            ((x["a"] == "reserve") & s.isNull())
-            | ((x["a"] == "check_in") & (s.isNull() | (s == "Reserved")))
-            | ((x["a"] == "check_out") & (s == "Checked In"))
-        )
-        ok = F.coalesce(ok, F.lit(False))
-        new = F.when(ok, F.when(x["a"] == "reserve", "Reserved").when(x["a"] == "check_in", "Checked In")
-                     .otherwise("Checked Out")).otherwise(s)
-        return F.struct(new.alias("s"), F.concat(acc["out"], F.array(F.struct(
-            x["t"].alias("t"), x["a"].alias("a"), s.alias("f"), new.alias("to"),
-            F.when(ok, "applied").otherwise("rejected").alias("d"),
-        ))).alias("out"))
 
-    return ordered.select("AllocationID", F.explode(F.aggregate("_acts", start, step)["out"]).alias("_o")).select(
-        "AllocationID", F.col("_o.t").alias("ActionTime"), F.col("_o.a").alias("Action"),
-        F.col("_o.f").alias("FromStatus"), F.col("_o.to").alias("ToStatus"), F.col("_o.d").alias("Decision"),
-    )
+def start_stay_status(feed: DataFrame, lodging: DataFrame, entries: DataFrame, accounts: DataFrame, sink: str,
+                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stay stream; actions that came before are ignored."""
 
+    def decide(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        moved = earlier.where(F.col("Decision") == "moved").groupBy("AllocationID").agg(
+            F.max_by("NewStatus", "ActionID").alias("Status"))
+        new = rows.join(earlier.select("ActionID"), "ActionID", "left_anti")
+        return decide_actions(new, lodging, entries, accounts, moved)
 
-def start_stay_status(actions: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    w = stay_transitions(actions).writeStream.format("parquet").option("path", sink) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return start_batches(feed, decide, SCHEMA, sink, checkpoint, available_now)

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from convene.schema import TABLE_NAMES
+from convene.schema import SCHEMAS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

@@ -7,7 +7,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from convene.operators import changes, reports, workflows
+from convene.operators import changes, desk, reports, workflows
 from convene.plans import streams
 from convene.sources import Tables
 
@@ -101,13 +101,27 @@ def test_daily_trend_within_late_row_allowance(spark, sf001, scratch):
     assert set(got) <= set(exact)
 
 
-def test_admissions_with_per_person_state(spark, data_root, scratch):
-    src = f"{data_root}/sf0.001"
+def test_admissions_from_several_files_at_once(spark, src, scratch):
     _static(src, scratch, ["contests"])
-    _split(src, scratch, "entries", "RegistrationID", 2)
+    _split(src, scratch, "entries", "RegistrationID", PARTS)
     t = Tables(spark, scratch)
-    got = streams.stream_admissions(spark, scratch, max_files=1, per_person_state=True)
-    _same(got, workflows.admit_registrations(t.entries, t.contests))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        for files in (None, 3):
+            _same(streams.stream_admissions(spark, scratch, max_files=files), workflows.admit_registrations(t.entries, t.contests))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_stay_stream_equals_batch_after_a_stop(spark, src, scratch):
+    _static(src, scratch, ["lodging", "entries", "accounts"])
+    run = uuid.uuid4().hex
+    _split(src, scratch, "desk_actions", "ActionID", PARTS, 0, 2)
+    streams.stream_stay_status(spark, scratch, max_files=1, run_id=run)
+    _split(src, scratch, "desk_actions", "ActionID", PARTS, 2, None)
+    got = streams.stream_stay_status(spark, scratch, run_id=run)
+    t = Tables(spark, scratch)
+    _same(got, desk.decide_actions(t.desk_actions, t.lodging, t.entries, t.accounts))
 
 
 def test_daily_trend_final_days_are_written_once(spark, sf001, scratch):
