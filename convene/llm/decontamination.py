@@ -22,7 +22,7 @@ SENTENCE = re.compile(r"(?<=[.?!:])\s+|\n+")
 K1, B = 1.2, 0.75
 #: Items in a block of a posting list.
 BLOCK = 8
-#: A term in no more blocks than this is rare.
+#: A term in no more blocks than this tells them all.
 RARE = 4
 
 
@@ -58,10 +58,11 @@ class ItemIndex:
     So a passage that holds all of an item scores 1, however long either is.
     Items longer than ``longest`` terms are indexed in parts of that length.
     Posting lists are in item order, in blocks of BLOCK parts with their
-    highest weight.
+    highest weight. Parts that score ``least`` or more are found.
     """
 
-    def __init__(self, items: list[tuple[object, str]], longest: int = 128, shortest: int = 5):
+    def __init__(self, items: list[tuple[object, str]], least: float = 0.7, longest: int = 128, shortest: int = 5):
+        self.least = least
         self.ids, self.sides, self.part_of, parts = [], [], [], []
         for item, text in items:
             tokens = terms(text.encode())
@@ -83,9 +84,10 @@ class ItemIndex:
             length = K1 * (1 - B + B * sum(part.values()) / mean)
             weight = {t: idf[t] * n * (K1 + 1) / (n + length) for t, n in part.items()}
             own = sum(weight.values())
-            for t, w in weight.items():
-                lists[self.term[t]][0].append(number)
-                lists[self.term[t]][1].append(w / own)
+            parts[number] = {self.term[t]: w / own for t, w in weight.items()}
+            for t, w in parts[number].items():
+                lists[t][0].append(number)
+                lists[t][1].append(w)
         self.lists = lists
         self.highest = [max(w) for _, w in lists]
         self.blocks: list[dict[int, float]] = []
@@ -95,33 +97,44 @@ class ItemIndex:
                 best[number // BLOCK] = max(best[number // BLOCK], w)
             self.blocks.append(dict(best))
         # Terms of many blocks say little: ``common`` is the most that they give any part of a block.
-        # A passage must earn the rest with rare terms, whose block maxima lie here as one array.
-        rare = [len(b) <= RARE for b in self.blocks]
-        sums = np.zeros(len(parts) + -len(parts) % BLOCK)
-        for (where, weights), keep in zip(lists, rare, strict=True):
-            if not keep:
-                sums[where] += weights
-        self.common = sums.reshape(-1, BLOCK).max(axis=1, initial=0.0)
-        self.sizes = np.array([len(b) * keep for b, keep in zip(self.blocks, rare, strict=True)] + [0])
+        # A passage must earn the rest with telling terms, whose block maxima lie here as one array.
+        # Each part's rarest terms are telling until the others give it less than half of ``least``,
+        # so a part made of frequent words has some too.
+        telling: list[set[int]] = [set(b) if len(b) <= RARE else set() for b in self.blocks]
+        for number, part in enumerate(parts):
+            rest = 1.0
+            for t in sorted(part, key=lambda t: (len(self.blocks[t]), t)):
+                if rest < least / 2:
+                    break
+                telling[t].add(number // BLOCK)
+                rest -= part[t]
+        self.common = np.zeros(-(-len(parts) // BLOCK))
+        for number, part in enumerate(parts):
+            block = number // BLOCK
+            self.common[block] = max(self.common[block], sum(w for t, w in part.items() if block not in telling[t]))
+        self.sizes = np.array([*map(len, telling), 0])
         self.first = np.cumsum(self.sizes) - self.sizes
-        kept = [x for b, keep in zip(self.blocks, rare, strict=True) if keep for x in b.items()]
-        self.rare_block = np.array([x for x, _ in kept], np.int64)
-        self.rare_weight = np.array([x for _, x in kept], np.float64)
+        kept = [(x, b[x]) for b, where in zip(self.blocks, telling, strict=True) for x in sorted(where)]
+        self.telling_block = np.array([x for x, _ in kept], np.int64)
+        self.telling_weight = np.array([x for _, x in kept], np.float64)
 
-    def candidates(self, ids: np.ndarray, passages: int, least: float) -> list[tuple[int, int]]:
+    def candidates(self, ids: np.ndarray, passages: int) -> list[tuple[int, int]]:
         """Pairs (passage, block) whose block maxima allow a score of ``least``.
 
         Passage k holds the terms from k to k + 2 spans. This is the shallow
         step of the search for all passages and blocks of a text at once.
         """
+        told = np.flatnonzero(self.sizes[ids])
+        at, ids = told // self.span, ids[told]
+        at, ids = np.r_[at, at - 1], np.r_[ids, ids]
+        inside = (at >= 0) & (at < passages)
+        # A term counts once in a passage, however often it stands there.
+        at, ids = np.divmod(np.unique(at[inside] * len(self.sizes) + ids[inside]), len(self.sizes))
         n = self.sizes[ids]
         up = np.repeat(self.first[ids] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at = np.repeat(np.arange(len(ids)) // self.span, n)
-        at, up = np.r_[at, at - 1], np.r_[up, up]
-        inside = (at >= 0) & (at < passages)
-        pair, where = np.unique(at[inside] * len(self.common) + self.rare_block[up[inside]], return_inverse=True)
-        bound = np.bincount(where, self.rare_weight[up[inside]], len(pair)) + self.common[pair % len(self.common)]
-        return [divmod(x, len(self.common)) for x in pair[bound >= least - 1e-9].tolist()]
+        pair, where = np.unique(np.repeat(at, n) * len(self.common) + self.telling_block[up], return_inverse=True)
+        bound = np.bincount(where, self.telling_weight[up], len(pair)) + self.common[pair % len(self.common)]
+        return [divmod(x, len(self.common)) for x in pair[bound >= self.least - 1e-9].tolist()]
 
     def search(self, query: list[int], block: int, least: float) -> list[tuple[int, float]]:
         """Parts of a block that score at least ``least`` for the query's terms, by WAND with the block's maxima."""
@@ -158,7 +171,7 @@ class ItemIndex:
             cursors = moved
         return found
 
-    def matches(self, text: bytes, least: float, overlap: float) -> list[tuple[object, float, float, float]]:
+    def matches(self, text: bytes, overlap: float) -> list[tuple[object, float, float, float]]:
         """Items in a text: id, BM25 share, and the shares of question and answer shingles found there.
 
         Every passage of twice the longest part, half overlapping, is a query,
@@ -171,9 +184,9 @@ class ItemIndex:
         starts = np.arange(0, max(1, len(tokens) - self.span), self.span)
         ends = np.minimum(starts + 2 * self.span, len(tokens))
         best: dict[int, tuple[object, float, float, float]] = {}
-        for at, block in self.candidates(ids, len(starts), least):
+        for at, block in self.candidates(ids, len(starts)):
             known = np.unique(ids[starts[at]:ends[at]])
-            for part, score in self.search(known[known >= 0].tolist(), block, least):
+            for part, score in self.search(known[known >= 0].tolist(), block, self.least):
                 item = self.part_of[part]
                 question, answer = self.sides[item]
                 around = len(question) + len(answer) + 8
@@ -185,14 +198,14 @@ class ItemIndex:
         return list(best.values())
 
 
-def item_indexes(items: DataFrame, id_col: str, text_col: str, block_bytes: int = 32 << 20) -> Iterator[ItemIndex]:
+def item_indexes(items: DataFrame, id_col: str, text_col: str, least: float, block_bytes: int = 32 << 20) -> Iterator[ItemIndex]:
     """Indexes over all items, each of about ``block_bytes`` of text at most, so each can be shipped to every task."""
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     for number in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number)
-        yield ItemIndex([tuple(r) for r in part.orderBy("id", "text").collect()])
+        yield ItemIndex([tuple(r) for r in part.orderBy("id", "text").collect()], least)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -208,12 +221,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     schema = T.StructType([field(docs, id_col, "id"), field(items, item_id, "item_id"),
                            *[T.StructField(x, T.DoubleType()) for x in ("score", "question_overlap", "answer_overlap")]])
     out = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(items, item_id, item_text):
+    for index in item_indexes(items, item_id, item_text, least):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                found = [(i, *m) for i, text in enumerate(utf8(batch.column(1))) for m in shared.value.matches(text, least, overlap)]
+                found = [(i, *m) for i, text in enumerate(utf8(batch.column(1))) for m in shared.value.matches(text, overlap)]
                 if found:
                     at, *columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], names=schema.names)
@@ -226,12 +239,12 @@ def decontaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", it
                    item_text: str = "text", least: float = 0.7, overlap: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that hold no test item."""
     at = docs.columns.index(text_col)
-    for index in item_indexes(items, item_id, item_text):
+    for index in item_indexes(items, item_id, item_text, least):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                yield batch.filter(pa.array([not shared.value.matches(x, least, overlap) for x in utf8(batch.column(at))], pa.bool_()))
+                yield batch.filter(pa.array([not shared.value.matches(x, overlap) for x in utf8(batch.column(at))], pa.bool_()))
 
         docs = map_batches(docs, run, docs.schema)
     return docs

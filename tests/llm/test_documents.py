@@ -122,6 +122,15 @@ def test_benchmark_items_are_found(spark):
     assert {(r.id, r.item_id) for r in found.collect()} == {(i, t[0]) for i, t in leaked.items()}
 
 
+def test_items_of_frequent_words_are_found():
+    vocabulary = prose(60).split()
+    tests = [(i, " ".join(R.choices(vocabulary, k=24)) + " ? " + " ".join(R.choices(vocabulary, k=6))) for i in range(400)]
+    index = decontamination.ItemIndex(tests)
+    assert min(map(len, index.blocks)) > decontamination.RARE
+    for i, text in tests[::10]:
+        assert i in {m[0] for m in index.matches(f"{prose(90)} {text} {prose(90)}".encode(), 0.6)}
+
+
 def test_search_equals_scoring_all(spark):
     index = decontamination.ItemIndex([(i, prose(12, "abc")) for i in range(70)])
     for _ in range(30):
