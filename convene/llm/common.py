@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -69,6 +70,21 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+#: Signs outside ASCII that end a word, or, as the group, a character of a script written
+#: without spaces (Thai, Lao, Burmese, Khmer, kana, Han) with the marks on it.
+UNSPACED = re.compile(
+    "[\u060c\u061b\u061f\u06d4\u0964\u0965\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u200b\u200e-\u206f\u2190-\u2bff\u2e00-\u2e7f"
+    "\u3000-\u3004\u3008-\u3020\u3030\u303d\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+    "|([\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3021-\u302f\u3031-\u303c\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+    "[\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3\u3099\u309a\uff9e\uff9f]*)")
+
+
+def spaced(text: bytes) -> bytes:
+    """The text with spaces for signs outside ASCII, and around each character of a script written without spaces."""
+    return text if text.isascii() else UNSPACED.sub(r" \1 ", text.decode()).encode()
+
+
 #: A-Z in lower case, and all ASCII white space as the space.
 PLAIN = bytes(32 if c in b"\t\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 

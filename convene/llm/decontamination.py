@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convene.llm.common import field, map_batches, read, slices, utf8
+from convene.llm.common import field, map_batches, read, slices, spaced, utf8
 
 #: ASCII letters in lower case, digits and all other UTF-8 bytes as they are, the rest as space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-SENTENCE = re.compile(r"(?<=[.?!:])\s+|\n+")
+SENTENCE = re.compile(r"(?<=[.?!:])\s+|(?<=[。！])|\n+")
+#: Question marks of other scripts.
+ASKING = str.maketrans("？؟", "??")
 K1, B = 1.2, 0.75
 #: Items in a block of a posting list.
 BLOCK = 8
@@ -27,7 +29,8 @@ RARE = 4
 
 
 def terms(text: bytes) -> list[bytes]:
-    return text.translate(PLAIN).split()
+    """Words, and single characters where a script has no spaces."""
+    return spaced(text).translate(PLAIN).split()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
@@ -36,6 +39,7 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     The answer follows the last question mark, or else is the last sentence;
     of a single sentence it is the last quarter.
     """
+    text = text.translate(ASKING)
     head, mark, tail = text.rpartition("?")
     if not (mark and terms(tail.encode())):
         parts = [x for x in SENTENCE.split(text) if terms(x.encode())]
@@ -58,15 +62,19 @@ class ItemIndex:
     So a passage that holds all of an item scores 1, however long either is.
     Items longer than ``longest`` terms are indexed in parts of that length.
     Posting lists are in item order, in blocks of BLOCK parts with their
-    highest weight. Parts that score ``least`` or more are found.
+    highest weight. Parts that score ``least`` or more are found. Items of
+    fewer than ``shortest`` terms are kept as phrases instead.
     """
 
     def __init__(self, items: list[tuple[object, str]], least: float = 0.7, longest: int = 128, shortest: int = 5):
         self.least = least
         self.ids, self.sides, self.part_of, parts = [], [], [], []
+        self.phrases: dict[int, dict[bytes, list[object]]] = {}
         for item, text in items:
             tokens = terms(text.encode())
             if len(tokens) < shortest:
+                if tokens:
+                    self.phrases.setdefault(len(tokens), {}).setdefault(b" ".join(tokens), []).append(item)
                 continue
             for at in range(0, len(tokens), longest):
                 part = tokens[at:at + longest] if len(tokens) - at >= longest or not at else tokens[-longest:]
@@ -175,11 +183,14 @@ class ItemIndex:
         """Items in a text: id, BM25 share, and the shares of question and answer shingles found there.
 
         Every passage of twice the longest part, half overlapping, is a query,
-        so any part lies whole in one of them.
+        so any part lies whole in one of them. Phrases must stand there word
+        for word.
         """
         tokens = terms(text)
+        short = [(item, 1.0, 1.0, 1.0) for n, phrases in self.phrases.items()
+                 for phrase in phrases.keys() & shingles(tokens, n) for item in phrases[phrase]]
         if not tokens or not self.span:
-            return []
+            return short
         ids = np.fromiter(map(self.term.get, tokens, repeat(-1)), np.int64, len(tokens))
         starts = np.arange(0, max(1, len(tokens) - self.span), self.span)
         ends = np.minimum(starts + 2 * self.span, len(tokens))
@@ -195,7 +206,7 @@ class ItemIndex:
                         for side in (question, answer))
                 if q >= overlap and a >= overlap and (item not in best or score > best[item][1]):
                     best[item] = (self.ids[item], float(score), float(q), float(a))
-        return list(best.values())
+        return short + list(best.values())
 
 
 def item_indexes(items: DataFrame, id_col: str, text_col: str, least: float, block_bytes: int = 32 << 20) -> Iterator[ItemIndex]:
@@ -214,9 +225,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     A passage is retrieved at ``least`` of an item's own BM25 score and
     confirmed if it holds ``overlap`` of the three-word shingles of both its
-    question and its answer. Null and empty texts match nothing, items of
-    fewer than five terms are too short to tell, repeated rows repeat their
-    results, and empty tables give no rows.
+    question and its answer. Items of fewer than five terms must stand there
+    word for word, so an item of one word is found wherever that word is.
+    Null and empty texts match nothing, repeated rows repeat their results,
+    and empty tables give no rows.
     """
     schema = T.StructType([field(docs, id_col, "id"), field(items, item_id, "item_id"),
                            *[T.StructField(x, T.DoubleType()) for x in ("score", "question_overlap", "answer_overlap")]])

@@ -131,6 +131,15 @@ def test_items_of_frequent_words_are_found():
         assert i in {m[0] for m in index.matches(f"{prose(90)} {text} {prose(90)}".encode(), 0.6)}
 
 
+def test_short_items_and_scripts_without_spaces():
+    # Made-up questions with their answers.
+    tests = ["Capital of France? Paris", "日本で一番高い山は何ですか？富士山です。", "ประเทศไทยมีเมืองหลวงชื่ออะไร กรุงเทพมหานคร", "中国的首都是哪里？北京"]
+    index = decontamination.ItemIndex(list(enumerate(tests)))
+    for i, text in enumerate(tests):
+        assert [m[0] for m in index.matches(f"{prose(50)}、次の{text}と{prose(50)}".encode() if i else f"{prose(50)} {text}.".encode(), 0.6)] == [i]
+    assert not index.matches("Paris, capital of France. 富士山は日本にある。北京在中国。".encode(), 0.6)
+
+
 def test_search_equals_scoring_all(spark):
     index = decontamination.ItemIndex([(i, prose(12, "abc")) for i in range(70)])
     for _ in range(30):
