@@ -16,21 +16,27 @@ from convene.llm.common import field, map_batches, read, slices, utf8, written
 #: A token with a digit is a field that varies: a date, number, amount, address or id.
 VARIABLE = re.compile(rb"[0-9]")
 FIELD = b"<*>"
+LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
 
 def template(line: bytes, depth: int = 8, constant: int = 3) -> int | None:
-    """The line's leaf in the template tree, as a hash; None if the line is too plain to tell.
+    """The line's leaf in the template tree, as a hash; None if the line is blank or holds only values.
 
     The tree has a fixed depth: the first level is the number of tokens, the
     next ones are the leading tokens, with variable fields generalised. Lines
     of one leaf must also agree on their first half; what follows may vary.
-    A line with fewer than ``constant`` fixed tokens on its path has no template.
+    Where fewer than ``constant`` fixed tokens would be left on the path,
+    nothing is generalised and the whole line must agree.
     """
     tokens = line.split()
     path = tokens[:max(depth, (len(tokens) + 1) // 2)]
     if VARIABLE.search(line):
         path = [FIELD if VARIABLE.search(t) else t for t in path]
-    if len(path) - path.count(FIELD) < constant:
+        if len(path) - path.count(FIELD) < constant:
+            if not LETTER.search(line):
+                return None
+            path = tokens
+    if not path:
         return None
     return xxhash.xxh64_intdigest(b"%d " % len(tokens) + b" ".join(path)) - (1 << 63)
 

@@ -111,6 +111,15 @@ def test_recurring_lines_stay_once(spark):
     assert all(out[i].lines_dropped == 1 and out[i].text.split("\n") == rows[i][1].split("\n")[::2] for i in range(1, 12))
 
 
+def test_short_recurring_lines_stay_once(spark):
+    # Made-up menu lines and notices; the last line holds only values.
+    short = ["Read more", "Home", "版权所有，未经许可不得转载", "Copyright 2024"]
+    rows = [(i, "\n".join([prose(12), *short, "", "3 17.5"])) for i in range(12)]
+    out = {r.doc_id: r for r in templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0].text == rows[0][1]
+    assert all(out[i].lines_dropped == 4 and out[i].text == rows[i][1].split("\n")[0] + "\n\n3 17.5" for i in range(1, 12))
+
+
 def test_benchmark_items_are_found(spark):
     tests = [(i, f"{prose(R.randint(8, 30))} ? {prose(R.randint(2, 9))}") for i in range(60)] + [(99, prose(400) + ". " + prose(9))]
     docs = [(i, prose(200)) for i in range(40)]
