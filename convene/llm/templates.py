@@ -17,6 +17,8 @@ from convene.llm.common import field, map_batches, read, slices, utf8, written
 VARIABLE = re.compile(rb"[0-9]")
 FIELD = b"<*>"
 LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
+#: Bytes from which a line is too long to recur by chance.
+LONG = 100
 
 
 def template(line: bytes, depth: int = 8, constant: int = 3) -> int | None:
@@ -41,15 +43,22 @@ def template(line: bytes, depth: int = 8, constant: int = 3) -> int | None:
     return xxhash.xxh64_intdigest(b"%d " % len(tokens) + b" ".join(path)) - (1 << 63)
 
 
+def passage(line: bytes) -> int | None:
+    """Hash of the whole text of a long line; None for a shorter one."""
+    text = b" ".join(line.split()) if len(line) >= LONG else b""
+    return xxhash.xxh64_intdigest(text, 1) - (1 << 63) if len(text) >= LONG else None
+
+
 def document_templates(docs: DataFrame, id_col: str, text_col: str, depth: int) -> DataFrame:
-    """``id`` and ``templates``, the different templates of the document's lines."""
+    """``id``, ``templates`` and ``passages``: the different templates of the document's lines, and its long lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [list({template(line, depth) for line in text.split(b"\n")} - {None}) for text in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "templates"])
+            texts = [text.split(b"\n") for text in utf8(batch.column(1))]
+            found = [[list({key(line) for line in lines} - {None}) for lines in texts] for key in (lambda x: template(x, depth), passage)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.list_(pa.int64())) for x in found)], names=schema.names)
 
-    schema = T.StructType([field(docs, id_col, "id"), T.StructField("templates", T.ArrayType(T.LongType()))])
+    schema = T.StructType([field(docs, id_col, "id"), *(T.StructField(x, T.ArrayType(T.LongType())) for x in ("templates", "passages"))])
     return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), run, schema)
 
 
@@ -57,16 +66,18 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             min_docs: int = 10, depth: int = 8, count_col: str = "lines_dropped") -> DataFrame:
     """``docs`` without lines whose template recurs, plus ``count_col``, the lines dropped.
 
-    A template recurs when at least ``min_docs`` documents have it. The
+    A template recurs when at least ``min_docs`` documents have it; a line of
+    LONG bytes or more also when a second document has the same text. The
     document with the smallest id keeps its lines, so no text leaves the
     corpus altogether. Rows are never dropped; a text may become empty. Null
     texts stay null. Documents with null ids, and repeated rows, count one by
     one; an id's rows are all spared where it is the smallest.
     """
     held = written(document_templates(docs, id_col, text_col, depth), "line-templates")
-    lines = held.select("id", F.explode("templates").alias("template"))
-    recurring = lines.groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first")) \
-        .where(F.col("docs") >= min_docs).select("template", "first")
+    lines = held.select("id", F.explode("templates").alias("template"), F.lit(min_docs).alias("least")) \
+        .union(held.select("id", F.explode("passages"), F.lit(min(2, min_docs))))
+    recurring = lines.groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first"), F.min("least").alias("least")) \
+        .where("docs >= least").select("template", "first")
     drops = lines.join(recurring, "template").where(~F.col("id").eqNullSafe(F.col("first"))) \
         .groupBy("id").agg(F.collect_set("template").alias("_drop")).withColumnRenamed("id", "_drop_id")
     at, schema = docs.columns.index(text_col), T.StructType([*docs.schema.fields, T.StructField(count_col, T.LongType())])
@@ -79,7 +90,7 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 n = 0
                 if drop and text:
                     old = text.encode().split(b"\n")
-                    new = [line for line in old if template(line, depth) not in drop]
+                    new = [line for line in old if template(line, depth) not in drop and passage(line) not in drop]
                     n = len(old) - len(new)
                     text = b"\n".join(new).decode() if n else text
                 texts.append(text)

@@ -120,6 +120,14 @@ def test_short_recurring_lines_stay_once(spark):
     assert all(out[i].lines_dropped == 4 and out[i].text == rows[i][1].split("\n")[0] + "\n\n3 17.5" for i in range(1, 12))
 
 
+def test_long_lines_recur_from_the_second_document_on(spark):
+    long, half = prose(60), prose(40)
+    rows = [(i, f"{prose(12)}\n{long}\n{half} {prose(20)}\nsee you soon") for i in range(3)]
+    out = {r.doc_id: r for r in templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0].text == rows[0][1]
+    assert all(out[i].lines_dropped == 1 and out[i].text == rows[i][1].replace(long + "\n", "") for i in (1, 2))
+
+
 def test_benchmark_items_are_found(spark):
     tests = [(i, f"{prose(R.randint(8, 30))} ? {prose(R.randint(2, 9))}") for i in range(60)] + [(99, prose(400) + ". " + prose(9))]
     docs = [(i, prose(200)) for i in range(40)]
