@@ -21,6 +21,12 @@ BREAKS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 UNKNOWN = "und"
 #: Longest character n-gram that an unseen word is tried with.
 LONGEST = 4
+#: Longest word that is learned as such. A paragraph in a script without spaces is one long word.
+WORD = 64
+#: An unseen word outside ASCII weighs as one word for every so many characters, so that such a paragraph is not one vote.
+VOTE = 16
+#: N-grams that a task counts before it passes them on.
+COUNTED = 1 << 19
 
 
 def letter_runs(text: str) -> list[bytes]:
@@ -37,14 +43,15 @@ def grams(word: str, length: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and of their character n-grams in each language.
 
-    ``counts`` has (language, word, count). A word is scored by its own
+    ``counts`` has (language, word, count), and ``pieces`` (language, n-gram,
+    count) from words too long to be learned as such. A word is scored by its own
     frequencies if any language knows it, else by the mean of its known
     n-grams of the greatest length, from four characters down to one, that
     has any.
     """
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.languages = sorted({x for x, _, _ in counts})
+    def __init__(self, counts: list[tuple[str, str, int]], pieces: list[tuple[str, str, int]] = ()):
+        self.languages = sorted({x for x, _, _ in chain(counts, pieces)})
         number = {x: i for i, x in enumerate(self.languages)}
         self.tables = []
         for length in range(LONGEST + 1):
@@ -53,6 +60,9 @@ class LanguageModel:
             for language, word, n in counts:
                 for gram in grams(word, length) if length else (word.encode(),):
                     seen[keys.setdefault(gram, len(keys)), number[language]] += n
+            for language, gram, n in pieces:
+                if len(gram) == length:
+                    seen[keys.setdefault(gram, len(keys)), number[language]] += n
             n = np.zeros((len(keys), len(number)))
             if seen:
                 n[tuple(np.array(list(seen)).T)] = list(seen.values())
@@ -74,7 +84,7 @@ class LanguageModel:
                 sums = np.add.reduceat(logs[ids[ids >= 0]], starts, axis=0)
                 scores[open_[known > 0]] = sums / known[known > 0, None]
             open_ = open_[known == 0]
-        return scores
+        return scores * np.array([1.0 if x.isascii() else max(1.0, len(x) / VOTE) for x in words]).reshape(-1, 1)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language, and its probability times the share of words with any evidence."""
@@ -103,7 +113,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     The sample holds about ``docs_per_language`` documents of each of the
     ``languages`` most frequent languages, drawn by a hash of id and text; the
-    model keeps each language's ``words_per_language`` most frequent words.
+    model keeps each language's ``words_per_language`` most frequent words,
+    and as many n-grams of each length from its words of over WORD characters.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
@@ -115,18 +126,31 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4096):
-            found = Counter()
+            found, pieces = Counter(), Counter()
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                found.update(zip(repeat(lang), letter_runs(text.as_py())))
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([x for x, _ in found], pa.string()), "word": pa.array([x.decode() for _, x in found], pa.string()),
-                "n": pa.array(list(found.values()), pa.int64())})
-
-    counted = map_batches(rows.where(drawn).select("text", "lang"), count, "lang string, word string, n long") \
-        .where("length(word) <= 64").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    return LanguageModel([tuple(r) for r in counted.withColumn("_place", place).where(F.col("_place") <= words_per_language)
-                          .select("lang", "word", "n").collect()])
+                for word in letter_runs(text.as_py()):
+                    if len(word) > WORD and len(long := word.decode()) > WORD:
+                        for size in range(1, LONGEST + 1):
+                            pieces.update(zip(repeat(lang), grams(long, size)))
+                    else:
+                        found[lang, word] += 1
+                if len(pieces) > COUNTED:
+                    yield counts(pieces, [len(x) for _, x in pieces])
+                    pieces.clear()
+            yield counts({(lang, word.decode()): n for (lang, word), n in found.items()}, [0] * len(found))
+            yield counts(pieces, [len(x) for _, x in pieces])
+
+    def counts(found: dict[tuple[str, str], int], sizes: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([x for x, _ in found], pa.string()), "size": pa.array(sizes, pa.int32()),
+            "word": pa.array([x for _, x in found], pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+
+    # Whole words have size 0, n-grams their length.
+    counted = map_batches(rows.where(drawn).select("text", "lang"), count, "lang string, size int, word string, n long") \
+        .groupBy("lang", "size", "word").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "word"))
+    kept = counted.withColumn("_place", place).where(F.col("_place") <= words_per_language).select("size", "lang", "word", "n").collect()
+    return LanguageModel([tuple(r[1:]) for r in kept if not r["size"]], [tuple(r[1:]) for r in kept if r["size"]])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

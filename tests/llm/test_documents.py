@@ -70,6 +70,16 @@ def test_languages_of_held_out_texts(spark):
     assert [x for x, _ in model.predict(["dachs", "toi", "", None, "123 ..."])] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_languages_written_without_spaces_are_learned(spark):
+    # Invented paragraphs of Han, kana and Thai letters.
+    letters = {"zh": range(0x4E00, 0x4E60), "ja": range(0x3042, 0x3090), "th": range(0xE01, 0xE2F), "aa": range(97, 109)}
+    rows = [(i, prose(40, "".join(map(chr, letters[x]))).replace(" ", " " if x == "aa" else ""), x) for i, x in enumerate(list(letters) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.training_rows()
+    found = language.identify(docs.where(~learned), language.learn(docs.where(learned))).collect()
+    assert len(found) > 20 and all(rows[r.id][2] == r.lang_pred and r.score > 0.9 for r in found)
+
+
 def plain_fingerprint(text):
     w = text.lower().split()
     parts = [" ".join(w[i:i + 4]) for i in range(max(1, len(w) - 3))] if w else []
