@@ -209,7 +209,7 @@ class ItemIndex:
         return short + list(best.values())
 
 
-def item_indexes(items: DataFrame, id_col: str, text_col: str, least: float, block_bytes: int = 32 << 20) -> Iterator[ItemIndex]:
+def item_indexes(items: DataFrame, id_col: str, text_col: str, least: float, block_bytes: int = 4 << 20) -> Iterator[ItemIndex]:
     """Indexes over all items, each of about ``block_bytes`` of text at most, so each can be shipped to every task."""
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convene.llm.common import field, map_batches, read, remainder, slices, word_numbers
 
-LETTER = re.compile(r"[^\W\d_]")
 #: All ASCII but letters ends a word.
 BREAKS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 UNKNOWN = "und"
@@ -89,7 +87,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language, and its probability times the share of words with any evidence."""
         keys, logs = self.tables[0]
-        told_apart = [x.lower().encode().translate(BREAKS) if x and self.languages and LETTER.search(x) else b"" for x in texts]
+        told_apart = [x.lower().encode().translate(BREAKS) if x and self.languages and any(map(str.isalpha, x)) else b"" for x in texts]
         distinct, numbers, sizes = word_numbers(told_apart)
         place = np.fromiter(map(keys.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = [distinct[i] for i in np.flatnonzero(place < 0).tolist()]
@@ -108,20 +106,21 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          docs_per_language: int = 3000, words_per_language: int = 20_000, languages: int = 200) -> LanguageModel:
+          docs_per_language: int = 3000, most_docs: int = 30_000) -> LanguageModel:
     """Fit the model on a bounded sample of the rows that have a text and a language.
 
-    The sample holds about ``docs_per_language`` documents of each of the
-    ``languages`` most frequent languages, drawn by a hash of id and text; the
-    model keeps each language's ``words_per_language`` most frequent words,
-    and as many n-grams of each length from its words of over WORD characters.
+    The sample holds about ``docs_per_language`` documents of each language,
+    drawn by a hash of the id, or fewer where that would make more than
+    ``most_docs``, but ten at least. The model keeps all of their words, and the
+    n-grams of words of over WORD characters.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([])
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], docs_per_language / r["count"])])
+    each = min(docs_per_language, max(10, most_docs // len(sizes)))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, each / n)])
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < F.try_element_at(share, F.col("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +145,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             "word": pa.array([x for _, x in found], pa.string()), "n": pa.array(list(found.values()), pa.int64())})
 
     # Whole words have size 0, n-grams their length.
-    counted = map_batches(rows.where(drawn).select("text", "lang"), count, "lang string, size int, word string, n long") \
-        .groupBy("lang", "size", "word").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "word"))
-    kept = counted.withColumn("_place", place).where(F.col("_place") <= words_per_language).select("size", "lang", "word", "n").collect()
+    kept = map_batches(rows.where(drawn).select("text", "lang"), count, "lang string, size int, word string, n long") \
+        .groupBy("size", "lang", "word").agg(F.sum("n").alias("n")).collect()
     return LanguageModel([tuple(r[1:]) for r in kept if not r["size"]], [tuple(r[1:]) for r in kept if r["size"]])
 
 

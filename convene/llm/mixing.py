@@ -109,10 +109,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: every document as often as it is taken, with ``words_taken`` beside its columns.
 
     A document taken in part keeps its first words, joined by single spaces.
-    Equal rows share what they take evenly.
+    Equal rows share evenly what all of them take. A ``words_taken`` of ``docs`` is
+    replaced.
     """
-    taken = mix(docs, id_col, text_col, source_col, **options).where("taken > 0").groupBy("id", "key").agg(
-        F.first("size").alias("_size"), F.floor(F.avg("taken")).cast("long").alias("_taken"))
+    docs = docs.drop("words_taken")
+    taken = mix(docs, id_col, text_col, source_col, **options).groupBy("id", "key").agg(
+        F.first("size").alias("_size"), F.floor(F.avg("taken")).cast("long").alias("_taken")).where("_taken > 0")
     taken = taken.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_size", "_taken")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))) \

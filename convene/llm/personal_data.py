@@ -89,14 +89,15 @@ def surroundings(text: str, spans: list[Span], window: int) -> Iterator[tuple[in
 
     ``window`` terms count on either side; personal data itself has no terms.
     """
-    reach = 24 * window
+    reach, blank, at = 24 * window, [], 0
+    for _, a, b in sorted(spans, key=lambda x: x[1:]):
+        if b > at:
+            blank += [text[at:a], " " * (b - max(a, at))]
+            at = b
+    blank = "".join([*blank, text[at:]])
     for kind, start, end in spans:
-        low, high = max(0, start - reach), end + reach
-        part = list(text[low:high])
-        for _, a, b in spans:
-            if a < high and b > low:
-                part[max(a, low) - low:b - low] = " " * len(part[max(a, low) - low:b - low])
-        part = "".join(part)
+        low = max(0, start - reach)
+        part = blank[low:end + reach]
         before = TERM.findall(part[:start - low])[-window:]
         after = TERM.findall(part[end - low:])[:window]
         around = [lowered(x) for x in before + after]
@@ -117,20 +118,24 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", window: int = 10, s
     documents, PMI(e; t) = log p(e|t) / p(e), as a share of all there is to
     know, IC(e) = -log p(e). It counts only where e and t stand together, within
     ``window`` terms, in at least ``support`` documents with different
-    surroundings, so copies of one text prove nothing. A term at ``generalise``
+    surroundings, so neither copies of one text nor its own repeats prove
+    anything. A term at ``generalise``
     of IC is replaced by its class, at ``remove`` it goes.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = set()
-            for number, text in enumerate(batch.column(0)):
-                text = text.as_py()
+            rows = []
+            for text in batch.column(0).to_pylist():
+                # A document counts once for each entity and term, with one of its contexts.
+                held: dict[tuple[int, str], int] = {}
                 for who, around, context in surroundings(text, personal_spans(text), window):
-                    rows.update((number, who, t, context) for t in {"", *around})
+                    for t in {"", *around}:
+                        held[who, t] = min(context, held.get((who, t), context))
+                rows += [(*k, context) for k, context in held.items()]
             if rows:
-                _, who, term, context = zip(*rows, strict=True)
+                who, term, context = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(who, pa.int64()), pa.array(term, pa.string()), pa.array(context, pa.int64())],
                                                  names=["entity", "term", "context"])
 

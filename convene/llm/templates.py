@@ -21,19 +21,18 @@ LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 LONG = 100
 
 
-def template(line: bytes, depth: int = 8, constant: int = 3) -> int | None:
-    """The line's leaf in the template tree, as a hash; None if the line is blank or holds only values.
-
-    The tree has a fixed depth: the first level is the number of tokens, the
-    next ones are the leading tokens, with variable fields generalised. Lines
-    of one leaf must also agree on their first half; what follows may vary.
-    Where fewer than ``constant`` fixed tokens would be left on the path,
-    nothing is generalised and the whole line must agree.
+def template(line: bytes, constant: int = 3) -> int | None:
+    """The line's template in the tree, as a hash; None if the line is blank or holds only values.
+
+    The tree parts lines by their number of tokens, then by their leading
+    tokens, with variable fields generalised; the templates in a leaf differ in
+    the fixed tokens that follow. So lines of one template differ in nothing but
+    their fields, and no text of its own is lost with one. Where fewer than
+    ``constant`` fixed tokens would be left, nothing is generalised.
     """
-    tokens = line.split()
-    path = tokens[:max(depth, (len(tokens) + 1) // 2)]
+    path = tokens = line.split()
     if VARIABLE.search(line):
-        path = [FIELD if VARIABLE.search(t) else t for t in path]
+        path = [FIELD if VARIABLE.search(t) else t for t in tokens]
         if len(path) - path.count(FIELD) < constant:
             if not LETTER.search(line):
                 return None
@@ -49,13 +48,13 @@ def passage(line: bytes) -> int | None:
     return xxhash.xxh64_intdigest(text, 1) - (1 << 63) if len(text) >= LONG else None
 
 
-def document_templates(docs: DataFrame, id_col: str, text_col: str, depth: int) -> DataFrame:
+def document_templates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``templates`` and ``passages``: the different templates of the document's lines, and its long lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [text.split(b"\n") for text in utf8(batch.column(1))]
-            found = [[list({key(line) for line in lines} - {None}) for lines in texts] for key in (lambda x: template(x, depth), passage)]
+            found = [[list({key(line) for line in lines} - {None}) for lines in texts] for key in (template, passage)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.list_(pa.int64())) for x in found)], names=schema.names)
 
     schema = T.StructType([field(docs, id_col, "id"), *(T.StructField(x, T.ArrayType(T.LongType())) for x in ("templates", "passages"))])
@@ -63,7 +62,7 @@ def document_templates(docs: DataFrame, id_col: str, text_col: str, depth: int)
 
 
 def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            min_docs: int = 10, depth: int = 8, count_col: str = "lines_dropped") -> DataFrame:
+                            min_docs: int = 10, count_col: str = "lines_dropped") -> DataFrame:
     """``docs`` without lines whose template recurs, plus ``count_col``, the lines dropped.
 
     A template recurs when at least ``min_docs`` documents have it; a line of
@@ -71,13 +70,16 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
     document with the smallest id keeps its lines, so no text leaves the
     corpus altogether. Rows are never dropped; a text may become empty. Null
     texts stay null. Documents with null ids, and repeated rows, count one by
-    one; an id's rows are all spared where it is the smallest.
+    one; an id's rows are all spared where it is the smallest. A column named
+    ``count_col`` is replaced.
     """
-    held = written(document_templates(docs, id_col, text_col, depth), "line-templates")
+    docs = docs.drop(count_col)
+    held = written(document_templates(docs, id_col, text_col), "line-templates")
     lines = held.select("id", F.explode("templates").alias("template"), F.lit(min_docs).alias("least")) \
         .union(held.select("id", F.explode("passages"), F.lit(min(2, min_docs))))
-    recurring = lines.groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first"), F.min("least").alias("least")) \
-        .where("docs >= least").select("template", "first")
+    # Written, so that its size is known before the join: few templates recur, and a common one has many lines.
+    recurring = written(lines.groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first"), F.min("least").alias("least")) \
+        .where("docs >= least").select("template", "first"), "recurring-templates")
     drops = lines.join(recurring, "template").where(~F.col("id").eqNullSafe(F.col("first"))) \
         .groupBy("id").agg(F.collect_set("template").alias("_drop")).withColumnRenamed("id", "_drop_id")
     at, schema = docs.columns.index(text_col), T.StructType([*docs.schema.fields, T.StructField(count_col, T.LongType())])
@@ -90,7 +92,7 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 n = 0
                 if drop and text:
                     old = text.encode().split(b"\n")
-                    new = [line for line in old if template(line, depth) not in drop and passage(line) not in drop]
+                    new = [line for line in old if template(line) not in drop and passage(line) not in drop]
                     n = len(old) - len(new)
                     text = b"\n".join(new).decode() if n else text
                 texts.append(text)

@@ -58,6 +58,19 @@ def test_terms_that_reveal_an_owner_go(spark):
     assert all("Quimble" in out[i] for i, _ in copies)
 
 
+def test_one_document_reveals_nothing(spark):
+    # One made-up document names an address three times beside a word that two others have too.
+    rows = [(0, " ".join(f"{prose(12)} Zorbatt jo@example.org {prose(12)}" for _ in range(3)))]
+    rows += [(i, f"{prose(20)} Zorbatt {prose(5)}") for i in (1, 2)] + [(i, prose(20)) for i in range(3, 60)]
+    assert personal_data.revealing_terms(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_many_addresses_take_linear_time():
+    text = " ".join(f"write to u{i}@example.org" for i in range(20_000))
+    found = list(personal_data.surroundings(text, personal_data.personal_spans(text), 3))
+    assert len(found) == 20_000 and found[5][1] == ["to", "write", "to", "write", "to", "write"]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop"}
     rows = [(i, prose(12, letters[x]), x) for i, x in enumerate(list(letters) * 60)]
@@ -67,7 +80,14 @@ def test_languages_of_held_out_texts(spark):
     assert len(found) > 20 and np.mean([rows[r.id][2] == r.lang_pred for r in found]) > 0.95
     assert all(0 <= r.score <= 1 for r in found)
     model = language.LanguageModel([("aa", "dach", 3), ("bb", "toit", 3)])
-    assert [x for x, _ in model.predict(["dachs", "toi", "", None, "123 ..."])] == ["aa", "bb", "und", "und", "und"]
+    assert [x for x, _ in model.predict(["dachs", "toi", "", None, "123 ...", "½ ² ①"])] == ["aa", "bb", "und", "und", "und", "und"]
+
+
+def test_no_language_is_too_rare(spark):
+    names = [f"l{i}" for i in range(300)]
+    rows = [(i, " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{x}" for x in "abcdef"), names[i]) for i in range(300)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string")
+    assert all(names[r.id] == r.lang_pred for r in language.identify(docs, language.learn(docs, most_docs=1000)).collect())
 
 
 def test_languages_written_without_spaces_are_learned(spark):
@@ -121,6 +141,20 @@ def test_recurring_lines_stay_once(spark):
     assert all(out[i].lines_dropped == 1 and out[i].text.split("\n") == rows[i][1].split("\n")[::2] for i in range(1, 12))
 
 
+def test_lines_that_end_differently_stay(spark):
+    opening = prose(10)
+    rows = [(i, f"{opening} on 1.5.2024 {prose(9)}") for i in range(12)]
+    out = templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == rows
+
+
+def test_operators_take_their_own_output(spark):
+    docs = spark.createDataFrame([(i, "the same line", "a") for i in range(12)], "doc_id long, text string, source string")
+    assert templates.without_recurring_lines(templates.without_recurring_lines(docs)).agg({"lines_dropped": "sum"}).first()[0] == 0
+    again = mixing.mixed_documents(mixing.mixed_documents(docs))
+    assert again.columns == ["doc_id", "text", "source", "words_taken"] and again.count()
+
+
 def test_short_recurring_lines_stay_once(spark):
     # Made-up menu lines and notices; the last line holds only values.
     short = ["Read more", "Home", "版权所有，未经许可不得转载", "Copyright 2024"]
@@ -204,3 +238,9 @@ def test_mix_meets_its_targets(spark):
     assert sorted(found) == sorted(mixing.mix(docs.repartition(7), shard_docs=40).collect())
     mixed = mixing.mixed_documents(docs, shard_docs=40).collect()
     assert sum(r.words_taken for r in mixed) == sum(r.taken for r in found) == sum(len(r.text.split()) for r in mixed)
+
+
+def test_repeated_rows_share_what_they_take(spark):
+    rows = [(1, "word " * 1000, "a")] * 6 + [(2, "other " * 4000, "b")]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert mixed.agg({"words_taken": "sum"}).first()[0] == pytest.approx(15_000, abs=20)
