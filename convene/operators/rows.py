@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convene.functions import folded, global_position, null_safe_bool
+from convene.functions import folded, global_position, null_safe_bool, ordered_position
+from convene.schema import PRIMARY_KEY
 
 
 def append_rows(target: DataFrame, rows: DataFrame, key: str, order_by: str = "seq",
@@ -62,10 +63,10 @@ def owned_by(owners: DataFrame, kind: str, users: DataFrame, records: DataFrame,
     return records.join(mine, record_key, "left_semi")
 
 
-def by_priority(df: DataFrame, col: str, order: list[str]) -> DataFrame:
-    """Sort by a workflow order: the listed values first, in order, the rest after."""
+def by_priority(df: DataFrame, col: str, order: list[str], key: str | None = None) -> DataFrame:
+    """Sort by a workflow order: the listed values first, in order, the rest after; ties by ``key``, the first column unless named."""
     rank = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col)), F.lit(len(order) + 1))
-    return df.orderBy(F.when(rank == 0, len(order) + 1).otherwise(rank))
+    return df.orderBy(F.when(rank == 0, len(order) + 1).otherwise(rank), key or df.columns[0])
 
 
 def by_domain(df: DataFrame, col: str, domain: list[str]) -> DataFrame:
@@ -114,31 +115,64 @@ def update_rows(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFr
     return out, refused
 
 
+#: Requests of one record that are followed in one go.
+FOLLOWED = 256
+
+
+def follow_moves(requests: DataFrame, stored: DataFrame, key: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """Which status moves are allowed, each record's in order of ``seq``: the ``requests`` (seq, key, To) with ``Allowed``.
+
+    ``stored`` has (key, From). A refused move changes nothing, and the next one
+    starts from the status before it. Statuses compare ignoring case and space.
+    A record's requests are cut into stretches. For each stretch and each
+    status it may start from, the status it ends in is found first; following
+    these from stretch to stretch gives every stretch its true start. So the
+    stretches of a record with very many requests are decided in parallel.
+    """
+    states = sorted({x.lower() for rule in rules for x in rule})
+    moves = F.array(*[F.lit(f"{a.lower()}>{b.lower()}") for a, b in rules])
+
+    def after(state: Column, to: Column) -> Column:
+        allowed = F.coalesce(F.array_contains(moves, F.concat(state, F.lit(">"), to)), F.lit(False))
+        return F.when(allowed, to).otherwise(state)
+
+    placed = ordered_position(requests.select("seq", key, "To"), [key], "seq", out="_n") \
+        .withColumn("_part", F.floor((F.col("_n") - 1) / FOLLOWED))
+    parts = placed.groupBy(key, "_part").agg(F.array_sort(F.collect_list(F.struct("seq", "To", folded("To").alias("_to")))).alias("_asked"))
+    ends = F.create_map(*[x for s in states for x in (F.lit(s), F.aggregate("_asked", F.lit(s), lambda at, r: after(at, r["_to"])))])
+    old = stored.groupBy(key).agg(folded(F.min("From")).alias("_from"))
+    route = parts.select(key, "_part", ends.alias("_ends")).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_part", F.map_entries("_ends").alias("_ends")))).alias("_parts")) \
+        .join(old, key, "left")
+
+    def step(done: Column, part: Column) -> Column:
+        at = F.element_at(done, -1)
+        return F.array_append(done, F.coalesce(F.try_element_at(F.map_from_entries(part["_ends"]), F.coalesce(at, F.lit(""))), at))
+
+    starts = route.select(key, F.posexplode(F.aggregate("_parts", F.array("_from"), step)).alias("_part", "_start"))
+
+    def mark(done: Column, r: Column) -> Column:
+        new = after(done["at"], r["_to"])
+        allowed = F.coalesce(F.array_contains(moves, F.concat(done["at"], F.lit(">"), r["_to"])), F.lit(False))
+        return F.struct(new.alias("at"), F.array_append(done["allowed"], allowed).alias("allowed"))
+
+    begin = F.struct(F.col("_start").alias("at"), F.array().cast("array<boolean>").alias("allowed"))
+    marked = parts.join(starts, [key, "_part"], "left").select(
+        key, F.explode(F.arrays_zip("_asked", F.aggregate("_asked", begin, mark, lambda x: x["allowed"]).alias("allowed"))).alias("_r"))
+    return marked.select("_r._asked.seq", key, "_r._asked.To", F.col("_r.allowed").alias("Allowed"))
+
+
 def transition(target: DataFrame, requests: DataFrame, key: str, col: str,
                rules: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """Change ``col`` only along allowed (from, to) moves, each key's requests in order of ``seq``.
 
-    ``requests`` has (seq, key, To). Statuses compare ignoring case and space. A
-    refused request changes nothing, and the next one starts from the status
-    before it. Returns the new table and the refused requests with a reason.
+    ``requests`` has (seq, key, To). Returns the new table and the refused
+    requests with a reason; see :func:`follow_moves`.
     """
-    moves = F.array(*[F.lit(f"{a.lower()}>{b}") for a, b in rules])
-    asked = requests.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("seq", "To"))).alias("_asked"))
-    none = F.filter("_asked", lambda _: F.lit(False))
-
-    def apply(state: Column, request: Column) -> Column:
-        ok = F.coalesce(F.array_contains(moves, F.concat(folded(state["To"]), F.lit(">"), request["To"])), F.lit(False))
-        return F.struct(F.when(ok, request["To"]).otherwise(state["To"]).alias("To"),
-                        F.when(ok, state["refused"]).otherwise(F.array_append(state["refused"], request)).alias("refused"))
-
-    start = F.struct(F.col("_old").alias("To"), none.alias("refused"))
-    done = asked.join(target.select(key, F.col(col).alias("_old")), key, "left") \
-        .select(key, F.aggregate("_asked", start, apply).alias("_done"))
-    refused = done.select(key, F.explode("_done.refused").alias("_r")).select(
-        key, "_r.seq", "_r.To", F.lit("not_allowed").alias("Reason"))
-    j = target.join(done, key, "left")
-    out = j.select(*[F.coalesce(F.col("_done.To"), F.col(c)).alias(c) if c == col else F.col(c) for c in target.columns])
-    return out, refused
+    followed = follow_moves(requests, target.select(key, F.col(col).alias("From")), key, rules)
+    last = followed.where("Allowed").groupBy(key).agg(F.max(F.struct("seq", "To")).alias("_done"))
+    out = target.join(last, key, "left").select(
+        *[F.coalesce(F.col("_done.To"), F.col(c)).alias(c) if c == col else F.col(c) for c in target.columns])
+    return out, followed.where("not Allowed").select(key, "seq", "To", F.lit("not_allowed").alias("Reason"))
 
 
 def upsert(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -178,73 +212,118 @@ def parse_client_time(c: str | Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
-# Foreign-key edges used by cascade_delete: (parent, parent key, child, child column, action),
-# action 'cascade' deletes children, 'set_null' clears the column, 'restrict' refuses the delete.
+# Records that live inside another table's rows: the table, the column that holds them, and their key.
+INSIDE = {
+    "participants": ("accounts", "participant", "Participant_ID"),
+    "judges": ("accounts", "judge", "JudgeID"),
+    "sponsors": ("accounts", "sponsor", "Sponsor_ID"),
+    "rounds": ("contests", "rounds", "RoundID"),
+}
+# What a delete does to the records that refer to the deleted one, parents before children: (parent, child, child's
+# column, action). 'cascade' deletes them, 'remove' takes them out of a nested list, 'set_null' clears the column, and
+# 'restrict' refuses the delete.
 EDGES = [
-    ("contests", "Event_ID", "entries", "EventID", "cascade"),
-    ("entries", "RegistrationID", "payments", "RegistrationID", "cascade"),
-    ("entries", "RegistrationID", "lodging", "RegistrationID", "cascade"),
-    ("contracts", "ContractID", "payments", "ContractID", "cascade"),
-    ("categories", "CategoryID", "contests", "CategoryID", "set_null"),
-    ("packages", "PackageID", "contracts", "PackageID", "restrict"),
-    ("venues", "Venue_ID", "bookings", "VenueID", "cascade"),
-    ("rooms", "RoomID", "lodging", "stays.RoomID", "restrict"),
+    ("packages", "contracts", "PackageID", "restrict"),
+    ("packages", "accounts", "requests.PackageID", "restrict"),
+    ("rooms", "lodging", "stays.RoomID", "restrict"),
+    ("categories", "contests", "CategoryID", "set_null"),
+    ("judges", "contests", "panel.JudgeID", "remove"),
+    ("judges", "scores", "JudgeID", "cascade"),
+    ("participants", "entries", "ParticipantID", "cascade"),
+    ("participants", "scores", "ParticipantID", "cascade"),
+    ("sponsors", "contracts", "SponsorID", "cascade"),
+    ("contests", "entries", "EventID", "cascade"),
+    ("rounds", "bookings", "Event_RoundID", "cascade"),
+    ("rounds", "scores", "RoundID", "cascade"),
+    ("venues", "bookings", "VenueID", "cascade"),
+    ("contracts", "payments", "ContractID", "cascade"),
+    ("entries", "payments", "RegistrationID", "cascade"),
+    ("entries", "lodging", "RegistrationID", "cascade"),
 ]
 
 
-def _child_refs(df: DataFrame, col: str) -> Column:
-    if col.startswith("stays."):
-        return F.col(col)
-    return F.array(F.col(col))
+def _key(record: str) -> str:
+    return INSIDE[record][2] if record in INSIDE else PRIMARY_KEY[record]
+
+
+def _restricted(tables: dict[str, DataFrame], record: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(keys that may go, refused keys with the table that still uses them)."""
+    refused = keys.sparkSession.createDataFrame([], "RecordID long, BlockedBy string")
+    free = keys
+    for parent, child, col, action in EDGES:
+        if parent == record and action == "restrict" and child in tables:
+            ref = F.explode(col) if "." in col else F.col(col)
+            used = tables[child].select(ref.alias("_gone")).distinct()
+            blocked = free.join(used, "_gone", "left_semi")
+            refused = refused.unionByName(blocked.select(F.col("_gone").alias("RecordID"), F.lit(child).alias("BlockedBy")))
+            free = free.join(used, "_gone", "left_anti")
+    return free, refused
 
 
-def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame,
-                   edges: list[tuple[str, str, str, str, str]] = EDGES) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete ``keys`` (a frame with the table's key column) from ``table`` and follow the edges.
+def _without_elements(df: DataFrame, key: str, col: str, gone: DataFrame) -> DataFrame:
+    """``df`` without the elements of a nested list that refer to ``gone``; the others keep their order."""
+    held, field = col.split(".")
+    hit = df.select(F.col(key).alias("_row"), F.explode(col).alias("_gone")).join(gone, "_gone", "left_semi") \
+        .groupBy("_row").agg(F.collect_set("_gone").alias("_ids"))
+    left = F.filter(held, lambda x: ~F.coalesce(F.array_contains("_ids", x[field]), F.lit(False)))
+    return df.join(hit, F.col(key) == F.col("_row"), "left").select(*[left.alias(c) if c == held else F.col(c) for c in df.columns])
 
-    Children on 'cascade' edges are deleted in turn (the graph is acyclic),
-    'set_null' edges clear the reference, and a parent still referenced on a
-    'restrict' edge is refused and kept. Returns the new tables and the
-    refused parent keys with the blocking table.
+
+def cascade(tables: dict[str, DataFrame], deleted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` without the records in ``deleted`` and all that hangs on them.
+
+    ``deleted`` has a frame of keys for each kind of record: a table of
+    ``tables``, or one of :data:`INSIDE`. A deleted contest takes its rounds along,
+    with their bookings and scores. Rows that referred to nothing before stay.
     """
-    out = dict(tables)
-    pk = next(e[1] for e in edges if e[0] == table) if any(e[0] == table for e in edges) else keys.columns[0]
-    doomed = {table: keys.select(pk).distinct()}
-    refused = None
-    for parent, key, child, col, action in edges:
-        if parent != table or action != "restrict" or child not in out:
+    out, gone = dict(tables), {}
+
+    def add(record: str, keys: DataFrame) -> None:
+        keys = keys.where("_gone is not null")
+        gone[record] = gone[record].unionByName(keys) if record in gone else keys
+
+    for record, keys in deleted.items():
+        add(record, keys.select(F.col(_key(record)).cast("long").alias("_gone")))
+        if record in INSIDE:
+            table, held, key = INSIDE[record]
+            if table == "accounts" and table in out:
+                ids = gone[record].distinct()
+                j = out[table].join(ids, F.col(f"{held}.{key}") == F.col("_gone"), "left")
+                out[table] = j.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == held else F.col(c)
+                                        for c in out[table].columns])
+        else:
+            out[record] = out[record].join(gone[record].distinct(), F.col(_key(record)) == F.col("_gone"), "left_anti")
+        if record == "contests":
+            held = tables[record].join(gone[record].distinct(), F.col("Event_ID") == F.col("_gone"), "left_semi")
+            add("rounds", held.select(F.explode("rounds.RoundID").alias("_gone")))
+    for parent, child, col, action in EDGES:
+        if parent not in gone or child not in out or action == "restrict":
             continue
-        used = out[child].select(F.explode(_child_refs(out[child], col)).alias(key)).distinct()
-        blocked = doomed[table].join(used, key, "left_semi")
-        part = blocked.select(F.col(key).alias("RecordID"), F.lit(child).alias("BlockedBy"))
-        refused = part if refused is None else refused.unionByName(part)
-        doomed[table] = doomed[table].join(used, key, "left_anti")
-    queue = [table]
-    while queue:
-        parent = queue.pop(0)
-        gone = doomed[parent]
-        key = next((e[1] for e in edges if e[0] == parent), gone.columns[0])
-        out[parent] = out[parent].join(gone, key, "left_anti")
-        for p, k, child, col, action in edges:
-            if p != parent or child not in out or col.startswith("stays."):
-                continue
-            g = gone.select(F.col(k).alias("_gone"))
-            if action == "cascade":
-                ckey = next((e[1] for e in edges if e[0] == child), out[child].columns[0])
-                hit = out[child].join(g, F.col(col) == F.col("_gone"), "left_semi").select(ckey)
-                doomed[child] = hit if child not in doomed else doomed[child].unionByName(hit)
-                queue.append(child)
-            elif action == "set_null":
-                j = out[child].join(g.withColumn("_hit", F.lit(True)), F.col(col) == F.col("_gone"), "left")
-                out[child] = j.select(*[F.when(F.col("_hit"), F.lit(None)).otherwise(F.col(c)).cast(
-                    out[child].schema[c].dataType).alias(c) if c == col else F.col(c) for c in out[child].columns])
-    if refused is None:
-        refused = keys.sparkSession.createDataFrame([], "RecordID long, BlockedBy string")
-    return out, refused
+        ids, df = gone[parent].distinct(), out[child]
+        if action == "cascade":
+            if any(p == child for p, *_ in EDGES):
+                add(child, df.join(ids, F.col(col) == F.col("_gone"), "left_semi").select(F.col(PRIMARY_KEY[child]).alias("_gone")))
+            out[child] = df.join(ids, F.col(col) == F.col("_gone"), "left_anti")
+        elif action == "remove":
+            out[child] = _without_elements(df, PRIMARY_KEY[child], col, ids)
+        else:
+            out[child] = df.join(ids, F.col(col) == F.col("_gone"), "left").select(
+                *[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns])
+    return out
+
+
+def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete ``keys`` (a frame with the table's key column) from ``table``, and all that hangs on them.
+
+    A record that another table still uses on a 'restrict' edge is refused and
+    kept. Returns the new tables, and the refused keys with the blocking table.
+    """
+    free, refused = _restricted(tables, table, keys.select(F.col(_key(table)).cast("long").alias("_gone")).distinct())
+    return cascade(tables, {table: free.withColumnRenamed("_gone", _key(table))}), refused
 
 
 __all__ = [
     "append_rows", "lookup", "with_status", "owned_by", "by_priority", "by_domain", "affected_venues",
-    "check_unique", "remap_keys", "update_rows", "transition", "upsert", "insert_if_absent", "parse_client_time",
-    "cascade_delete", "EDGES",
+    "check_unique", "remap_keys", "update_rows", "follow_moves", "transition", "upsert", "insert_if_absent", "parse_client_time",
+    "cascade", "cascade_delete", "EDGES", "INSIDE",
 ]

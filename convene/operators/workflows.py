@@ -215,66 +215,6 @@ def apply_remove_sponsors(accounts: DataFrame, contracts: DataFrame, payments: D
     return new_accounts, kept_contracts, kept_payments
 
 
-SUBTYPE_OF_ROLE = {ROLE_ID["Participant"]: "participant", ROLE_ID["Judge"]: "judge", ROLE_ID["Sponsor"]: "sponsor"}
-DEFAULT_EXPERTISE = "General"
-
-
-def change_roles(accounts: DataFrame, contests: DataFrame, entries: DataFrame, contracts: DataFrame,
-                 changes: DataFrame) -> DataFrame:
-    """Admin role edits: the last change per account wins (by ``seq``).
-
-    On a new role the subtype record of the old role is deleted with its
-    cascade (a participant's entries, a judge's panel seats, a sponsor's
-    contracts) and a record for the new role is added when missing. Returns
-    one row per edited account with what was removed and added; unknown
-    accounts are rejected.
-    """
-    last = changes.groupBy("UserID").agg(F.max(F.struct("seq", "NewRoleID")).alias("_c")) \
-        .select("UserID", F.col("_c.NewRoleID").cast("long").alias("NewRoleID"))
-    acc = accounts.select("UserID", F.col("RoleID").alias("OldRoleID"),
-                          F.col("participant.Participant_ID").alias("_pid"), F.col("judge.JudgeID").alias("_jid"),
-                          F.col("sponsor.Sponsor_ID").alias("_sid"),
-                          F.col("participant").isNotNull().alias("_has_p"), F.col("judge").isNotNull().alias("_has_j"),
-                          F.col("sponsor").isNotNull().alias("_has_s")) \
-        .groupBy("UserID").agg(F.min(F.struct(*[c for c in ["OldRoleID", "_pid", "_jid", "_sid", "_has_p", "_has_j",
-                                                             "_has_s"]])).alias("_a")).select("UserID", "_a.*")
-    t = last.join(acc, "UserID", "left")
-    changed = F.coalesce(F.col("OldRoleID") != F.col("NewRoleID"), F.col("OldRoleID").isNull())
-    old = F.col("OldRoleID")
-    removed = (
-        F.when(changed & (old == ROLE_ID["Participant"]) & F.col("_has_p"), "participant")
-        .when(changed & (old == ROLE_ID["Judge"]) & F.col("_has_j"), "judge")
-        .when(changed & (old == ROLE_ID["Sponsor"]) & F.col("_has_s"), "sponsor")
-    )
-    new = F.col("NewRoleID")
-    added = (
-        F.when(changed & (new == ROLE_ID["Participant"]) & ~F.col("_has_p"), "participant")
-        .when(changed & (new == ROLE_ID["Judge"]) & ~F.col("_has_j"), "judge")
-        .when(changed & (new == ROLE_ID["Sponsor"]) & ~F.col("_has_s"), "sponsor")
-    )
-    t = t.withColumn("RemovedRecord", removed).withColumn("AddedRecord", added)
-    e_counts = entries.where(F.col("ParticipantID").isNotNull()).groupBy(F.col("ParticipantID").alias("_pid")) \
-        .agg(F.count(F.lit(1)).alias("_e"))
-    s_counts = R.panel_seats(contests).where(F.col("JudgeID").isNotNull()).groupBy(F.col("JudgeID").alias("_jid")) \
-        .agg(F.count(F.lit(1)).alias("_s"))
-    c_counts = contracts.groupBy(F.col("SponsorID").alias("_sid")).agg(F.count(F.lit(1)).alias("_k"))
-    zero = F.lit(0).cast("long")
-    return (
-        t.join(e_counts, "_pid", "left").join(s_counts, "_jid", "left").join(c_counts, "_sid", "left")
-        .select(
-            "UserID", "OldRoleID", "NewRoleID",
-            F.when(F.col("_has_p").isNull(), "unknown_user")
-            .when(~new.between(1, 5) | new.isNull(), "unknown_role")
-            .when(changed, "changed").otherwise("unchanged").alias("Decision"),
-            F.when(F.col("_has_p").isNotNull(), F.col("RemovedRecord")).alias("RemovedRecord"),
-            F.when(F.col("_has_p").isNotNull(), F.col("AddedRecord")).alias("AddedRecord"),
-            F.when(F.col("RemovedRecord") == "participant", F.coalesce("_e", zero)).otherwise(zero).alias("RemovedEntries"),
-            F.when(F.col("RemovedRecord") == "judge", F.coalesce("_s", zero)).otherwise(zero).alias("RemovedPanelSeats"),
-            F.when(F.col("RemovedRecord") == "sponsor", F.coalesce("_k", zero)).otherwise(zero).alias("RemovedContracts"),
-        )
-    )
-
-
 def onboard_users(accounts: DataFrame, forms: DataFrame) -> DataFrame:
     """Create accounts with their subtype record from sign-up forms.
 

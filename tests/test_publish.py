@@ -2,12 +2,44 @@
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from convene.plans import publish
-from convene.schema import TABLES
+from convene.sources import latest_tables, publish_tables, published, versions
 
 
 def _read(spark, path):
-    return spark.read.parquet(path)
+    """A published table, by its store and name."""
+    return published(spark, *path.rsplit("/", 1))
+
+
+def test_a_job_that_stops_halfway_changes_nothing(spark, scratch, monkeypatch):
+    old, new = spark.range(3).toDF("n"), spark.range(5).toDF("n")
+    assert publish_tables({"one": old, "two": old, "three": old}, scratch) == 1
+    write, written = versions.write_table, []
+
+    def failing(df, path):
+        written.append(path)
+        if len(written) == 2:
+            raise OSError("disk lost")
+        write(df, path)
+
+    monkeypatch.setattr(versions, "write_table", failing)
+    with pytest.raises(OSError):
+        publish_tables({"one": new, "two": new}, scratch)
+    assert [published(spark, scratch, n).count() for n in ("one", "two", "three")] == [3, 3, 3]
+    monkeypatch.undo()
+    assert publish_tables({"one": new, "two": new}, scratch) == 2
+    assert [published(spark, scratch, n).count() for n in ("one", "two", "three")] == [5, 5, 3]
+    with pytest.raises(KeyError):
+        published(spark, scratch, "four")
+
+
+def test_jobs_go_on_from_published_tables(spark, sf001, scratch):
+    publish.admit_registrations(spark, sf001, scratch)
+    t = latest_tables(spark, sf001, scratch)
+    assert t.entries.count() == _read(spark, f"{scratch}/entries").count()
+    assert t.payments.count() == spark.read.parquet(f"{sf001}/payments.parquet").count()
 
 
 def test_admissions_write_admitted_entries_and_rejects(spark, sf001, scratch):
@@ -17,12 +49,12 @@ def test_admissions_write_admitted_entries_and_rejects(spark, sf001, scratch):
     assert _read(spark, f"{scratch}/rejected").count() == d.where("Decision <> 'admitted'").count()
     publish.admit_registrations(spark, sf001, scratch)
     assert _read(spark, f"{scratch}/entries").count() == n
-    assert _read(spark, f"{scratch}/_COMMITTED").count() == 1
+    assert versions.current_version(spark, scratch)[0] == 2
 
 
 def test_check_in_then_out_updates_nested_records(spark, sf001, scratch):
     d = publish.check_in(spark, sf001, f"{scratch}/in")
-    lodging = spark.read.schema(TABLES["lodging"]).parquet(f"{scratch}/in/lodging")
+    lodging = _read(spark, f"{scratch}/in/lodging")
     stays = lodging.select(F.explode("stays").alias("s")).select("s.*")
     ids = [r.AllocationID for r in d.where("Decision <> 'not_allocated'").collect()]
     checked = stays.where(F.col("AllocationID").isin(ids)).where("checkin.Status = 'Checked In'").count()
@@ -44,7 +76,7 @@ def test_allocation_marks_rooms_and_writes_stays(spark, sf001, scratch):
 
 def test_role_approvals_update_accounts(spark, sf001, scratch):
     d = publish.approve_role_requests(spark, sf001, scratch)
-    accounts = spark.read.schema(TABLES["accounts"]).parquet(f"{scratch}/accounts")
+    accounts = _read(spark, f"{scratch}/accounts")
     approved = d.where("Decision = 'approved'")
     judges = approved.where("NewRoleID = 5").select("UserID").distinct()
     assert accounts.join(judges, "UserID").where("judge IS NULL").count() == 0
@@ -87,7 +119,7 @@ def test_onboarding_opens_contracts_and_sets_roles(spark, sf001, scratch):
     contracts = _read(spark, f"{scratch}/contracts")
     stored = spark.read.parquet(f"{sf001}/contracts.parquet").count()
     assert contracts.count() == stored + ok.count()
-    accounts = spark.read.schema(TABLES["accounts"]).parquet(f"{scratch}/accounts")
+    accounts = _read(spark, f"{scratch}/accounts")
     users = [r.UserID for r in ok.collect()]
     got = accounts.where(F.col("UserID").isin(users)).collect()
     assert got and all(r.RoleID == 4 and r.sponsor is not None for r in got)
@@ -121,8 +153,8 @@ def test_ingest_writes_clean_tables_and_quarantine(spark, odd, scratch):
 
     counts = {r.TableName: r for r in integrity.ingest_and_write(spark, odd, scratch).collect()}
     for name, r in counts.items():
-        assert spark.read.parquet(f"{scratch}/clean/{name}").count() == r.RowsClean
-    bad = spark.read.parquet(f"{scratch}/quarantine")
+        assert _read(spark, f"{scratch}/{name}").count() == r.RowsClean
+    bad = _read(spark, f"{scratch}/quarantine")
     assert bad.count() == sum(r.RowsQuarantined for r in counts.values())
     again = {r.TableName: r.RowsClean for r in integrity.ingest_and_write(spark, odd, scratch).collect()}
     assert again == {k: v.RowsClean for k, v in counts.items()}
@@ -133,5 +165,5 @@ def test_purge_writes_one_committed_version(spark, sf001, scratch):
 
     counts = {r.TableName: r for r in integrity.purge_and_write(spark, sf001, scratch).collect()}
     for name, r in counts.items():
-        assert spark.read.parquet(f"{scratch}/{name}").count() == r.RowsKept
-    assert spark.read.parquet(f"{scratch}/_COMMITTED").count() == len(counts)
+        assert _read(spark, f"{scratch}/{name}").count() == r.RowsKept
+    assert versions.current_version(spark, scratch)[0] == 1
