@@ -4,47 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from convene.streaming.batches import start_batches
 from convene.streaming.feeds import run_to_end
 
 
-def payment_marks(feed: DataFrame, entries: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Status changes caused by a (streaming) payment feed; one row per record ever marked.
+def paid_records(feed: DataFrame) -> DataFrame:
+    """Every entry and contract that a positive payment names, once: replays and later payments name nothing new.
 
-    Positive payments point at an entry, a contract or both; records whose
-    stored status is not exactly 'Paid' are marked. Deduplicating on the
-    record key keeps replays and repeated payments from marking twice; the
-    state holds one key per referenced record, spread over the state store.
-    The micro-batch's marks (bounded by the trigger size) are broadcast to
-    the stored tables, so the large entries table is scanned, not shuffled.
+    The state store holds one key for each.
     """
-    refs = feed.where(F.col("Amount") > 0).select(F.explode(F.array(
+    return feed.where(F.col("Amount") > 0).select(F.explode(F.array(
         F.struct(F.lit("entries").alias("TableName"), F.col("RegistrationID").alias("RecordID")),
         F.struct(F.lit("contracts").alias("TableName"), F.col("ContractID").alias("RecordID")),
-    )).alias("_r")).select("_r.*").where(F.col("RecordID").isNotNull())
-    not_paid = F.coalesce(F.col("PaymentStatus") != F.lit("Paid"), F.lit(True))
-    targets = entries.where(not_paid).select(
-        F.lit("entries").alias("TableName"), F.col("RegistrationID").alias("RecordID"),
-        F.col("PaymentStatus").alias("OldStatus"),
-    ).unionByName(contracts.where(not_paid).select(
-        F.lit("contracts").alias("TableName"), F.col("ContractID").alias("RecordID"),
-        F.col("PaymentStatus").alias("OldStatus"),
-    ))
-    marks = refs.dropDuplicates(["TableName", "RecordID"])
-    return (
-        F.broadcast(marks).join(targets, ["TableName", "RecordID"], "inner")
-        .withColumn("NewStatus", F.lit("Paid"))
-    )
+    )).alias("_r")).select("_r.*").where(F.col("RecordID").isNotNull()).dropDuplicates(["TableName", "RecordID"])
+
+
+def payment_marks(paid: DataFrame, entries: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Status changes of the newly paid records: those whose stored status is not exactly 'Paid'."""
+    targets = [t.where(F.coalesce(F.col("PaymentStatus") != "Paid", F.lit(True))).select(
+        F.lit(name).alias("TableName"), F.col(key).alias("RecordID"), F.col("PaymentStatus").alias("OldStatus"))
+        for name, key, t in (("entries", "RegistrationID", entries), ("contracts", "ContractID", contracts))]
+    return paid.join(targets[0].unionByName(targets[1]), ["TableName", "RecordID"]).withColumn("NewStatus", F.lit("Paid"))
 
 
 def start_payment_status(feed: DataFrame, entries: DataFrame, contracts: DataFrame, sink: str,
-                         checkpoint: str, available_now: bool = True):
-    """Start the status stream writing changes to a Parquet sink (exactly once)."""
-    w = payment_marks(feed, entries, contracts).writeStream.format("parquet") \
-        .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the status stream; every change is written once.
+
+    Each micro-batch joins as a batch query, so its paid records are broadcast only if they turn out few.
+    """
+    return start_batches(paid_records(feed), lambda paid, _: payment_marks(paid, entries, contracts), "", sink, checkpoint,
+                         available_now=available_now)
 
 
 def ledger_rows(feed: DataFrame) -> DataFrame:
@@ -68,5 +60,5 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(sink)
 
 
-__all__ = ["payment_marks", "start_payment_status", "ledger_rows", "start_payment_ledger", "read_sink",
+__all__ = ["paid_records", "payment_marks", "start_payment_status", "ledger_rows", "start_payment_ledger", "read_sink",
            "run_to_end"]

@@ -11,16 +11,20 @@ from convene.streaming.batches import start_batches
 
 SCHEMA = ("ActionID long, AllocationID long, ActionTime timestamp_ntz, Action string, UserID long, Notes string, "
           "OldStatus string, NewStatus string, Decision string")
+#: The status of every stay that has moved since it was stored.
+STATE = "AllocationID long, Status string"
+
+
+def moved_stays(state: DataFrame, decided: DataFrame) -> DataFrame:
+    """The state after further actions."""
+    moved = decided.where("Decision = 'moved'").groupBy("AllocationID").agg(F.max_by("NewStatus", "ActionID").alias("Status"))
+    return state.join(moved, "AllocationID", "left_anti").unionByName(moved)
 
 
 def start_stay_status(feed: DataFrame, lodging: DataFrame, entries: DataFrame, accounts: DataFrame, sink: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stay stream; actions that came before are ignored."""
-
-    def decide(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        moved = earlier.where(F.col("Decision") == "moved").groupBy("AllocationID").agg(
-            F.max_by("NewStatus", "ActionID").alias("Status"))
-        new = rows.join(earlier.select("ActionID"), "ActionID", "left_anti")
-        return decide_actions(new, lodging, entries, accounts, moved)
-
-    return start_batches(feed, decide, SCHEMA, sink, checkpoint, available_now)
+    columns = [c.split()[0] for c in SCHEMA.split(", ")]
+    return start_batches(
+        feed.dropDuplicates(["ActionID"]), lambda rows, state: decide_actions(rows, lodging, entries, accounts, state).select(*columns),
+        SCHEMA, sink, checkpoint, lambda _, state, decided: moved_stays(state, decided), STATE, available_now)

@@ -131,10 +131,24 @@ def test_daily_trend_final_days_are_written_once(spark, sf001, scratch):
     _split(sf001, scratch, "entries", "RegistrationID", PARTS)
     base = job_folder(spark, "trend_final")
     run_to_end(trend.start_daily_trend(read_feed(spark, scratch, "entries", 1), "RegistrationTimestamp",
-                                       "Registrations", f"{base}/out", f"{base}/checkpoint", final_only=True))
+                                       "Registrations", f"{base}/out", f"{base}/checkpoint"))
     got = spark.read.parquet(f"{base}/out").collect()
     days = [r.Day for r in got]
-    assert len(days) == len(set(days)) and days
+    assert len(days) == len(set(days)) and days and len({r.batch for r in got}) == PARTS
     exact = {r.Day: r.Registrations for r in reports.daily_registrations(Tables(spark, scratch).entries).collect()}
     assert all(r.Registrations <= exact[r.Day] for r in got)
-    assert max(days) < max(exact)
+    # The last days are still open: counted, but not written as final.
+    assert max(days) < max(exact) == max(r.Day for r in trend.read_trend(spark, f"{base}/out", "Registrations").collect())
+
+
+def test_batches_read_only_the_state_before_them(spark, sf001, scratch):
+    """What a batch needs from earlier ones doesn't grow with their decisions."""
+    from convene.streaming import admissions
+    from convene.streaming.feeds import read_feed, run_to_end
+
+    _static(sf001, scratch, ["contests"])
+    _split(sf001, scratch, "entries", "RegistrationID", PARTS)
+    t = Tables(spark, scratch)
+    run_to_end(admissions.start_admissions(read_feed(spark, scratch, "entries", 1), t.contests, f"{scratch}/out", f"{scratch}/checkpoint"))
+    held = {r.batch: r["count"] for r in spark.read.parquet(f"{scratch}/out-state").groupBy("batch").count().collect()}
+    assert len(held) == PARTS and max(held.values()) <= t.contests.count()
