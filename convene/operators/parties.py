@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from convene.functions import as_timestamp, global_position, is_word, null_safe_bool, ordered_position, running_total
 from convene.operators import records as R
 from convene.operators.records import contest_caps
+from convene.schema import ROLE_ID
 from convene.session import checkpoint_root
 
 PARTY_SCHEMA = ("seq long, EventID long, TeamName string, Leader string, Members array<string>, "
@@ -154,51 +155,69 @@ def register_parties(parties: DataFrame, contests: DataFrame, entries: DataFrame
     return early.select(*out_cols).unionByName(fits).unionByName(decided_tail)
 
 
+def _admitted(parties: DataFrame, decisions: DataFrame) -> DataFrame:
+    return parties.join(decisions.where(F.col("Decision") == "admitted").select("seq"), "seq", "left_semi")
+
+
 def temporary_participants(parties: DataFrame, decisions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Member e-mails of admitted parties with no participant account: one temporary account each.
+    """Member e-mails of admitted parties with no participant account: one temporary participant each.
 
     UserName is the part of the e-mail before '@'; University is 'Temporary'.
+    New UserIDs and Participant_IDs follow the highest stored ones in order of
+    the e-mails. A member with an account that is no participant's keeps that
+    account: ``UserID`` is the stored one and ``NewAccount`` is false.
     """
     known = _participants_by_email(accounts).select("_email")
-    admitted = parties.join(decisions.where(F.col("Decision") == "admitted").select("seq"), "seq", "left_semi")
-    emails = admitted.select(F.explode("Members").alias("Email")).withColumn("_email", _email_key(F.col("Email")))
+    emails = _admitted(parties, decisions).select(F.explode("Members").alias("Email")).withColumn("_email", _email_key(F.col("Email")))
     fresh = emails.join(known, "_email", "left_anti").groupBy("_email").agg(F.min("Email").alias("Email"))
-    return fresh.select("Email", F.substring_index("Email", "@", 1).alias("UserName"),
-                        F.lit("Temporary").alias("University"))
-
-
-def party_rows(parties: DataFrame, decisions: DataFrame, accounts: DataFrame, entries: DataFrame,
-               payments: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
-    """New (entries, payments) rows for the admitted parties.
+    held = accounts.groupBy(_email_key(F.col("Email")).alias("_email")).agg(F.min("UserID").alias("_held"))
+    top = accounts.agg(F.struct(F.coalesce(F.max("UserID"), F.lit(0)).cast("long").alias("user"),
+                                F.coalesce(F.max("participant.Participant_ID"), F.lit(0)).cast("long").alias("participant"))).scalar()
+    return global_position(fresh, [F.col("_email").asc()], out="_n").join(held, "_email", "left").select(
+        F.coalesce("_held", top["user"] + F.col("_n")).alias("UserID"), (top["participant"] + F.col("_n")).alias("Participant_ID"),
+        F.trim("Email").alias("Email"), F.substring_index(F.trim("Email"), "@", 1).alias("UserName"), F.lit("Temporary").alias("University"),
+        F.col("_held").isNull().alias("NewAccount"))
+
+
+def accounts_with_temporary(accounts: DataFrame, temporary: DataFrame, as_of: str) -> DataFrame:
+    """Accounts with a participant record for every temporary participant, and new accounts for those who had none."""
+    record = F.struct("Participant_ID", "University", F.lit(None).cast("long").alias("TeamID"))
+    values = {"RoleID": F.lit(ROLE_ID["Participant"]), "RegistrationTimestamp": as_timestamp(as_of), "participant": record, "requests": F.array()}
+    new = temporary.where("NewAccount").select(*[
+        values.get(f.name, F.col(f.name) if f.name in temporary.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in accounts.schema.fields])
+    held = temporary.where("not NewAccount").select(F.col("UserID").alias("_user"), record.alias("_record"))
+    kept = accounts.join(held, F.col("UserID") == F.col("_user"), "left").select(*[
+        F.coalesce("participant", "_record").alias(c) if c == "participant" else F.col(c) for c in accounts.columns])
+    return kept.unionByName(new)
+
+
+def party_rows(parties: DataFrame, decisions: DataFrame, accounts: DataFrame, entries: DataFrame, payments: DataFrame,
+               teams: DataFrame, temporary: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New (entries, payments, teams) rows for the admitted parties.
 
     One Paid entry per person (leader first), sharing a new TeamID for teams,
     and one payment per party on the leader's entry when the amount is
-    positive. Members without a participant account get the participant id
-    of their temporary account, ``highest stored Participant_ID`` plus its
-    rank among the new e-mails. Ids follow the highest stored ones and are
-    the same on a rerun.
+    positive. Members without a participant account get the id of their
+    ``temporary`` one (:func:`temporary_participants`). Ids follow the highest
+    stored ones and are the same on a rerun.
     """
-    ok = parties.join(decisions.where(F.col("Decision") == "admitted").select("seq"), "seq", "left_semi")
-    people = ok.select("seq", "EventID", "TeamName", "Amount", "PaymentType",
+    ok = _admitted(parties, decisions)
+    people = ok.select("seq", "EventID", "Amount", "PaymentType",
                        F.posexplode(F.concat(F.array("Leader"), F.coalesce("Members", F.array().cast("array<string>"))))
                        .alias("_pos", "_email"))
-    known = _participants_by_email(accounts)
-    fresh = temporary_participants(parties, decisions, accounts).withColumn("_email", _email_key(F.col("Email")))
-    top_pid = accounts.agg(F.coalesce(F.max("participant.Participant_ID"), F.lit(0)).cast("long")).scalar()
-    fresh_ids = global_position(fresh, [F.col("_email").asc()], out="_n").select(
-        "_email", (top_pid + F.col("_n")).alias("_new_pid"))
-    resolved = people.withColumn("_email", _email_key(F.col("_email"))) \
-        .join(known.select("_email", "_pid"), "_email", "left").join(fresh_ids, "_email", "left") \
-        .withColumn("ParticipantID", F.coalesce("_pid", "_new_pid"))
+    known = _participants_by_email(accounts).select("_email", "_pid") \
+        .unionByName(temporary.select(_email_key(F.col("Email")).alias("_email"), F.col("Participant_ID").alias("_pid")))
+    resolved = people.withColumn("_email", _email_key(F.col("_email"))).join(known, "_email", "left")
     top_reg = entries.agg(F.coalesce(F.max("RegistrationID"), F.lit(0)).cast("long")).scalar()
-    top_team = entries.agg(F.coalesce(F.max("TeamID"), F.lit(0)).cast("long")).scalar()
+    # Entries may name teams that the teams table lacks.
+    top_team = entries.select("TeamID").unionByName(teams.select("TeamID")).agg(F.coalesce(F.max("TeamID"), F.lit(0)).cast("long")).scalar()
     numbered = global_position(resolved, [F.col("seq").asc(), F.col("_pos").asc()], out="_n")
-    team_rank = global_position(ok.where(F.size(F.coalesce("Members", F.array())) > 0).select("seq"),
-                                [F.col("seq").asc()], out="_t")
-    new_entries = numbered.join(team_rank, "seq", "left").select(
-        (top_reg + F.col("_n")).alias("RegistrationID"), "EventID",
-        F.when(F.col("_t").isNotNull(), top_team + F.col("_t")).alias("TeamID"),
-        "ParticipantID", as_timestamp(as_of).alias("RegistrationTimestamp"), F.lit("Paid").alias("PaymentStatus"),
+    new_teams = global_position(ok.where(F.size(F.coalesce("Members", F.array())) > 0).select("seq", "TeamName"),
+                                [F.col("seq").asc()], out="_t").select("seq", (top_team + F.col("_t")).alias("TeamID"), F.trim("TeamName").alias("TeamName"))
+    new_entries = numbered.join(new_teams, "seq", "left").select(
+        (top_reg + F.col("_n")).alias("RegistrationID"), "EventID", "TeamID", F.col("_pid").alias("ParticipantID"),
+        as_timestamp(as_of).alias("RegistrationTimestamp"), F.lit("Paid").alias("PaymentStatus"),
         "seq", "_pos", "Amount", "PaymentType",
     )
     top_pay = payments.agg(F.coalesce(F.max("Payment_ID"), F.lit(0)).cast("long")).scalar()
@@ -209,4 +228,4 @@ def party_rows(parties: DataFrame, decisions: DataFrame, accounts: DataFrame, en
         F.lit(None).cast("long").alias("ContractID"),
     )
     entry_cols = ["RegistrationID", "EventID", "TeamID", "ParticipantID", "RegistrationTimestamp", "PaymentStatus"]
-    return new_entries.select(*entry_cols), new_payments
+    return new_entries.select(*entry_cols), new_payments, new_teams.select("TeamID", "TeamName")

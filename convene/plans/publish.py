@@ -196,14 +196,15 @@ def merge_duplicate_accounts(spark: SparkSession, root: str, out: str) -> DataFr
 
 
 def register_parties(spark: SparkSession, root: str, out: str, as_of: str = AS_OF) -> DataFrame:
-    """Write the entries and payments with those of the admitted parties, their temporary accounts, and the refusals."""
+    """Write entries, payments, teams and accounts with those of the admitted parties, and the refusals."""
     t = Tables(spark, root)
     forms = P.party_forms(t.party_requests, t.accounts)
     d = decide(P.register_parties(forms, t.contests, t.entries, t.accounts, t.teams))
-    entries, payments = P.party_rows(forms, d, t.accounts, t.entries, t.payments, as_of)
+    temporary = decide(P.temporary_participants(forms, d, t.accounts))
+    entries, payments, teams = P.party_rows(forms, d, t.accounts, t.entries, t.payments, t.teams, temporary, as_of)
     publish_tables({"entries": t.entries.unionByName(entries), "payments": t.payments.unionByName(payments),
-             "temporary_participants": P.temporary_participants(forms, d, t.accounts),
-             "rejected": X.rejected_rows(d, "admitted")}, out)
+                    "teams": t.teams.unionByName(teams), "accounts": P.accounts_with_temporary(t.accounts, temporary, as_of),
+                    "rejected": X.rejected_rows(d, "admitted")}, out)
     return d
 
 

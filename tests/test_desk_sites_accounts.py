@@ -4,7 +4,7 @@ import pytest
 
 from convene.operators import accounts, desk, lodging
 from convene.plans import publish
-from convene.sources import Tables
+from convene.sources import Tables, latest_tables, published
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -77,7 +77,7 @@ def test_merged_accounts_leave_nothing_behind(spark, data_root, scratch):
     root = f"{data_root}/sf0.01"
     merged = publish.merge_duplicate_accounts(spark, root, scratch).collect()
     before = Tables(spark, root)
-    after = Tables(spark, **{n: spark.read.parquet(f"{scratch}/{n}") for n in ("accounts", "entries", "scores", "contracts", "contests")})
+    after = Tables(spark, **{n: published(spark, scratch, n) for n in ("accounts", "entries", "scores", "contracts", "contests")})
     assert merged and after.accounts.count() == before.accounts.count() - len(merged)
     assert accounts.merge_duplicate_accounts(after.accounts, after.entries, after.scores, after.contracts).count() == 0
     assert sum(len(r.requests) for r in after.accounts.collect()) == sum(len(r.requests) for r in before.accounts.collect())
@@ -93,9 +93,18 @@ def test_merged_accounts_leave_nothing_behind(spark, data_root, scratch):
 def test_desk_actions_and_parties_are_written(spark, data_root, scratch):
     root = f"{data_root}/sf0.01"
     records = {r.AllocationID: r for r in publish.apply_desk_actions(spark, root, f"{scratch}/desk").collect()}
-    rows = spark.read.parquet(f"{scratch}/desk/lodging").collect()
+    rows = published(spark, f"{scratch}/desk", "lodging").collect()
     stored = {s.AllocationID: s.checkin for r in rows for s in r.stays}
     assert records and all(stored[k].Status == r.Status and stored[k].Notes == r.Notes for k, r in records.items())
     decisions = publish.register_parties(spark, root, f"{scratch}/parties").where("Decision = 'admitted'").collect()
-    new = spark.read.parquet(f"{scratch}/parties/entries").count() - Tables(spark, root).entries.count()
-    assert decisions and new == sum(r.PartySize for r in decisions)
+    old, new = Tables(spark, root), latest_tables(spark, root, f"{scratch}/parties")
+    entries = new.entries.join(old.entries, "RegistrationID", "left_anti")
+    assert decisions and entries.count() == sum(r.PartySize for r in decisions)
+    # Whatever the new entries name exists, once.
+    people = new.accounts.select("participant.Participant_ID").where("Participant_ID is not null")
+    assert entries.where("ParticipantID is null").count() == 0
+    assert entries.join(people, entries.ParticipantID == people.Participant_ID, "left_anti").count() == 0
+    assert entries.where("TeamID is not null").join(new.teams, "TeamID", "left_anti").count() == 0
+    for name, key in (("accounts", "UserID"), ("teams", "TeamID")):
+        assert new[name].count() == new[name].select(key).distinct().count() > old[name].count()
+    assert people.join(old.accounts.select("participant.Participant_ID"), "Participant_ID", "left_anti").distinct().count() > 0

@@ -182,13 +182,11 @@ def test_leaderboard_ties_share_rank(spark):
     assert winners == {1, 2}
 
 
-def rooms_seed(spark):
-    rows = []
-    for i in range(30):
-        block, price = [("A", 700), ("B", 500), ("C", 1000)][i // 10]
-        rows.append(dict(RoomID=i + 1, RoomNumber=f"{block}-{100 + i}", Capacity=5, Price=price,
-                         AvailabilityStatus="Available"))
-    return table(spark, "rooms", rows)
+def guest_rooms(spark):
+    """Three doubles (rooms 1-3), three triples (4-6) and two rooms for six (7, 8), all made up."""
+    kinds = [(2, 60)] * 3 + [(3, 110)] * 3 + [(6, 240)] * 2
+    return table(spark, "rooms", [dict(RoomID=i, Capacity=n, Price=price, AvailabilityStatus="Available")
+                                  for i, (n, price) in enumerate(kinds, 1)])
 
 
 def requests(spark, parties):
@@ -198,22 +196,22 @@ def requests(spark, parties):
 
 
 def test_suggest_rooms_rules(spark):
-    rooms = rooms_seed(spark)
-    got = lodging.suggest_rooms(requests(spark, [(4, 800), (12, 800), (4, 400), (51, 500)]), rooms).collect()
+    parties = [(2, 120), (7, 120), (1, 50), (16, 120), (5, 900)]
     by = {}
-    for r in got:
-        by.setdefault(r.AccommodationID, []).append(r)
-    assert [r.RoomID for r in by[1]] == [1]
-    assert sorted(r.RoomID for r in by[2]) == [1, 2, 3]
-    assert by[3][0].Decision == "no_room_in_budget" and by[3][0].RoomID is None
-    assert by[4][0].Decision == "not_enough_capacity"
+    for r in lodging.suggest_rooms(requests(spark, parties), guest_rooms(spark)).collect():
+        by.setdefault(r.AccommodationID, []).append((r.RoomID, r.Decision))
+    # The dearest room that holds the party; for seven people all triples, since no room in budget holds them.
+    assert by[1] == [(4, "suggested")] and by[5] == [(7, "suggested")]
+    assert sorted(by[2]) == [(4, "suggested"), (5, "suggested"), (6, "suggested")]
+    assert by[3] == [(None, "no_room_in_budget")]
+    # Doubles and triples sleep fifteen.
+    assert by[4] == [(None, "not_enough_capacity")]
 
 
 def test_allocate_rooms_uses_rooms_up(spark):
-    got = lodging.allocate_rooms(requests(spark, [(4, 800)] * 11), rooms_seed(spark)).collect()
+    got = lodging.allocate_rooms(requests(spark, [(2, 120)] * 7), guest_rooms(spark)).collect()
     by = {r.AccommodationID: r.RoomID for r in got}
-    assert sorted(by[i] for i in range(1, 11)) == list(range(1, 11))
-    assert 11 <= by[11] <= 20
+    assert [by[i] for i in range(1, 8)] == [4, 5, 6, 1, 2, 3, None]
 
 
 def stay(spark, status, checkin_status, check_in, check_out, room=1, alloc=1, actual=None):
@@ -384,7 +382,9 @@ def test_party_rows_write_one_entry_per_person_and_one_payment(spark):
         (2, 1, None, "u3@example.test", [], Decimal("0"), "Manual"),
     ], parties.PARTY_SCHEMA)
     d = parties.register_parties(reqs, contests, stored, accounts)
-    new_entries, new_payments = parties.party_rows(reqs, d, accounts, stored, pays, AS_OF)
+    temporary = parties.temporary_participants(reqs, d, accounts)
+    teams = spark.createDataFrame([], "TeamID long, TeamName string")
+    new_entries, new_payments, _ = parties.party_rows(reqs, d, accounts, stored, pays, teams, temporary, AS_OF)
     rows_ = sorted(new_entries.collect(), key=lambda r: r.RegistrationID)
     assert [r.RegistrationID for r in rows_] == [51, 52, 53, 54]
     assert [r.ParticipantID for r in rows_] == [1, 2, 4, 3] and [r.TeamID for r in rows_] == [8, 8, 8, None]
