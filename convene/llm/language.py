@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convene.llm.common import field, map_batches, read, remainder, slices, word_numbers
+from convene.llm.common import field, map_batches, read, remainder, slices, word_numbers, written
 
 #: All ASCII but letters ends a word.
 BREAKS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -38,32 +38,35 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(len(marked) - length + 1)]
 
 
+#: Language, word or n-gram, and how often it occurs.
+Counts = list[tuple[str, str, int]]
+
+
 class LanguageModel:
     """Log frequencies of words and of their character n-grams in each language.
 
-    ``counts`` has (language, word, count), and ``pieces`` (language, n-gram,
-    count) from words too long to be learned as such. A word is scored by its own
+    ``words`` has (language, word, count), and ``pieces`` (language, n-gram, count);
+    without ``pieces`` they are those of the words. A word is scored by its own
     frequencies if any language knows it, else by the mean of its known
     n-grams of the greatest length, from four characters down to one, that
     has any.
     """
 
-    def __init__(self, counts: list[tuple[str, str, int]], pieces: list[tuple[str, str, int]] = ()):
-        self.languages = sorted({x for x, _, _ in chain(counts, pieces)})
+    def __init__(self, words: Counts, pieces: Counts | None = None):
+        if pieces is None:
+            pieces = [(lang, gram, n) for lang, word, n in words for size in range(1, LONGEST + 1) for gram in grams(word, size)]
+        self.languages = sorted({x for x, _, _ in chain(words, pieces)})
         number = {x: i for i, x in enumerate(self.languages)}
+        sized: list[tuple[dict[str | bytes, int], list[int], list[int], list[int]]] = [({}, [], [], []) for _ in range(LONGEST + 1)]
+        for language, text, count, size in chain(((*x, 0) for x in words), ((*x, len(x[1])) for x in pieces)):
+            keys, at, lang, n = sized[size]
+            at.append(keys.setdefault(text if size else text.encode(), len(keys)))
+            lang.append(number[language])
+            n.append(count)
         self.tables = []
-        for length in range(LONGEST + 1):
-            keys: dict[str | bytes, int] = {}
-            seen: dict[tuple[int, int], int] = defaultdict(int)
-            for language, word, n in counts:
-                for gram in grams(word, length) if length else (word.encode(),):
-                    seen[keys.setdefault(gram, len(keys)), number[language]] += n
-            for language, gram, n in pieces:
-                if len(gram) == length:
-                    seen[keys.setdefault(gram, len(keys)), number[language]] += n
+        for keys, at, lang, counts in sized:
             n = np.zeros((len(keys), len(number)))
-            if seen:
-                n[tuple(np.array(list(seen)).T)] = list(seen.values())
+            np.add.at(n, (np.array(at, np.int64), np.array(lang, np.int64)), counts)
             self.tables.append((keys, np.log((n + 0.1) / (n.sum(axis=0) + 0.1 * (len(keys) + 1))).astype(np.float32)))
 
     def _unseen(self, words: list[str]) -> np.ndarray:
@@ -111,8 +114,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     The sample holds about ``docs_per_language`` documents of each language,
     drawn by a hash of the id, or fewer where that would make more than
-    ``most_docs``, but ten at least. The model keeps all of their words, and the
-    n-grams of words of over WORD characters.
+    ``most_docs``, but ten at least. The model knows all words that the sample
+    has more than once, and the n-grams of all its words.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
@@ -145,9 +148,22 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             "word": pa.array([x for _, x in found], pa.string()), "n": pa.array(list(found.values()), pa.int64())})
 
     # Whole words have size 0, n-grams their length.
-    kept = map_batches(rows.where(drawn).select("text", "lang"), count, "lang string, size int, word string, n long") \
-        .groupBy("size", "lang", "word").agg(F.sum("n").alias("n")).collect()
-    return LanguageModel([tuple(r[1:]) for r in kept if not r["size"]], [tuple(r[1:]) for r in kept if r["size"]])
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 16_384):
+            found: Counter[tuple[str, str]] = Counter()
+            for lang, word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for size in range(1, LONGEST + 1):
+                    for gram in grams(word, size):
+                        found[lang, gram] += n
+            yield counts(found, [len(x) for _, x in found])
+
+    columns = "lang string, size int, word string, n long"
+    counted = written(map_batches(rows.where(drawn).select("text", "lang"), count, columns)
+                      .groupBy("lang", "size", "word").agg(F.sum("n").alias("n")), "word-counts")
+    parts = map_batches(counted.where("size = 0").select("lang", "word", "n"), pieces, columns) \
+        .unionByName(counted.where("size > 0")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words, parts = (x.select("lang", "word", "n").toArrow() for x in (counted.where("size = 0 and n > 1"), parts))
+    return LanguageModel(*(list(zip(*(c.to_pylist() for c in x.columns), strict=True)) for x in (words, parts)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
