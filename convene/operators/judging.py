@@ -86,7 +86,7 @@ def judge_worklist(contests: DataFrame, entries: DataFrame, accounts: DataFrame,
                                                F.col("UserName").alias("Name"))
     eff = R.effective_scores(scores).select("JudgeID", "ParticipantID", "RoundID", "Score")
     return (
-        work.join(R.entrants(contests, entries), "Event_ID", "inner")
+        work.join(R.people_by_contest(entries), "Event_ID", "inner")
         .join(who, "ParticipantID", "left")
         .join(eff, ["JudgeID", "ParticipantID", "RoundID"], "left")
         .select("JudgeID", "Event_ID", "RoundID", "ParticipantID", "Name", "Score",

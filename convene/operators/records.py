@@ -151,20 +151,23 @@ def effective_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+def people_by_contest(entries: DataFrame) -> DataFrame:
+    """Distinct non-null ParticipantID per contest that entries name, known or not: (Event_ID, ParticipantID)."""
+    return entries.where(F.col("ParticipantID").isNotNull()).select(F.col("EventID").alias("Event_ID"), "ParticipantID").distinct()
+
+
 def entrants(contests: DataFrame, entries: DataFrame) -> DataFrame:
     """Distinct non-null ParticipantID per known contest: (Event_ID, ParticipantID)."""
-    return (
-        entries.where(F.col("ParticipantID").isNotNull())
-        .select(F.col("EventID").alias("Event_ID"), "ParticipantID")
-        .distinct()
-        .join(contests.select("Event_ID"), "Event_ID", "left_semi")
-    )
+    return people_by_contest(entries).join(contests.select("Event_ID"), "Event_ID", "left_semi")
 
 
 def round_entrants(contests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every entrant of a contest in every round of its list: (RoundID, Event_ID, ParticipantID)."""
+    """Every entrant of a contest in every round of its list: (RoundID, Event_ID, ParticipantID).
+
+    Joins on the contest once only, so that adaptive execution can split a contest with very many entrants.
+    """
     r = rounds(contests).select("Event_ID", "RoundID", "RoundOrder")
-    return r.join(entrants(contests, entries), "Event_ID", "inner")
+    return r.join(people_by_contest(entries), "Event_ID", "inner")
 
 
 def round_owner(contests: DataFrame) -> DataFrame:

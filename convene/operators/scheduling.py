@@ -20,20 +20,28 @@ LAST_SLOT_HOUR = 21
 SLOT_SECONDS = 3600
 
 
+#: Bookings are compared only with those that share a stretch of so many seconds.
+STRETCH = 3600
+
+
 def _pairs(bookings: DataFrame, mode: str, ordered: bool) -> DataFrame:
-    b1 = bookings.select(
-        "VenueID", "ScheduleDate", F.col("ScheduleID").alias("id1"),
-        F.col("StartTime").alias("s1"), F.col("EndTime").alias("e1"),
-        F.col("Event_RoundID").alias("r1"),
-    )
-    b2 = bookings.select(
-        "VenueID", "ScheduleDate", F.col("ScheduleID").alias("id2"),
-        F.col("StartTime").alias("s2"), F.col("EndTime").alias("e2"),
-        F.col("Event_RoundID").alias("r2"),
-    )
+    """Pairs of bookings in one venue and day that overlap under ``mode``.
+
+    Overlapping bookings share a stretch of the day, so they meet in a join on
+    it; a pair that shares several counts in the first.
+    """
+    def side(n: int) -> DataFrame:
+        first = F.floor(F.least("StartTime", "EndTime") / STRETCH)
+        last = F.floor(F.greatest("StartTime", "EndTime") / STRETCH)
+        return bookings.select(
+            "VenueID", "ScheduleDate", F.col("ScheduleID").alias(f"id{n}"), F.col("StartTime").alias(f"s{n}"),
+            F.col("EndTime").alias(f"e{n}"), F.col("Event_RoundID").alias(f"r{n}"), first.alias(f"_first{n}"),
+            F.explode(F.sequence(first, last)).alias("_stretch"))
+
     order = (F.col("id1") < F.col("id2")) if ordered else (F.col("id1") != F.col("id2"))
     cond = overlaps(F.col("s1"), F.col("e1"), F.col("s2"), F.col("e2"), mode)
-    return b1.join(b2, ["VenueID", "ScheduleDate"], "inner").where(order & cond)
+    return side(1).join(side(2), ["VenueID", "ScheduleDate", "_stretch"], "inner") \
+        .where(order & cond & (F.col("_stretch") == F.greatest("_first1", "_first2"))).drop("_stretch", "_first1", "_first2")
 
 
 def schedule_conflicts(bookings: DataFrame, contests: DataFrame, mode: str = "endpoint") -> DataFrame:
