@@ -7,11 +7,12 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -58,7 +59,16 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    scheme, colon, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else uri)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes it to be on."""
+    if re.match(r"[a-z][a-z0-9+.-]*:/", path):
+        return path
+    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///"))
+    return f"{default.scheme}://{default.netloc}{path}"
 
 
 def write_crawl(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -203,7 +213,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Null pages have an empty payload; repeated rows have a record each; an
     empty table gives no archives and no rows.
     """
-    pages, out = read(spark, folder, "pages"), scratch_path(spark, "archives")
+    # Tasks open the archives without Spark, so they need the address in full.
+    pages, out = read(spark, folder, "pages"), full_address(spark, scratch_path(spark, "archives"))
     held = read_archives(normalise(revisits(write_crawl(pages, out)), out), out)
     kind = pages.schema["page_id"].dataType
     return held.select(F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,16 +83,16 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 10, factor: float = 1.0, shard_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
+                       k: int = 10, factor: float = 1.0, shard_rows: int = 8192) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``, the Euclidean distance.
 
     Vectors fall by a hash into shards of about ``shard_rows``, each with a tree
-    of its own, and queries into blocks of about ``query_rows``. Every block
-    searches every shard, and the shards' results are merged. Only vectors of
-    one length are compared. Null and zero vectors and those with null or
-    non-finite components take no part. A query never finds its own id; a
-    repeated query id is searched once. With fewer than ``k`` others all are
-    found; empty tables give no rows.
+    of its own, built once. All queries pass through every shard, a batch at a
+    time, and the shards' results are merged. Only vectors of one length are
+    compared. Null and zero vectors and those with null or non-finite
+    components take no part. A query never finds its own id; a repeated query
+    id is searched once. With fewer than ``k`` others all are found; empty
+    tables give no rows.
     """
     ship_package(vectors.sparkSession)
     usable = "vec is not null and forall(vec, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vec, x -> x <> 0)"
@@ -101,28 +103,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     vectors, queries = clean(vectors), written(clean(queries).dropDuplicates(["id"]), "queries")
     shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // query_rows))
-    left = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    right = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))) \
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-
-    def search(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        if not len(ours) or not len(theirs):
-            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
-        ours = ours.sort_values("id")
-        tree = VantageTree(ours["id"].to_numpy(), np.stack(ours["vec"].to_numpy()))
-        asked = theirs["id"].to_numpy()
-        ids, d = tree.nearest(asked, np.stack(theirs["vec"].to_numpy()), k, factor)
-        real = np.isfinite(d)
-        return pd.DataFrame({"query_id": np.repeat(asked, k).reshape(-1, k)[real], "vec_id": ids[real], "score": d[real]})
-
-    keys = ["length", "shard", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    held = vectors.withColumn("shard", F.pmod(F.xxhash64("id", "vec"), F.lit(shards))).withColumn("asks", F.lit(False))
+    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))).withColumn("asks", F.lit(True))
+    # A shard's vectors come before the queries, so that only one tree and one batch of queries are in memory.
+    # With more partitions than shards, few of them hold more than one.
+    ordered = held.unionByName(asked).repartition(4 * shards, "length", "shard").sortWithinPartitions("length", "shard", "asks", "id")
+    found = ordered.mapInPandas(lambda frames: search_shards(frames, k, factor), "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def search_shards(frames: Iterator[pd.DataFrame], k: int, factor: float) -> Iterator[pd.DataFrame]:
+    """Each shard's nearest vectors of each query, from rows in the order of length, shard and ``asks``."""
+    shard, parts, tree = None, [], None
+    for frame in frames:
+        for (*key, asks), rows in frame.groupby(["length", "shard", "asks"]):
+            if key != shard:
+                shard, parts, tree = key, [], None
+            ids, points = rows["id"].to_numpy(), np.stack(rows["vec"].to_numpy())
+            if not asks:
+                parts.append((ids, points))
+                continue
+            if parts:
+                tree, parts = VantageTree(*map(np.concatenate, zip(*parts, strict=True))), []
+            if tree:
+                near, d = tree.nearest(ids, points, k, factor)
+                real = np.isfinite(d)
+                yield pd.DataFrame({"query_id": np.repeat(ids, k).reshape(-1, k)[real], "vec_id": near[real], "score": d[real]})
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read(spark, folder, "embeddings")

@@ -48,6 +48,28 @@ def test_trees_find_the_nearest():
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(rough.tolist(), found.tolist(), strict=True)]) > 0.9
 
 
+def test_shards_together_find_the_nearest(spark):
+    points = np.round(np.random.default_rng(6).normal(size=(700, 4)), 1)
+    points[50:250] = points[50]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 7 = 0"), shard_rows=90).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {(r.query_id, r.rank): r.vec_id for r in found}
+    assert len(got) == len(found) == 1000
+    for q in range(0, 700, 7):
+        gap = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        gap[q] = np.inf
+        assert [got[q, rank] for rank in range(1, 11)] == np.lexsort((np.arange(700), gap))[:10].tolist()
+
+
+def test_addresses_name_their_file_system(spark):
+    assert archives.full_address(spark, "/shared/x") == "file:///shared/x"
+    assert archives.full_address(spark, "hdfs://names:9000/x") == "hdfs://names:9000/x"
+
+
 def plain_removal(docs, length=100):
     seen, out = {}, {}
     for doc, text in sorted(docs):
