@@ -339,6 +339,7 @@ def room_report(rooms: DataFrame, lodging: DataFrame, entries: DataFrame,
     )
     guest = (
         entries.select("RegistrationID", F.col("ParticipantID").alias("Participant_ID"))
+        .join(current.select("RegistrationID"), "RegistrationID", "left_semi")
         .join(R.participant_owner(accounts).select("Participant_ID", "UserName"), "Participant_ID", "inner")
         .groupBy("RegistrationID").agg(F.min("UserName").alias("CurrentGuest"))
     )

@@ -9,7 +9,7 @@ sort-merge (or broadcast-hash) join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convene.functions import as_date, clock_label, hours_between, is_word, overlaps, running_total, strip
@@ -225,38 +225,47 @@ def admit_bookings(bookings: DataFrame, today: str, seq_col: str = "ScheduleID")
 
     A request clashes when it closed-overlaps a request admitted earlier in
     the same venue-day; rejected requests block nothing, so the decision is a
-    fold in arrival order. The fold runs per venue-day as a JVM-side
-    higher-order ``aggregate`` over that day's requests, which are bounded
-    by the hours of one day in one hall.
+    fold in arrival order. A request that spans an earlier one can't win:
+    either that one was admitted, or what blocked it blocks both. Those with
+    the same start or the same end are dropped beforehand, in parallel, so the
+    fold sees few of a busy day's requests. A request without a start or an end
+    is admitted and blocks nothing. Of equal rows one can be admitted.
     """
+    slot = ["VenueID", "ScheduleDate", "StartTime", "EndTime"]
     base = bookings.select(
-        F.col(seq_col).alias("_seq"), "ScheduleID", "VenueID", "ScheduleDate", "StartTime", "EndTime",
+        F.col(seq_col).alias("_seq"), "ScheduleID", *slot,
         F.when(F.col("ScheduleDate") < as_date(today), "past")
-        .when(F.col("EndTime") <= F.col("StartTime"), "bad_time").alias("_pre"),
+        .when(F.col("EndTime") <= F.col("StartTime"), "bad_time")
+        .when(F.col("StartTime").isNull() | F.col("EndTime").isNull(), "admitted").alias("_pre"),
     )
     early = base.where(F.col("_pre").isNotNull()).select("ScheduleID", F.col("_pre").alias("Decision"))
-    live = base.where(F.col("_pre").isNull())
-    req = F.struct(F.col("_seq").alias("q"), F.col("ScheduleID").alias("id"),
-                   F.col("StartTime").alias("s"), F.col("EndTime").alias("e"))
-    grouped = live.groupBy("VenueID", "ScheduleDate").agg(F.array_sort(F.collect_list(req)).alias("_reqs"))
-    empty_adm = F.array().cast("array<struct<s:int,e:int>>")
-    empty_out = F.array().cast("array<struct<id:bigint,ok:boolean>>")
-
-    def step(acc, r):
-        clash = F.exists(acc["adm"], lambda a: (r["s"] <= a["e"]) & (a["s"] <= r["e"]))
-        return F.struct(
-            F.when(clash, acc["adm"]).otherwise(
-                F.concat(acc["adm"], F.array(F.struct(r["s"].alias("s"), r["e"].alias("e"))))
-            ).alias("adm"),
-            F.concat(acc["out"], F.array(F.struct(r["id"].alias("id"), (~clash).alias("ok")))).alias("out"),
-        )
-
-    folded = grouped.select(
-        F.explode(F.aggregate("_reqs", F.struct(empty_adm.alias("adm"), empty_out.alias("out")), step)["out"])
-        .alias("_d")
-    ).select(F.col("_d.id").alias("ScheduleID"),
-             F.when(F.col("_d.ok"), "admitted").otherwise("clash").alias("Decision"))
-    return early.unionByName(folded)
+    live = base.where(F.col("_pre").isNull()).groupBy("_seq", "ScheduleID", *slot).agg(F.count(F.lit(1)).alias("_copies"))
+
+    able = live.groupBy(*slot).agg(F.min(F.struct("_seq", "ScheduleID")).alias("_first"))
+    for spans in (F.col("EndTime") >= F.min("EndTime").over(_earlier("StartTime")),
+                  F.col("StartTime") <= F.max("StartTime").over(_earlier("EndTime"))):
+        able = able.withColumn("_spans", spans).where(F.coalesce(~F.col("_spans"), F.lit(True))).drop("_spans")
+
+    def step(admitted, r):
+        clash = F.exists(admitted, lambda a: (r["StartTime"] <= a["EndTime"]) & (a["StartTime"] <= r["EndTime"]))
+        return F.when(clash, admitted).otherwise(F.concat(admitted, F.array(r)))
+
+    days = able.groupBy("VenueID", "ScheduleDate").agg(
+        F.array_sort(F.collect_list(F.struct("_first", "StartTime", "EndTime"))).alias("_requests"))
+    none = F.filter("_requests", lambda r: F.lit(False))
+    admitted = days.select("VenueID", "ScheduleDate", F.explode(F.aggregate("_requests", none, step)).alias("_a")) \
+        .select("VenueID", "ScheduleDate", "_a._first.*", "_a.StartTime", "_a.EndTime", F.lit(True).alias("_won")).alias("a")
+
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in ("_seq", "ScheduleID", *slot)]
+    decided = live.alias("r").join(admitted, same, "left")
+    return early.unionByName(decided.select(
+        "r.ScheduleID", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"), "_won",
+    ).select("ScheduleID", F.when(F.col("_won") & (F.col("_copy") == 1), "admitted").otherwise("clash").alias("Decision")))
+
+
+def _earlier(edge: str):
+    """Earlier requests of the venue-day with the same ``edge``."""
+    return Window.partitionBy("VenueID", "ScheduleDate", edge).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def refresh_venue_status(venues: DataFrame, bookings: DataFrame) -> DataFrame:

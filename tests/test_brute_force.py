@@ -1,5 +1,8 @@
 """Order-dependent operators against straightforward Python replays of their rules."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +41,27 @@ def test_admit_bookings_matches_replay(tables):
     assert got == want
 
 
+def test_one_busy_hall_is_decided_in_order(spark):
+    """Many requests for one hall and day, repeated rows and open ends among them. All are made up."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(20_000):
+        start = rng.randrange(8 * 3600, 21 * 3600, 60)
+        rows.append((i, 1, start, start + rng.randrange(60, 7200, 60)))
+    rows += [rows[0], (20_000, 1, None, 36_000), (20_001, 1, 36_000, None)]
+    bookings = spark.createDataFrame(rows, "ScheduleID long, VenueID long, StartTime int, EndTime int") \
+        .withColumn("ScheduleDate", F.to_date(F.lit("2026-03-01")))
+    admitted, want = [], Counter()
+    for i, _, start, end in sorted(rows, key=lambda r: r[0]):
+        whole = start is not None and end is not None
+        clash = whole and any(start <= e and s <= end for s, e in admitted)
+        want[i, "clash" if clash else "admitted"] += 1
+        if whole and not clash:
+            admitted.append((start, end))
+    got = Counter((r.ScheduleID, r.Decision) for r in scheduling.admit_bookings(bookings, TODAY).collect())
+    assert got == want
+
+
 def test_admit_registrations_matches_replay(tables):
     caps = {r.Event_ID: r.MaxParticipants for r in tables.contests.collect()}
     seen, admitted, want = set(), {}, {}
