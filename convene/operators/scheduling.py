@@ -365,24 +365,53 @@ def undersized_bookings(bookings: DataFrame, venues: DataFrame, contests: DataFr
 def timetable_clashes(bookings: DataFrame, contests: DataFrame, entries: DataFrame) -> DataFrame:
     """Participants and judges who are due at two contests at once.
 
-    Starts from the contests that a person shares: only those pairs have their
-    sessions compared, never all sessions of a day.
+    Starts from the days on which a person is due at two contests, and counts
+    the clashes of those contests without pairing their sessions.
     """
     of_round = R.rounds(contests).select("Event_ID", F.col("RoundID").alias("Event_RoundID")).distinct()
     sessions = bookings.where(F.col("EndTime") > F.col("StartTime")) \
         .select("Event_RoundID", "ScheduleDate", "StartTime", "EndTime").join(of_round, "Event_RoundID").drop("Event_RoundID")
-    active = sessions.select("Event_ID").distinct()
+    days = sessions.groupBy("Event_ID", "ScheduleDate").agg(F.count("*").alias("_n"))
     due = entries.select(F.lit("participant").alias("PersonRole"), F.col("ParticipantID").alias("PersonID"), F.col("EventID").alias("Event_ID")) \
         .unionByName(R.panel_seats(contests).select(F.lit("judge").alias("PersonRole"), F.col("JudgeID").alias("PersonID"), "Event_ID"))
-    due = due.where(F.col("PersonID").isNotNull()).distinct().join(active, "Event_ID", "left_semi")
-    first, second = (due.select("PersonRole", "PersonID", F.col("Event_ID").alias(f"EventID{i}")) for i in (1, 2))
-    people = first.join(second, ["PersonRole", "PersonID"]).where(F.col("EventID1") < F.col("EventID2"))
-    one, two = (sessions.select(F.col("Event_ID").alias(f"EventID{i}"), "ScheduleDate", F.col("StartTime").alias(f"_s{i}"),
-                                F.col("EndTime").alias(f"_e{i}")) for i in (1, 2))
-    clashes = people.select("EventID1", "EventID2").distinct().join(one, "EventID1").join(two, ["EventID2", "ScheduleDate"]) \
-        .where(overlaps(F.col("_s1"), F.col("_e1"), F.col("_s2"), F.col("_e2"), "half_open")) \
-        .groupBy("EventID1", "EventID2").agg(F.min("ScheduleDate").alias("FirstClash"), F.count("*").alias("Clashes"))
-    return people.join(clashes, ["EventID1", "EventID2"]).select("PersonRole", "PersonID", "EventID1", "EventID2", "FirstClash", "Clashes")
+    due = due.where(F.col("PersonID").isNotNull()).distinct().join(days, "Event_ID")
+    first, second = (due.select("PersonRole", "PersonID", "ScheduleDate", F.col("Event_ID").alias(f"EventID{i}"), F.col("_n").alias(f"_n{i}"))
+                     for i in (1, 2))
+    people = first.join(second, ["PersonRole", "PersonID", "ScheduleDate"]).where(F.col("EventID1") < F.col("EventID2"))
+    clashes = _contest_clashes(people.select("EventID1", "EventID2", "ScheduleDate", "_n1", "_n2").distinct(), sessions) \
+        .groupBy("EventID1", "EventID2").agg(F.min("ScheduleDate").alias("ScheduleDate"), F.sum("_clashes").alias("Clashes"))
+    # A person has one row for two contests on the day of their first clash.
+    return people.join(clashes, ["EventID1", "EventID2", "ScheduleDate"]).select(
+        "PersonRole", "PersonID", "EventID1", "EventID2", F.col("ScheduleDate").alias("FirstClash"), "Clashes")
+
+
+def _contest_clashes(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
+    """(EventID1, EventID2, ScheduleDate, _clashes): session pairs of two contests that overlap on a day, where there are any.
+
+    ``pairs`` has the contests, the day and how many sessions each has then
+    (``_n1``, ``_n2``). A session overlaps those of the other contest that start
+    before its end, less those that end by its start. Both are read off running
+    counts over the busier contest's day, at the times of the other's sessions.
+    """
+    day = ["_busy", "ScheduleDate"]
+    busier = F.col("_n1") >= F.col("_n2")
+    pairs = pairs.select("EventID1", "EventID2", "ScheduleDate", F.when(busier, F.col("EventID1")).otherwise(F.col("EventID2")).alias("_busy"),
+                         F.when(busier, F.col("EventID2")).otherwise(F.col("EventID1")).alias("Event_ID"))
+
+    def edges(df: DataFrame, *cols: str) -> DataFrame:
+        return df.select(*cols, F.explode(F.array(*(F.struct(F.col(c).alias("at"), F.lit(c == "StartTime").alias("start"))
+                                                    for c in ("StartTime", "EndTime")))).alias("_e")) \
+            .select(*cols, F.col("_e.at").alias("_at"), F.col("_e.start").alias("_start"))
+
+    asked = edges(pairs.join(sessions, ["Event_ID", "ScheduleDate"]), "EventID1", "EventID2", *day)
+    # At equal times ends come first and starts last, as sessions back to back don't clash.
+    steps = edges(sessions.withColumnRenamed("Event_ID", "_busy"), *day).select(*day, "_at", F.when(F.col("_start"), 2).otherwise(0).alias("_kind")) \
+        .unionByName(asked.select(*day, "_at").distinct().withColumn("_kind", F.lit(1)))
+    so_far = Window.partitionBy(*day).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = steps.select(*day, "_at", "_kind", F.count(F.when(F.col("_kind") == 2, 1)).over(so_far).alias("_started"),
+                          F.count(F.when(F.col("_kind") == 0, 1)).over(so_far).alias("_ended")).where(F.col("_kind") == 1).drop("_kind")
+    return asked.join(counts, [*day, "_at"]).groupBy("EventID1", "EventID2", "ScheduleDate").agg(
+        F.sum(F.when(F.col("_start"), -F.col("_ended")).otherwise(F.col("_started"))).alias("_clashes")).where(F.col("_clashes") > 0)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).

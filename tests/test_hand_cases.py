@@ -390,3 +390,21 @@ def test_party_rows_write_one_entry_per_person_and_one_payment(spark):
     assert [r.ParticipantID for r in rows_] == [1, 2, 4, 3] and [r.TeamID for r in rows_] == [8, 8, 8, None]
     got = new_payments.collect()
     assert len(got) == 1 and got[0].Payment_ID == 71 and got[0].RegistrationID == 51
+
+
+def test_sessions_of_busy_contests_are_counted_not_paired(spark):
+    # A hundred thousand sessions each, all at ten: ten thousand million pairs.
+    n = 100_000
+    contests = table(spark, "contests", [
+        dict(Event_ID=i, EventName=f"Contest {i}", EventDateTime=ts("2026-01-01 09:00"), rounds=[dict(RoundID=i, RoundName="Prelims")], panel=[])
+        for i in (1, 2, 3)])
+    bookings = spark.range(2 * n).selectExpr(
+        "id AS ScheduleID", "DATE'2026-01-01' AS ScheduleDate", "36000 AS StartTime", "39600 AS EndTime", "1L AS VenueID", "id % 2 + 1 AS Event_RoundID")
+    late = table(spark, "bookings", [  # back to back with the others, then one that overlaps them by a second
+        dict(ScheduleID=-1, ScheduleDate=d("2026-01-01"), StartTime=39600, EndTime=43200, VenueID=1, Event_RoundID=3),
+        dict(ScheduleID=-2, ScheduleDate=d("2026-01-01"), StartTime=39599, EndTime=43200, VenueID=1, Event_RoundID=3)])
+    entries = table(spark, "entries", [dict(RegistrationID=i, EventID=i, ParticipantID=7, PaymentStatus="Paid") for i in (1, 2, 3)])
+    found = scheduling.timetable_clashes(bookings.unionByName(late), contests, entries).collect()
+    assert {(r.PersonID, r.EventID1, r.EventID2, r.FirstClash, r.Clashes) for r in found} == {
+        (7, 1, 2, d("2026-01-01"), n * n), (7, 1, 3, d("2026-01-01"), n), (7, 2, 3, d("2026-01-01"), n)}
+    assert len(found) == 3
