@@ -128,10 +128,34 @@ def test_subword_probabilities_add_up_to_one():
     times = np.array([9, 1, 4, 2, 3])
     counts = np.bincount(after, times, minlength=60)
     known = scoring.Vocabulary.from_counts(ranks, counts, before, after, times, ends=2)
+    rng, every = np.random.default_rng(1), np.arange(61)
+    outputs = known.outputs(rng.random((61, 4), np.float32))
+    model = {k: v + rng.random(v.shape, np.float32) / 4 for k, v in attention.initial(61, outputs=4).items()}
     for place in (0, 3, 4, 60):
-        each = 10 ** known.shares(np.full(60, place), np.arange(60))
-        assert np.allclose(np.bincount(known.symbol, each)[1:], 1)
-    assert np.allclose(np.exp(known.expected()).sum(axis=1), 1)
+        each = known.chances(np.full(61, place), every)
+        assert np.isclose(each.sum(), 1)
+        # The same symbols before each of all that can come next.
+        w = np.tile(rng.integers(0, 61, attention.SEEN + 1), (61, 1))
+        w[:, -1] = every + 61 * place
+        assert np.isclose((each * np.exp(attention.log_probabilities(model, outputs, w)[:, -1])).sum(), 1, atol=1e-5)
+
+
+def test_the_model_tells_all_subwords_apart():
+    # Sixty subwords, equally frequent, each a word. A text has only those whose numbers leave the same remainder.
+    ranks, count, rng = {bytes([65 + i]): i for i in range(60)}, np.full(60, 500), np.random.default_rng(5)
+    known = scoring.Vocabulary.from_counts(ranks, count, np.zeros(60, int), np.arange(60), count, ends=1)
+    w = 4 * rng.integers(0, 15, (4000, attention.SEEN + 1)) + rng.integers(0, 4, (4000, 1)) + 1
+    outputs = known.outputs(rng.standard_exponential((61, scoring.OUTPUTS), np.float32) ** 2)
+    model = attention.initial(61, outputs=scoring.OUTPUTS)
+    for _ in range(8):
+        parts = attention.Parts(outputs)
+        model = attention.train(model, outputs, w, passes=2, parts=parts)
+        outputs = known.improved(outputs, parts)
+    target = w[:, -attention.SCORED:]
+    each = np.log(known.chances(target * 0, target)) + attention.log_probabilities(model, outputs, w)
+    of_each = np.bincount(target.ravel(), each.ravel())[1:] / np.bincount(target.ravel())[1:]
+    # Without the texts' other subwords it would be -4.1, the logarithm of a sixtieth; the best is that of a fifteenth, -2.7.
+    assert of_each.min() > -3.1
 
 
 def test_the_model_reads_new_words_better_than_word_frequencies(spark):
