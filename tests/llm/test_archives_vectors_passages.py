@@ -176,6 +176,16 @@ def test_the_model_reads_new_words_better_than_word_frequencies(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_words_are_split_together_as_alone():
+    ranks = scoring.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    # Made up for this test: the third and fourth word end or begin within a character, the last holds white space beyond ASCII.
+    words = [b"plain", "na\u00efve".encode(), b"cut\xe2\x82", b"\x82\xacut", "\u65e5\u672c".encode(), "a\u2003b".encode()]
+    for some in (words[:-1], words):
+        ids, size = scoring.Subwords(ranks).split(some)
+        alone = [scoring.encoder(ranks).encode_ordinary(" " + w.decode(errors="replace")) for w in some]
+        assert size.tolist() == [len(x) for x in alone] and ids.tolist() == sum(alone, [])
+
+
 def test_each_symbol_is_scored_once():
     sizes = np.array([1, 16, 17, 50])
     row, starts, text = scoring.windows(np.arange(1, 85), sizes)
