@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 
 from convene.llm import archives, attention, neighbours, scoring, suffixes
+from convene.llm.common import hashed_words
 
 R = random.Random(4)
 
@@ -186,6 +187,18 @@ def test_words_are_split_together_as_alone():
         assert size.tolist() == [len(x) for x in alone] and ids.tolist() == sum(alone, [])
 
 
+def test_words_are_split_once_for_all_batches(monkeypatch):
+    ranks = {bytes([x]): x for x in range(256)}
+    counts = np.ones(256, int)
+    known = scoring.Vocabulary.from_counts(ranks, counts, np.zeros(256, int), np.arange(256), counts, ends=1)
+    symbols, split, texts = scoring.Symbols(known), [], [b"%d" % x for x in range(120_000)]
+    monkeypatch.setattr(symbols.subwords, "split", lambda w: split.extend(w) or (np.array([x[0] for x in w]), np.ones(len(w), int)))
+    first, second, more = (symbols.texts(hashed_words(x)) for x in (texts, texts, [b"7 new 7", b""]))
+    assert sorted(split) == sorted([*texts, b"new"])
+    assert all(map(np.array_equal, first, second))
+    assert (more[0] % 257).tolist() == [56, 111, 56, 0, 0] and more[1].tolist() == [4, 1]
+
+
 def test_each_symbol_is_scored_once():
     sizes = np.array([1, 16, 17, 50])
     row, starts, text = scoring.windows(np.arange(1, 85), sizes)
